@@ -18,6 +18,7 @@ from martforge.plans import gold, metrics, silver
 LOGICAL_RUN_TIME = dt.datetime(2026, 3, 1, 0, 0, 0)
 AS_OF = dt.date(2026, 3, 1)
 T = LOGICAL_RUN_TIME
+RUN_ID = "run-" + LOGICAL_RUN_TIME.strftime("%Y%m%dT%H%M%S")
 
 
 # --------------------------------------------------------------------------- silver
@@ -125,3 +126,89 @@ def never_bought_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def unlinked_conversions(spark: SparkSession, root: str) -> DataFrame:
     return metrics.unlinked_conversions(gold_cart_funnel(spark, root))
+
+
+# --------------------------------------------------------------------------- bronze loads
+
+def _bronze(spark: SparkSession, root: str, names, runs: int = 2):
+    from martforge.operators.tables import TableStore
+    from martforge.plans import bronze
+    from martforge.session import new_work_dir
+    store = TableStore(spark, new_work_dir(spark, "bronze"), RUN_ID)
+    for name in names:
+        bronze.load_in_runs(spark, store, root, name, runs, LOGICAL_RUN_TIME)
+    return store
+
+
+def _bronze_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    from martforge.plans import bronze
+    store = _bronze(spark, root, [name])
+    return store.read("bronze", bronze.SPECS[name].target)
+
+
+def bronze_upsert_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order headers merged batch by batch; the latest state of every order."""
+    return _bronze_table(spark, root, "shop_orders")
+
+
+def bronze_upsert_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments merged batch by batch; the latest state of every payment."""
+    return _bronze_table(spark, root, "payments")
+
+
+def bronze_insert_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines loaded insert-only past an id cursor."""
+    return _bronze_table(spark, root, "order_items")
+
+
+def bronze_insert_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers loaded insert-only past an id cursor."""
+    return _bronze_table(spark, root, "customers")
+
+
+def bronze_insert_customer_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Customer addresses loaded insert-only past an id cursor."""
+    return _bronze_table(spark, root, "customer_addresses")
+
+
+def bronze_insert_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products loaded insert-only past an id cursor."""
+    return _bronze_table(spark, root, "products")
+
+
+def bronze_insert_product_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Product variants loaded insert-only past an id cursor."""
+    return _bronze_table(spark, root, "product_variants")
+
+
+def bronze_upsert_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Carts upserted past an (updated_at, cart_id) cursor."""
+    return _bronze_table(spark, root, "carts")
+
+
+def bronze_upsert_cart_items(spark: SparkSession, root: str) -> DataFrame:
+    """Cart lines upserted past an (updated_at, cart_item_id) cursor."""
+    return _bronze_table(spark, root, "cart_items")
+
+
+def bronze_reload_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Category lookup replaced by the current snapshot."""
+    return _bronze_table(spark, root, "categories")
+
+
+def bronze_reload_brands(spark: SparkSession, root: str) -> DataFrame:
+    """Brand lookup replaced by the current snapshot."""
+    return _bronze_table(spark, root, "brands")
+
+
+def bronze_reload_tax_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Product tax profiles replaced by the current snapshot."""
+    return _bronze_table(spark, root, "product_tax_profiles")
+
+
+def load_cursors(spark: SparkSession, root: str) -> DataFrame:
+    """The stored cursor of every incrementally loaded table after loading all batches."""
+    from martforge.plans import bronze
+    store = _bronze(spark, root, bronze.INCREMENTAL)
+    return bronze.read_cursors(store).select("table_name", "layer", "watermark_type", "last_id",
+                                             "last_timestamp", "last_run_at")
