@@ -212,3 +212,75 @@ def load_cursors(spark: SparkSession, root: str) -> DataFrame:
     store = _bronze(spark, root, bronze.INCREMENTAL)
     return bronze.read_cursors(store).select("table_name", "layer", "watermark_type", "last_id",
                                              "last_timestamp", "last_run_at")
+
+
+# --------------------------------------------------------------------------- maintained rollup
+
+def _line_blocks(spark: SparkSession, root: str):
+    """The order-line fact split in two insertion blocks by the lines' landing time."""
+    from martforge.plans.current import current
+    from martforge.streaming import rollup
+    items = current(spark, root, "order_items")
+    orders = current(spark, root, "shop_orders")
+    cut = rollup.midpoint(items, "_ingested_at")
+    early = items.filter(items["_ingested_at"] <= cut)
+    late = items.filter(~(items["_ingested_at"] <= cut))
+    return (silver.fact_order_items(early, orders, T), silver.fact_order_items(late, orders, T))
+
+
+def _appended_rollup(spark: SparkSession, root: str):
+    from martforge.operators.tables import TableStore
+    from martforge.session import new_work_dir
+    from martforge.streaming import rollup
+    store = TableStore(spark, new_work_dir(spark, "rollup"), RUN_ID)
+    first, second = _line_blocks(spark, root)
+    rollup.backfill(store, first)
+    rollup.append(store, second)
+    return store
+
+
+def daily_channel_rollup_append(spark: SparkSession, root: str) -> DataFrame:
+    """Rollup kept by one backfill and one appended block, merged on read."""
+    from martforge.streaming import rollup
+    return rollup.merge(rollup.read(_appended_rollup(spark, root)))
+
+
+def daily_channel_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The daily channel revenue report answered from the maintained rollup."""
+    from martforge.streaming import rollup
+    return rollup.daily_channel_from_rollup(rollup.read(_appended_rollup(spark, root)))
+
+
+def monthly_units_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly units report answered from the maintained rollup."""
+    from martforge.streaming import rollup
+    return rollup.monthly_units_from_rollup(rollup.read(_appended_rollup(spark, root)))
+
+
+def daily_channel_rollup_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rollup refreshed from the current lines over the later half of the order times."""
+    from martforge.streaming import rollup
+    store = _appended_rollup(spark, root)
+    lines = silver.silver_fact_order_items(spark, root, T)
+    start = rollup.midpoint(lines, "order_datetime")
+    rollup.refresh(store, lines, start, None)
+    return rollup.merge(rollup.read(store))
+
+
+def daily_channel_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Rollup maintained by Structured Streaming over the line fact's files.
+
+    The fact arrives as two file drops; the stream runs after each and resumes
+    from its checkpoint, so each line is counted exactly once.
+    """
+    from martforge.session import new_work_dir
+    from martforge.streaming import rollup
+    work = new_work_dir(spark, "rollup-stream")
+    fact_dir, out_dir, ckpt = f"{work}/fact", f"{work}/partials", f"{work}/checkpoint"
+    first, second = _line_blocks(spark, root)
+    first.write.parquet(fact_dir)
+    schema = spark.read.parquet(fact_dir).schema
+    rollup.stream(spark, fact_dir, out_dir, ckpt, schema)
+    second.write.mode("append").parquet(fact_dir)
+    rollup.stream(spark, fact_dir, out_dir, ckpt, schema)
+    return rollup.merge(rollup.read_stream_output(spark, out_dir))
