@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.plans import gold, metrics, silver
 
@@ -284,3 +285,271 @@ def daily_channel_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
     second.write.mode("append").parquet(fact_dir)
     rollup.stream(spark, fact_dir, out_dir, ckpt, schema)
     return rollup.merge(rollup.read_stream_output(spark, out_dir))
+
+
+# --------------------------------------------------------------------------- checks
+
+def _lazy_marts(spark: SparkSession, root: str) -> dict:
+    return {
+        "fact_order_items": silver_fact_order_items(spark, root),
+        "fact_cart_items": silver_fact_cart_items(spark, root),
+        "fact_payments": silver_fact_payments(spark, root),
+        "dim_customer": silver_dim_customer(spark, root),
+        "dim_date": gold_dim_date(spark, root),
+        "daily_sales_summary": gold_daily_sales_summary(spark, root),
+        "product_performance": gold_product_performance(spark, root),
+        "customer_summary": gold_customer_summary(spark, root),
+        "cart_funnel": gold_cart_funnel(spark, root),
+        "payment_summary": gold_payment_summary(spark, root),
+    }
+
+
+EXPORTED = (("dim_customer", None), ("dim_product", None),
+            ("fact_order_items", "order_datetime"), ("fact_payments", "paid_at"),
+            ("fact_cart_items", "cart_created_at"))
+
+
+def _exported(spark: SparkSession, root: str):
+    """Export the five silver tables to a fresh analytical store; return sources and sink."""
+    from martforge.plans import storage
+    from martforge.session import new_work_dir
+    sources = {
+        "dim_customer": silver_dim_customer(spark, root),
+        "dim_product": silver_dim_product(spark, root),
+        "fact_order_items": silver_fact_order_items(spark, root),
+        "fact_payments": silver_fact_payments(spark, root),
+        "fact_cart_items": silver_fact_cart_items(spark, root),
+    }
+    sink = new_work_dir(spark, "export")
+    report = storage.export_tables(spark, [(n, sources[n], t) for n, t in EXPORTED], sink)
+    return sources, sink, report
+
+
+def export_silver_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Copy five silver tables to an analytical store and verify the copies."""
+    return _exported(spark, root)[2]
+
+
+def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of each exported silver table against its copy."""
+    from martforge.operators import checks
+    from martforge.plans.storage import EXPORT_DROP
+    sources, sink, _ = _exported(spark, root)
+    pairs = [(n, sources[n].drop(*EXPORT_DROP), spark.read.parquet(f"{sink}/{n}"))
+             for n, _t in EXPORTED]
+    return checks.check_row_counts(pairs)
+
+
+def check_max_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Latest fact times against their exported copies."""
+    from martforge.operators import checks
+    sources, sink, _ = _exported(spark, root)
+    pairs = [(n, t, sources[n], spark.read.parquet(f"{sink}/{n}")) for n, t in EXPORTED if t]
+    return checks.check_max_timestamp(pairs)
+
+
+def result_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    """Order-free digest of the daily channel revenue result."""
+    from martforge.operators import checks
+    from martforge.plans import analytics
+    return checks.fingerprint(analytics.daily_channel_revenue(spark, root))
+
+
+def compare_results(spark: SparkSession, root: str) -> DataFrame:
+    """Raw daily channel revenue against the same rows answered from the rollup."""
+    from martforge.operators import checks
+    from martforge.plans import analytics
+    return checks.compare_results(analytics.daily_channel_revenue(spark, root),
+                                  daily_channel_from_rollup(spark, root))
+
+
+def check_rollup_total(spark: SparkSession, root: str) -> DataFrame:
+    """The maintained rollup's total revenue against the valid lines."""
+    from martforge.operators import checks
+    from martforge.streaming import rollup
+    store = _appended_rollup(spark, root)
+    return checks.check_rollup_total(rollup.read(store), silver_fact_order_items(spark, root))
+
+
+def reconcile_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, cart and payment totals of the marts against the silver facts."""
+    from martforge.operators import checks
+    m = _lazy_marts(spark, root)
+    return checks.reconcile_marts(m["fact_order_items"], m["dim_customer"], m["fact_cart_items"],
+                                  m["fact_payments"], m["daily_sales_summary"],
+                                  m["product_performance"], m["customer_summary"],
+                                  m["cart_funnel"], m["payment_summary"])
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    """Mart dates missing from the calendar; payments whose order has no lines."""
+    from martforge.operators import checks
+    m = _lazy_marts(spark, root)
+    orphan_pays = m["fact_payments"].join(m["fact_order_items"].select("order_id"), "order_id",
+                                          "left_anti")
+    children = [(f"{n}.date_key", m[n], "date_key") for n in
+                ("daily_sales_summary", "product_performance", "cart_funnel", "payment_summary")]
+    return checks.check_references(children, m["dim_date"], "date_key",
+                                   [("payments.order_id", orphan_pays)])
+
+
+def check_payment_invariants(spark: SparkSession, root: str) -> DataFrame:
+    """Payment mart status totals add up; orders with several payments; unknown statuses."""
+    from martforge.operators import checks
+    return checks.check_payment_invariants(gold_payment_summary(spark, root),
+                                           silver_fact_payments(spark, root))
+
+
+CONSTRAINTS = {
+    "dim_customer_address": (("address_id",), ("address_id", "customer_id", "_loaded_at"), ()),
+    "dim_customer": (("customer_id",), ("customer_id", "_loaded_at"), ()),
+    "dim_product": (("variant_id",), ("variant_id", "product_id", "_loaded_at"), ()),
+    "fact_order_items": (("order_item_id",), ("order_item_id", "order_id", "_loaded_at"), ()),
+    "fact_payments": (("payment_id",), ("payment_id", "order_id", "_loaded_at"), ()),
+    "fact_cart_items": (("cart_item_id",), ("cart_item_id", "cart_id", "_loaded_at"), ()),
+    "dim_date": (("date_key",), ("date_key", "full_date", "year", "quarter", "month",
+                                 "month_name", "year_month", "week_of_year", "day_of_month",
+                                 "day_of_week", "day_name", "is_weekend", "_loaded_at"),
+                 ("full_date",)),
+    "daily_sales_summary": (("date_key", "channel"), ("date_key", "order_date", "channel",
+                                                      "total_orders", "net_revenue",
+                                                      "_loaded_at"), ()),
+    "product_performance": (("date_key", "variant_id"), ("date_key", "order_date", "variant_id",
+                                                         "units_sold", "net_revenue",
+                                                         "_loaded_at"), ()),
+    "customer_summary": (("customer_id",), ("customer_id", "total_orders", "net_revenue",
+                                            "_loaded_at"), ()),
+    "cart_funnel": (("date_key", "channel"), ("date_key", "cart_date", "channel", "total_carts",
+                                              "cart_value", "_loaded_at"), ()),
+    "payment_summary": (("date_key", "channel", "payment_method"),
+                        ("date_key", "order_date", "channel", "payment_method",
+                         "total_payments", "total_amount", "_loaded_at"), ()),
+}
+
+
+def _all_tables(spark: SparkSession, root: str) -> dict:
+    m = _lazy_marts(spark, root)
+    m["dim_customer_address"] = silver_dim_customer_address(spark, root)
+    m["dim_product"] = silver_dim_product(spark, root)
+    return m
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Primary-key, unique and not-null rules on the silver and gold tables."""
+    from martforge.operators import checks
+    t = _all_tables(spark, root)
+    spec = [(n, t[n], k, nn, u) for n, (k, nn, u) in CONSTRAINTS.items()]
+    return checks.check_constraints(spec)
+
+
+def check_rerun_stable(spark: SparkSession, root: str) -> DataFrame:
+    """Build silver, calendar and marts twice into two stores; compare every table."""
+    from martforge.operators import checks
+    from martforge.operators.tables import TableStore
+    from martforge.plans import warehouse
+    from martforge.session import new_work_dir
+    stores = []
+    for i in (1, 2):
+        store = TableStore(spark, new_work_dir(spark, f"rerun{i}"), RUN_ID)
+        warehouse.build_silver(spark, store, root, T, AS_OF)
+        warehouse.build_calendar(store, T)
+        warehouse.build_marts(store, T)
+        stores.append(store)
+    rows = []
+    for layer, names in (("silver", warehouse.SILVER_TABLES), ("gold", warehouse.GOLD_TABLES)):
+        for n in names:
+            a, b = (s.read(layer, n).drop("_loaded_at") for s in stores)
+            cmp = checks.compare_results(a, b).select(F.lit(n).alias("table_name"), "same")
+            rows.append(cmp)
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+# --------------------------------------------------------------------------- layouts and edits
+
+def store_facts_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Both line facts stored one folder per month, sorted by (time, id) inside."""
+    from martforge.plans import storage
+    from martforge.session import new_work_dir
+    work = new_work_dir(spark, "by-month")
+    storage.store_by_month(silver_fact_order_items(spark, root), f"{work}/fact_order_items",
+                           "order_datetime", "order_item_id")
+    storage.store_by_month(silver_fact_cart_items(spark, root), f"{work}/fact_cart_items",
+                           "cart_created_at", "cart_item_id")
+    return storage.month_counts(spark, f"{work}/fact_order_items", "fact_order_items") \
+        .unionByName(storage.month_counts(spark, f"{work}/fact_cart_items", "fact_cart_items"))
+
+
+def compact_clustered_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts rewritten clustered for scans: by channel, by status newest first, by method and id."""
+    from martforge.plans import storage
+    from martforge.session import new_work_dir
+    work = new_work_dir(spark, "clustered")
+    plan = [
+        ("fact_order_items", silver_fact_order_items(spark, root), "channel",
+         [F.col("order_datetime").desc()]),
+        ("fact_cart_items", silver_fact_cart_items(spark, root), "cart_status",
+         [F.col("cart_created_at").desc()]),
+        ("fact_payments", silver_fact_payments(spark, root), "payment_method", ["payment_id"]),
+    ]
+    rows = [(name, storage.compact_clustered(df, f"{work}/{name}", seg, order))
+            for name, df, seg, order in plan]
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+def mark_order_returned(spark: SparkSession, root: str) -> DataFrame:
+    """The order line fact after marking its highest-numbered order RETURNED."""
+    from martforge.plans import storage
+    from martforge.session import new_work_dir
+    work = new_work_dir(spark, "mark-returned")
+    path = f"{work}/fact_order_items"
+    fact = silver_fact_order_items(spark, root)
+    storage.store_by_month(fact, path, "order_datetime", "order_item_id")
+    target = spark.read.parquet(path).agg(F.max("order_id")).first()[0]
+    storage.mark_order_returned(spark, path, target)
+    return spark.read.parquet(path).select(
+        "order_item_id", "order_id", "order_number", "order_datetime", "order_status", "channel",
+        "customer_id", "variant_id", "line_total")
+
+
+def storage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and bytes on disk of the silver facts and the five marts, as built by a run."""
+    from martforge.operators.tables import TableStore
+    from martforge.plans import storage, warehouse
+    from martforge.session import new_work_dir
+    store = TableStore(spark, new_work_dir(spark, "storage"), RUN_ID)
+    warehouse.build_silver(spark, store, root, T, AS_OF)
+    warehouse.build_calendar(store, T)
+    warehouse.build_marts(store, T)
+    names = [("silver", n) for n in ("fact_order_items", "fact_payments", "fact_cart_items")] + \
+        [("gold", n) for n in warehouse.GOLD_TABLES if n != "dim_date"]
+    return storage.storage_report(spark, [(n, store.current_paths(layer, n)) for layer, n in names])
+
+
+def paged_source_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Current order headers in key-ordered pages of 10,000."""
+    from martforge.plans import storage
+    from martforge.plans.current import current
+    return storage.paged_scan(current(spark, root, "shop_orders", ["order_id"]), "order_id")
+
+
+def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Run bronze, silver, calendar, marts and checks into a fresh warehouse folder."""
+    return _warehouse(spark, root)[1]
+
+
+def _warehouse(spark: SparkSession, root: str):
+    from martforge.operators.tables import TableStore
+    from martforge.plans import warehouse
+    from martforge.session import new_work_dir
+    store = TableStore(spark, new_work_dir(spark, "warehouse"), RUN_ID)
+    return store, warehouse.build(spark, store, root, T, AS_OF)
+
+
+def run_log_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Load runs of a whole warehouse run, by layer and final status."""
+    store, built = _warehouse(spark, root)
+    built.count()
+    return metrics.run_log_summary(store.audit_log())

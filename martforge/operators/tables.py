@@ -66,6 +66,10 @@ class _Fs:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
+    def rename(self, src: str, dst: str) -> None:
+        if not self._fs.rename(self._Path(src), self._Path(dst)):
+            raise OSError(f"could not rename {src} to {dst}")
+
     def delete(self, path: str) -> None:
         self._fs.delete(self._Path(path), True)
 
