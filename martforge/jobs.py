@@ -550,6 +550,5 @@ def _warehouse(spark: SparkSession, root: str):
 
 def run_log_summary(spark: SparkSession, root: str) -> DataFrame:
     """Load runs of a whole warehouse run, by layer and final status."""
-    store, built = _warehouse(spark, root)
-    built.count()
+    store, _built = _warehouse(spark, root)
     return metrics.run_log_summary(store.audit_log())
