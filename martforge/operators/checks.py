@@ -155,10 +155,15 @@ def reconcile_marts(fact: DataFrame, customers: DataFrame, cart_fact: DataFrame,
     """
     from martforge.functions.exprs import is_valid_order, line_value
     money = "decimal(38,2)"
-    v = fact.filter(is_valid_order("order_status"))
-    known = v.filter(F.col("customer_id").isNotNull()).join(
-        customers.select("customer_id"), "customer_id", "left_semi")
-    guest = v.filter(F.col("customer_id").isNull())
+    # One pass over the valid lines: revenue per customer (guests in one NULL
+    # group), then a semi-join flag for customers present in the dimension.
+    per_customer = (fact.filter(is_valid_order("order_status")).groupBy("customer_id")
+                    .agg(F.sum("line_total").alias("rev")))
+    known_ids = customers.select("customer_id").distinct().withColumn("__known", F.lit(True))
+    tagged = per_customer.join(known_ids, "customer_id", "left")
+    v = tagged
+    known = tagged.filter(F.col("__known") & F.col("customer_id").isNotNull())
+    guest = tagged.filter(F.col("customer_id").isNull())
     orders_with_lines = fact.select("order_id").distinct()
     pays = payments.join(orders_with_lines, "order_id", "left_semi")
 
@@ -166,16 +171,16 @@ def reconcile_marts(fact: DataFrame, customers: DataFrame, cart_fact: DataFrame,
         return F.coalesce(F.sum(c), F.lit(0)).cast(money)
 
     rows = [
-        _scalar(v, "daily_sales", "e", total(v, F.col("line_total"))),
+        _scalar(v, "daily_sales", "e", total(v, F.col("rev"))),
         _scalar(daily_sales, "daily_sales", "a", total(daily_sales, F.col("net_revenue"))),
-        _scalar(v, "product_performance", "e", total(v, F.col("line_total"))),
+        _scalar(v, "product_performance", "e", total(v, F.col("rev"))),
         _scalar(product_perf, "product_performance", "a",
                 total(product_perf, F.col("net_revenue"))),
-        _scalar(known, "customer_summary", "e", total(known, F.col("line_total"))),
+        _scalar(known, "customer_summary", "e", total(known, F.col("rev"))),
         _scalar(customer_summary, "customer_summary", "a",
                 total(customer_summary, F.col("net_revenue"))),
-        _scalar(guest, "guest_revenue", "e", total(guest, F.col("line_total"))),
-        _scalar(guest, "guest_revenue", "a", total(guest, F.col("line_total"))),
+        _scalar(guest, "guest_revenue", "e", total(guest, F.col("rev"))),
+        _scalar(guest, "guest_revenue", "a", total(guest, F.col("rev"))),
         _scalar(cart_fact, "cart_value", "e", total(cart_fact, line_value())),
         _scalar(cart_funnel, "cart_value", "a", total(cart_funnel, F.col("cart_value"))),
         _scalar(pays, "payments", "e", total(pays, F.col("amount"))),

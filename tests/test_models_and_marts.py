@@ -35,3 +35,16 @@ def test_schema_of_daily_sales_summary(spark, root):
     types = dict(df.dtypes)
     assert types["date_key"] == "int" and types["total_orders"] == "int"
     assert types["net_revenue"] == "decimal(16,2)" and types["_loaded_at"] == "timestamp_ntz"
+
+
+def test_marts_reconcile_with_silver(spark, root):
+    rows = jobs.reconcile_marts(spark, root).collect()
+    assert {r.check for r in rows} == {"daily_sales", "product_performance", "customer_summary",
+                                       "guest_revenue", "cart_value", "payments"}
+    assert all(r.ok for r in rows), rows
+
+
+def test_payment_orphans_are_reported(spark, root):
+    rows = {r.check: r for r in jobs.check_references(spark, root).collect()}
+    assert rows["payments.order_id"].orphans > 0
+    assert all(rows[c].ok for c in rows if c.endswith("date_key"))
