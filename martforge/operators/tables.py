@@ -70,6 +70,9 @@ class _Fs:
         if not self._fs.rename(self._Path(src), self._Path(dst)):
             raise OSError(f"could not rename {src} to {dst}")
 
+    def mkdirs(self, path: str) -> None:
+        self._fs.mkdirs(self._Path(path))
+
     def delete(self, path: str) -> None:
         self._fs.delete(self._Path(path), True)
 
@@ -106,10 +109,60 @@ class TableStore:
         return [f"{self.table_dir(layer, table)}/{n}" for n in live]
 
     def exists(self, layer: str, table: str) -> bool:
-        return bool(self.current_paths(layer, table))
+        return self._has_ranges(layer, table) or bool(self.current_paths(layer, table))
+
+    # ------------------------------------------------------------------ key-ranged tables
+
+    RANGE_COL = "_key_range"
+
+    def ranged_dir(self, layer: str, table: str) -> str:
+        return f"{self.table_dir(layer, table)}/ranged"
+
+    def _has_ranges(self, layer: str, table: str) -> bool:
+        base = self.ranged_dir(layer, table)
+        return any(n.startswith(f"{self.RANGE_COL}=") for n in self.fs.list_dirs(base))
+
+    def read_ranges(self, layer: str, table: str, ranges: list | None = None) -> DataFrame | None:
+        """Rows of a key-ranged table, optionally only the listed ranges (pruned folders)."""
+        if not self._has_ranges(layer, table):
+            return None
+        df = self.spark.read.parquet(self.ranged_dir(layer, table))
+        if ranges is not None:
+            df = df.filter(F.col(self.RANGE_COL).isin(list(ranges)))
+        return df.drop(self.RANGE_COL)
+
+    def replace_ranges(self, layer: str, table: str, df: DataFrame) -> int:
+        """Replace the key ranges present in ``df`` (column ``_key_range``), leaving others.
+
+        The ranges are written to a staging folder first; each is then swapped
+        in by renaming the old range folder aside (under a hidden name) and the
+        new one into place, so a failed write changes nothing and only the
+        touched ranges are rewritten.  Returns the rows written.
+        """
+        base = self.ranged_dir(layer, table)
+        staging = f"{self.table_dir(layer, table)}/_staging-{uuid.uuid4().hex[:12]}"
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        (out.repartition(F.col(self.RANGE_COL)).write.mode("errorifexists")
+         .partitionBy(self.RANGE_COL).parquet(staging))
+        for name in self.fs.list_dirs(staging):
+            if not name.startswith(f"{self.RANGE_COL}="):
+                continue
+            target = f"{base}/{name}"
+            if self.fs.exists(target):
+                value = name.split("=", 1)[1]
+                self.fs.rename(target, f"{self.table_dir(layer, table)}/_replaced-"
+                                       f"{uuid.uuid4().hex[:8]}-{value}")
+            elif not self.fs.exists(base):
+                self.fs.mkdirs(base)
+            self.fs.rename(f"{staging}/{name}", target)
+        self.fs.delete(staging)
+        return int(obs.get.get("rows", 0))
 
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The table's current rows, or an empty frame of ``schema`` (None if no schema)."""
+        if self._has_ranges(layer, table):
+            return self.read_ranges(layer, table)
         paths = self.current_paths(layer, table)
         if not paths:
             return None if schema is None else self.spark.createDataFrame([], schema)

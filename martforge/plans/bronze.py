@@ -42,6 +42,7 @@ class LoadSpec:
     ts: str | None = None
     flags: tuple[str, ...] = field(default_factory=tuple)
     add_lineage: bool = False
+    range_width: int = 1_000_000
 
 
 SPECS = {
@@ -111,6 +112,31 @@ def _stage(store: TableStore, spec: LoadSpec, rows: DataFrame) -> DataFrame:
     return store.read("_staging", f"{spec.target}-{store.run_id}")
 
 
+def key_range(spec: LoadSpec):
+    """Range of the last key column that a row's key falls in (``range_width`` ids each)."""
+    return F.floor(F.col(spec.keys[-1]) / F.lit(spec.range_width)).cast("bigint")
+
+
+def _merge_ranges(store: TableStore, spec: LoadSpec, staged: DataFrame) -> int:
+    """Upsert a staged batch, rewriting only the key ranges the batch touches.
+
+    Ids rise with creation time, so a batch of new and recently changed keys
+    touches few ranges; the stored rows of those ranges are read with
+    partition pruning, merged with the batch and swapped in range by range.
+    Re-applying a batch gives the same table, so a run interrupted between
+    ranges is repaired by running it again.
+    """
+    touched = [r[0] for r in staged.select(key_range(spec)).distinct().collect()]
+    if not touched:
+        return 0
+    base = store.read_ranges(LAYER, spec.target, touched)
+    if base is None:
+        base = staged.limit(0)
+    merged = inc.upsert(base, staged, list(spec.keys))
+    return store.replace_ranges(LAYER, spec.target,
+                                merged.withColumn(store.RANGE_COL, key_range(spec)))
+
+
 def load(store: TableStore, spec: LoadSpec, source: DataFrame, load_time=None) -> int:
     """Run one load of ``source`` (the landed rows of this run) into the bronze table.
 
@@ -132,8 +158,7 @@ def load(store: TableStore, spec: LoadSpec, source: DataFrame, load_time=None) -
         target = store.read(LAYER, spec.target)
         if spec.strategy == "upsert":
             staged = _stage(store, spec, source)
-            base = target if target is not None else staged.limit(0)
-            n = store.publish(LAYER, spec.target, inc.upsert(base, staged, list(spec.keys)))
+            n = _merge_ranges(store, spec, staged)
             counts.update(read=staged.count(), written=n)
             return n
 
@@ -155,8 +180,7 @@ def load(store: TableStore, spec: LoadSpec, source: DataFrame, load_time=None) -
             top = staged.agg(F.max(key).alias("m")).first()["m"]
             new_id, new_ts = (max(last_id, top), None) if top is not None else (last_id, None)
         else:
-            base = target if target is not None else staged.limit(0)
-            n = store.publish(LAYER, spec.target, inc.upsert(base, staged, list(spec.keys)))
+            n = _merge_ranges(store, spec, staged)
             if spec.strategy == "timestamp_id":
                 top = staged.agg(F.max(F.struct(F.col(spec.ts).alias("t"),
                                                 F.col(key).alias("i"))).alias("m")).first()["m"]

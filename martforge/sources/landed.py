@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martforge.sources.schemas import LANDED_SCHEMAS
+
 # Landing columns carried by every landed table except the two lookups.
 LANDING_COLUMNS = ("_ingested_at", "_source_system", "_batch_id")
 
@@ -25,6 +27,11 @@ def table_path(root: str, name: str) -> str:
 
 def scan_table(spark: SparkSession, root: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
-    """Read the listed columns of a whole landed table (all columns when None)."""
-    df = spark.read.parquet(table_path(root, name))
+    """Read the listed columns of a whole landed table (all columns when None).
+
+    Known tables are read with their declared schema; others are inferred.
+    """
+    ddl = LANDED_SCHEMAS.get(name)
+    reader = spark.read.schema(ddl) if ddl else spark.read
+    df = reader.parquet(table_path(root, name))
     return df.select(*columns) if columns else df

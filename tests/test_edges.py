@@ -188,3 +188,26 @@ def test_exact_ratio_half_up(spark):
                                 (Decimal("1.00"), 3)], "n decimal(16,2), d bigint")
     got = [r[0] for r in df.select(metrics.exact_ratio(F.col("n"), 2, F.col("d"))).collect()]
     assert got == [Decimal("1.01"), Decimal("-1.01"), None, Decimal("0.33")]
+
+
+def test_upsert_rewrites_only_touched_key_ranges(spark):
+    import os
+
+    from martforge.plans import bronze
+    store = TableStore(spark, new_work_dir(spark, "test-ranges"))
+    spec = bronze.LoadSpec("t", "t", "upsert", ("k",), range_width=10)
+    schema = "k long, v string, _ingested_at timestamp_ntz, _source_system string, _batch_id string"
+    first = spark.createDataFrame([(k, "a", D(2024, 1, 1), "mysql", "b1") for k in range(1, 26)],
+                                  schema)
+    bronze.load(store, spec, first)
+    base = store.ranged_dir("bronze", "t").replace("file:", "")
+
+    def files(r):
+        return sorted(os.listdir(f"{base}/_key_range={r}"))
+
+    before = {r: files(r) for r in (0, 1, 2)}
+    second = spark.createDataFrame([(3, None, D(2024, 1, 2), "mysql-replica", "b2")], schema)
+    bronze.load(store, spec, second)
+    assert files(1) == before[1] and files(2) == before[2] and files(0) != before[0]
+    got = {r.k: (r.v, r._source_system) for r in store.read("bronze", "t").collect()}
+    assert len(got) == 25 and got[3] == (None, "mysql") and got[13] == ("a", "mysql")
