@@ -1,9 +1,11 @@
 """Analytical queries over the order, cart and payment facts.
 
 Each public function takes ``(spark, root)`` where ``root`` is the folder of
-landed tables, and returns a lazy DataFrame.  The ``*_from_lines`` style
-helpers take already-built DataFrames so the same logic serves the silver
-facts, the landed tables and tests.
+landed tables, and returns a lazy DataFrame.  Optional ``lines``,
+``cart_fact``, ``payments`` and ``products`` arguments take the stored silver
+tables instead, so a warehouse answers the same queries from its facts
+(month-partitioned, so time-bounded queries prune months) without rebuilding
+current rows from the landed versions.
 
 Plan shape: order lines are deduplicated and joined on ``order_id``, so they
 arrive hash-partitioned by order.  Distinct-order counts are computed by first
@@ -62,15 +64,19 @@ def spark_categories(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, root, "categories", ["category_id", "category_name"])
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
+def _lines(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
+    """The order lines to query: the given fact, or current lines built from the landed tables."""
+    if lines is not None:
+        return lines
     return order_lines(spark, root, list(LINE_MEASURES) + ["variant_id"])
 
 
 # --------------------------------------------------------------------------- order queries
 
-def revenue_by_channel(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_channel(spark: SparkSession, root: str,
+                       lines: DataFrame | None = None) -> DataFrame:
     """Valid revenue, units and distinct orders per channel (as stored)."""
-    return revenue_by_channel_from_lines(_lines(spark, root))
+    return revenue_by_channel_from_lines(_lines(spark, root, lines))
 
 
 def revenue_by_channel_from_lines(lines: DataFrame) -> DataFrame:
@@ -78,25 +84,28 @@ def revenue_by_channel_from_lines(lines: DataFrame) -> DataFrame:
     return out.select("channel", "orders", "units", "net_revenue").orderBy("channel")
 
 
-def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, root: str,
+                    lines: DataFrame | None = None) -> DataFrame:
     """Valid net revenue and distinct orders per calendar month of the order time."""
-    lines = valid_lines(_lines(spark, root)).withColumn("month", month_start("order_datetime"))
+    lines = valid_lines(_lines(spark, root, lines)).withColumn("month", month_start("order_datetime"))
     out = orders_units_revenue(lines, ["month"])
     return out.select("month", "net_revenue", "orders").orderBy("month")
 
 
-def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, root: str,
+                  lines: DataFrame | None = None) -> DataFrame:
     """Valid net revenue and distinct orders per calendar day of the order time."""
-    lines = valid_lines(_lines(spark, root)).withColumn("day", to_day("order_datetime"))
+    lines = valid_lines(_lines(spark, root, lines)).withColumn("day", to_day("order_datetime"))
     out = orders_units_revenue(lines, ["day"])
     return out.select("day", "net_revenue", "orders").orderBy("day")
 
 
-def top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, root: str, k: int = 10, lines: DataFrame | None = None,
+                 products: DataFrame | None = None) -> DataFrame:
     """The k product names with the highest valid net revenue (ties by name)."""
-    by_variant = (valid_lines(_lines(spark, root)).groupBy("variant_id")
+    by_variant = (valid_lines(_lines(spark, root, lines)).groupBy("variant_id")
                   .agg(F.sum("qty").alias("units"), F.sum("line_total").alias("net_revenue")))
-    dim = product_dimension(spark, root)
+    dim = products if products is not None else product_dimension(spark, root)
     named = by_variant.join(dim.select("variant_id", "product_name"), "variant_id", "inner")
     out = named.groupBy("product_name").agg(
         F.sum("units").cast("bigint").alias("units"),
@@ -104,20 +113,23 @@ def top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return out.orderBy(F.col("net_revenue").desc(), F.col("product_name").asc_nulls_last()).limit(k)
 
 
-def category_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+def category_revenue_by_month(spark: SparkSession, root: str, lines: DataFrame | None = None,
+                              products: DataFrame | None = None) -> DataFrame:
     """Valid net revenue per (month, category); unknown categories form a NULL group."""
-    lines = valid_lines(_lines(spark, root)).withColumn("month", month_start("order_datetime"))
+    lines = valid_lines(_lines(spark, root, lines)).withColumn("month", month_start("order_datetime"))
     by_variant = lines.groupBy("month", "variant_id").agg(F.sum("line_total").alias("net_revenue"))
-    dim = product_dimension(spark, root, with_category=True).select("variant_id", "category_name")
+    dim = products if products is not None else product_dimension(spark, root, with_category=True)
+    dim = dim.select("variant_id", "category_name")
     out = (by_variant.join(dim, "variant_id", "inner")
            .groupBy("month", "category_name")
            .agg(F.sum("net_revenue").cast("decimal(22,2)").alias("net_revenue")))
     return out.orderBy("month", F.col("category_name").asc_nulls_last())
 
 
-def active_customers_by_month(spark: SparkSession, root: str, valid_only: bool = True) -> DataFrame:
+def active_customers_by_month(spark: SparkSession, root: str, valid_only: bool = True,
+                              lines: DataFrame | None = None) -> DataFrame:
     """Distinct registered customers per month of the order time (guests not counted)."""
-    lines = order_lines(spark, root, ["qty"])
+    lines = lines if lines is not None else order_lines(spark, root, ["qty"])
     if valid_only:
         lines = valid_lines(lines)
     lines = lines.withColumn("month", month_start("order_datetime"))
@@ -126,14 +138,16 @@ def active_customers_by_month(spark: SparkSession, root: str, valid_only: bool =
     return out.orderBy("month")
 
 
-def active_customers_by_month_any_status(spark: SparkSession, root: str) -> DataFrame:
+def active_customers_by_month_any_status(spark: SparkSession, root: str,
+                                         lines: DataFrame | None = None) -> DataFrame:
     """As ``active_customers_by_month`` but counting order lines of every status."""
-    return active_customers_by_month(spark, root, valid_only=False)
+    return active_customers_by_month(spark, root, valid_only=False, lines=lines)
 
 
-def top_customers(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+def top_customers(spark: SparkSession, root: str, k: int = 100,
+                  lines: DataFrame | None = None) -> DataFrame:
     """The k customers with the highest lifetime valid revenue; guests form one NULL group."""
-    out = orders_units_revenue(valid_lines(_lines(spark, root)), ["customer_id"])
+    out = orders_units_revenue(valid_lines(_lines(spark, root, lines)), ["customer_id"])
     out = out.select("customer_id", F.col("net_revenue").alias("lifetime_revenue"), "orders")
     return out.orderBy(F.col("lifetime_revenue").desc(),
                        F.col("customer_id").asc_nulls_last()).limit(k)
@@ -156,7 +170,7 @@ def order_lookup(spark: SparkSession, root: str, order_id=None) -> DataFrame:
     lookup reads the order's row groups rather than rebuilding the whole fact.
     """
     if order_id is None:
-        oid = latest_order_with_lines(spark, root).scalar()
+        oid = latest_order_with_lines(spark, root, lines).scalar()
     else:
         oid = F.lit(order_id).cast("bigint")
     from martforge.sources.landed import scan_table
@@ -173,15 +187,20 @@ def order_lookup(spark: SparkSession, root: str, order_id=None) -> DataFrame:
                       "line_total").orderBy("variant_id", "qty", "line_total")
 
 
-def recent_revenue_by_channel(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+def recent_revenue_by_channel(spark: SparkSession, root: str, days: int = 7,
+                              lines: DataFrame | None = None) -> DataFrame:
     """Valid revenue and orders per channel at or after (latest order time - days).
 
     The anchor is taken over lines of every status and evaluated once as a
     scalar subquery.
     """
-    lines = _lines(spark, root)
+    lines = _lines(spark, root, lines)
     anchor = lines.select(F.max("order_datetime")).scalar()
-    recent = lines.filter(F.col("order_datetime") >= anchor - F.expr(f"INTERVAL {int(days)} DAYS"))
+    start = anchor - F.expr(f"INTERVAL {int(days)} DAYS")
+    recent = lines.filter(F.col("order_datetime") >= start)
+    if "order_month" in lines.columns:
+        # On the month-partitioned fact the bound also prunes month folders.
+        recent = recent.filter(F.col("order_month") >= F.trunc(F.to_date(start), "month"))
     out = orders_units_revenue(valid_lines(recent), ["channel"])
     return out.select("channel", "net_revenue", "orders").orderBy("channel")
 
@@ -199,14 +218,16 @@ def daily_channel_revenue_from_lines(lines: DataFrame) -> DataFrame:
     return _day_channel(lines).orderBy("day", "channel")
 
 
-def daily_channel_revenue(spark: SparkSession, root: str) -> DataFrame:
+def daily_channel_revenue(spark: SparkSession, root: str,
+                          lines: DataFrame | None = None) -> DataFrame:
     """Valid revenue, units and line count per (day, channel), from the order lines."""
-    return daily_channel_revenue_from_lines(_lines(spark, root))
+    return daily_channel_revenue_from_lines(_lines(spark, root, lines))
 
 
-def monthly_units(spark: SparkSession, root: str) -> DataFrame:
+def monthly_units(spark: SparkSession, root: str,
+                  lines: DataFrame | None = None) -> DataFrame:
     """Valid revenue, units and line count per month, from the order lines."""
-    lines = valid_lines(_lines(spark, root)).withColumn("month", month_start("order_datetime"))
+    lines = valid_lines(_lines(spark, root, lines)).withColumn("month", month_start("order_datetime"))
     out = lines.groupBy("month").agg(
         F.sum("line_total").cast("decimal(38,6)").alias("net_revenue"),
         F.sum("qty").cast("bigint").alias("units"),
@@ -216,21 +237,26 @@ def monthly_units(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- cart queries
 
-def carts_with_value(spark: SparkSession, root: str) -> DataFrame:
+def carts_with_value(spark: SparkSession, root: str,
+                     cart_fact: DataFrame | None = None) -> DataFrame:
     """One row per current cart that has at least one current line, with its value.
 
     Lines are joined on ``cart_id`` and grouped by it, so the collapse to cart
     grain reuses the join's partitioning.
     """
-    lines = cart_lines(spark, root, ["qty", "unit_price", "discount_amount"],
-                       ["channel", "cart_status", "created_at", "converted_order_id"])
+    if cart_fact is not None:
+        lines = cart_fact.withColumnRenamed("cart_created_at", "created_at")
+    else:
+        lines = cart_lines(spark, root, ["qty", "unit_price", "discount_amount"],
+                           ["channel", "cart_status", "created_at", "converted_order_id"])
     return lines.groupBy("cart_id", "channel", "cart_status", "created_at", "converted_order_id").agg(
         F.sum(line_value()).alias("cart_value"), F.sum("qty").alias("items"))
 
 
-def cart_funnel_by_channel(spark: SparkSession, root: str) -> DataFrame:
+def cart_funnel_by_channel(spark: SparkSession, root: str,
+                           cart_fact: DataFrame | None = None) -> DataFrame:
     """Carts per channel by outcome, with the value left in abandoned carts."""
-    carts = carts_with_value(spark, root)
+    carts = carts_with_value(spark, root, cart_fact)
     st = F.col("cart_status")
     out = carts.groupBy("channel").agg(
         F.count(F.lit(1)).alias("carts"),
@@ -242,9 +268,10 @@ def cart_funnel_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return out.orderBy("channel")
 
 
-def abandoned_value_by_month(spark: SparkSession, root: str) -> DataFrame:
+def abandoned_value_by_month(spark: SparkSession, root: str,
+                             cart_fact: DataFrame | None = None) -> DataFrame:
     """Carts created per month (all statuses) and the value of the abandoned ones."""
-    carts = carts_with_value(spark, root).withColumn("month", month_start("created_at"))
+    carts = carts_with_value(spark, root, cart_fact).withColumn("month", month_start("created_at"))
     st = F.col("cart_status")
     out = carts.groupBy("month").agg(
         F.count(F.lit(1)).alias("carts"),
@@ -253,9 +280,11 @@ def abandoned_value_by_month(spark: SparkSession, root: str) -> DataFrame:
     return out.orderBy("month")
 
 
-def cart_lines_by_status(spark: SparkSession, root: str) -> DataFrame:
+def cart_lines_by_status(spark: SparkSession, root: str,
+                         cart_fact: DataFrame | None = None) -> DataFrame:
     """Cart lines, units and line value per current cart status."""
-    lines = cart_lines(spark, root, ["qty", "unit_price", "discount_amount"], ["cart_status"])
+    lines = cart_fact if cart_fact is not None else cart_lines(
+        spark, root, ["qty", "unit_price", "discount_amount"], ["cart_status"])
     out = lines.groupBy("cart_status").agg(
         F.count(F.lit(1)).alias("cart_lines"),
         F.sum("qty").cast("bigint").alias("units"),
@@ -265,9 +294,11 @@ def cart_lines_by_status(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- payments
 
-def payment_status_by_method(spark: SparkSession, root: str) -> DataFrame:
+def payment_status_by_method(spark: SparkSession, root: str,
+                             payments: DataFrame | None = None) -> DataFrame:
     """Payment attempts per method by status, with the total amount of all attempts."""
-    pays = current(spark, root, "payments", ["payment_method", "payment_status", "amount"])
+    pays = payments if payments is not None else current(
+        spark, root, "payments", ["payment_method", "payment_status", "amount"])
     st = F.col("payment_status")
     out = pays.groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("payments"),
