@@ -496,6 +496,9 @@ def compact_clustered_facts(spark: SparkSession, root: str) -> DataFrame:
     ]
     rows = [(name, storage.compact_clustered(df, f"{work}/{name}", seg, order))
             for name, df, seg, order in plan]
+    rows.append(("fact_order_items_by_order_id",
+                 storage.lookup_copy(plan[0][1], f"{work}/fact_order_items_by_order_id",
+                                     "order_id")))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 

@@ -31,20 +31,28 @@ EXPORT_DROP = ("pan", "gstin", "_loaded_at")
 # --------------------------------------------------------------------------- export
 
 def export_tables(spark: SparkSession, tables: Sequence[tuple[str, DataFrame, str | None]],
-                  sink: str, strict: bool = True) -> DataFrame:
-    """Copy each (name, frame, time column) to ``sink/<name>`` without the dropped columns.
-
-    Timestamps stay ``timestamp_ntz``, so their wall-clock values cannot
-    shift on the way.  After writing, row counts and latest times of source
-    and copy are compared; ``strict`` raises on a mismatch.
+                  sink: str, strict: bool = True, jdbc_properties: dict | None = None
+                  ) -> DataFrame:
+    """Copy each (name, frame, time column) to the sink without the dropped columns.
+
+    ``sink`` is a folder (one Parquet table per name) or a ``jdbc:`` URL (one
+    database table per name, batched inserts).  Timestamps stay
+    ``timestamp_ntz``, so their wall-clock values cannot shift on the way.
+    After writing, row counts and latest times of source and copy are
+    compared; ``strict`` raises on a mismatch.
     """
+    from martforge.sources import jdbc
     out, count_pairs, time_pairs = [], [], []
     for name, df, time_col in tables:
         keep = [c for c in df.columns if c not in EXPORT_DROP]
-        path = f"{sink}/{name}"
         src = df.select(*keep)
-        src.write.mode("errorifexists").parquet(path)
-        copy = spark.read.parquet(path)
+        if sink.startswith("jdbc:"):
+            jdbc.write_table(src, sink, name, mode="append", properties=jdbc_properties)
+            copy = spark.read.jdbc(sink, name, properties=jdbc_properties or {})
+        else:
+            path = f"{sink}/{name}"
+            src.write.mode("errorifexists").parquet(path)
+            copy = spark.read.parquet(path)
         count_pairs.append((name, src, copy))
         if time_col:
             time_pairs.append((name, time_col, src, copy))
@@ -99,6 +107,27 @@ def compact_clustered(df: DataFrame, path: str, segment: str, order: Sequence,
     return df.sparkSession.read.parquet(path).count()
 
 
+def lookup_copy(df: DataFrame, path: str, key: str, files_hint: int | None = None) -> int:
+    """Write a copy sorted by ``key`` with a Parquet bloom filter on it, for point lookups.
+
+    Range partitioning makes each file cover a narrow key range, so min/max
+    statistics skip most files and row groups for an equality filter; the
+    bloom filter skips the remaining row groups that do not hold the key.
+    Returns the rows written.
+    """
+    out = df.repartitionByRange(files_hint, key) if files_hint else df.repartitionByRange(key)
+    (out.sortWithinPartitions(key).write.mode("errorifexists")
+     .option("compression", "zstd")
+     .option(f"parquet.bloom.filter.enabled#{key}", "true")
+     .parquet(path))
+    return df.sparkSession.read.parquet(path).count()
+
+
+def lookup_lines(spark: SparkSession, path: str, key: str, value) -> DataFrame:
+    """Rows of a lookup copy with ``key == value``; the filter is pushed into the Parquet scan."""
+    return spark.read.parquet(path).filter(F.col(key) == F.lit(value))
+
+
 # --------------------------------------------------------------------------- edits
 
 def mark_order_returned(spark: SparkSession, path: str, order_id: int) -> list[str]:

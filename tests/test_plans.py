@@ -55,3 +55,15 @@ def test_stock_load_by_timestamp_cursor_and_composite_key(spark):
     merged = inc.upsert(read.limit(0), read, ["warehouse_id", "variant_id"])
     got = {(r.warehouse_id, r.variant_id): r.on_hand for r in merged.collect()}
     assert got == {(1, 100): 4, (1, 101): 3}
+
+
+def test_lookup_copy_pushes_the_key_filter(spark, root):
+    from martforge import jobs
+    path = f"{new_work_dir(spark, 'test-lookup')}/by_order"
+    fact = jobs.silver_fact_order_items(spark, root)
+    n = storage.lookup_copy(fact, path, "order_id")
+    assert n == fact.count()
+    some = fact.agg(F.max("order_id")).first()[0]
+    hit = storage.lookup_lines(spark, path, "order_id", some)
+    assert "PushedFilters: [IsNotNull(order_id), EqualTo(order_id," in _plan(hit)
+    assert hit.count() == fact.filter(F.col("order_id") == some).count()
