@@ -13,12 +13,6 @@ from pyspark.sql import functions as F
 # Comparison is exact: case and surrounding spaces matter.
 EXCLUDED_ORDER_STATUSES = ("CANCELLED", "RETURNED")
 
-# Payment statuses reported separately by the payment mart.
-PAYMENT_STATUSES = ("SUCCESS", "FAILED", "PENDING", "REFUNDED")
-
-# Cart statuses reported separately by the cart funnel.
-CART_STATUSES = ("ACTIVE", "ABANDONED", "CONVERTED", "EXPIRED")
-
 
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -68,35 +62,6 @@ def line_value(qty: str | Column = "qty", price: str | Column = "unit_price",
     return col_(qty) * col_(price) - col_(discount)
 
 
-def zero_if_null(c: Column, dtype: str | None = None) -> Column:
-    out = F.coalesce(c, F.lit(0))
-    return out.cast(dtype) if dtype else out
-
-
-def round_half_up(c: Column, scale: int) -> Column:
-    """Round half away from zero (Spark's ``round``), like PostgreSQL's numeric round."""
-    return F.round(c, scale)
-
-
-def safe_ratio(num: Column, den: Column, scale: int = 2, percent: bool = False) -> Column:
-    """``round(num / den, scale)`` computed on decimals; NULL when the denominator is 0 or NULL.
-
-    Both sides are widened to decimal(38, 10) first so that the quotient keeps
-    enough digits for an exact half-away-from-zero rounding at ``scale``.
-    """
-    n = num.cast("decimal(38,10)")
-    if percent:
-        n = n * F.lit(100)
-    d = den.cast("decimal(38,10)")
-    q = F.when((d.isNull()) | (d == 0), F.lit(None)).otherwise(n / d)
-    return F.round(q, scale).cast(f"decimal(38,{scale})")
-
-
-def sum_if(cond: Column, value: Column) -> Column:
-    """SUM(value) FILTER (WHERE cond): NULL when no row qualifies."""
-    return F.sum(F.when(cond, value))
-
-
 def canonical_text(c: Column, dtype) -> Column:
     """Normalise one value to comparable text.
 
@@ -107,7 +72,7 @@ def canonical_text(c: Column, dtype) -> Column:
 
     if isinstance(dtype, (T.DecimalType, T.DoubleType, T.FloatType, T.IntegerType,
                           T.LongType, T.ShortType, T.ByteType)):
-        txt = F.format_string("%.2f", F.bround(c.cast("decimal(38,6)"), 2))
+        txt = F.bround(c.cast("decimal(38,6)"), 2).cast("decimal(38,2)").cast("string")
     elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         txt = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     elif isinstance(dtype, T.DateType):

@@ -211,3 +211,14 @@ def test_upsert_rewrites_only_touched_key_ranges(spark):
     assert files(1) == before[1] and files(2) == before[2] and files(0) != before[0]
     got = {r.k: (r.v, r._source_system) for r in store.read("bronze", "t").collect()}
     assert len(got) == 25 and got[3] == (None, "mysql") and got[13] == ("a", "mysql")
+
+
+def test_canonical_numbers_and_times(spark):
+    from martforge.functions.exprs import canonical_text
+    df = spark.createDataFrame(
+        [(Decimal("2.345"), 7, 1.125, D(2024, 1, 2, 3, 4, 5, 678), dt.date(2024, 1, 2))],
+        "d decimal(12,3), i int, x double, t timestamp_ntz, day date")
+    row = df.select(*[canonical_text(F.col(f.name), f.dataType) for f in df.schema.fields]).first()
+    assert list(row) == ["2.34", "7.00", "1.12", "2024-01-02 03:04:05", "2024-01-02"]
+    fp = checks.fingerprint(df).first()
+    assert fp.rows == 1 and len(fp.digest) == 64
