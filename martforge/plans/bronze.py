@@ -174,7 +174,11 @@ def load(store: TableStore, spec: LoadSpec, source: DataFrame, load_time=None) -
         read_n = staged.count()
 
         if spec.strategy == "id":
-            base = target if target is not None else staged.limit(0)
+            # Only a replay after a crash between publishing and saving the
+            # cursor can find stored ids above the cursor; reading just those
+            # keeps the guard's scan small (Parquet statistics skip the rest).
+            base = (target.filter(F.col(key) > F.lit(last_id)) if target is not None
+                    else staged.limit(0))
             fresh = inc.insert_if_absent(base, staged, list(spec.keys)).select(*staged.columns)
             n = store.publish(LAYER, spec.target, fresh, append=target is not None)
             top = staged.agg(F.max(key).alias("m")).first()["m"]

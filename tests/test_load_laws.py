@@ -30,10 +30,11 @@ def test_any_split_into_runs_gives_the_same_table(spark, name):
     assert_same_rows(three, one)
 
 
-def test_crash_between_publish_and_cursor_replays_without_duplicates(spark, monkeypatch):
-    spec = bronze.SPECS["cart_items"]
+@pytest.mark.parametrize("name", ["cart_items", "order_items"])
+def test_crash_between_publish_and_cursor_replays_without_duplicates(spark, monkeypatch, name):
+    spec = bronze.SPECS[name]
     src = scan_table(spark, SMALL, spec.source)
-    store = TableStore(spark, new_work_dir(spark, "law-crash"))
+    store = TableStore(spark, new_work_dir(spark, f"law-crash-{name}"))
 
     def crash(*args, **kwargs):
         raise RuntimeError("stopped before the cursor was saved")
@@ -44,7 +45,7 @@ def test_crash_between_publish_and_cursor_replays_without_duplicates(spark, monk
             bronze.load(store, spec, src)
     assert bronze.cursor_of(store, spec) == (0, bronze.inc.EPOCH)
     bronze.load(store, spec, src)
-    clean = TableStore(spark, new_work_dir(spark, "law-clean"))
+    clean = TableStore(spark, new_work_dir(spark, f"law-clean-{name}"))
     bronze.load(clean, spec, src)
     assert_same_rows(spark_rows(store.read("bronze", spec.target)),
                      spark_rows(clean.read("bronze", spec.target)))
