@@ -455,16 +455,22 @@ def check_rerun_stable(spark: SparkSession, root: str) -> DataFrame:
         warehouse.build_calendar(store, T)
         warehouse.build_marts(store, T)
         stores.append(store)
+    # Order-free fingerprints are global aggregates: comparing two builds of a
+    # fact needs no shuffle of its rows.
     rows = []
     for layer, names in (("silver", warehouse.SILVER_TABLES), ("gold", warehouse.GOLD_TABLES)):
         for n in names:
-            a, b = (s.read(layer, n).drop("_loaded_at") for s in stores)
-            cmp = checks.compare_results(a, b).select(F.lit(n).alias("table_name"), "same")
-            rows.append(cmp)
+            for side, s in enumerate(stores):
+                fp = checks.fingerprint(s.read(layer, n).drop("_loaded_at"))
+                rows.append(fp.select(F.lit(n).alias("table_name"), F.lit(side).alias("side"),
+                                      F.concat_ws(":", F.col("rows").cast("string"),
+                                                  F.col("digest")).alias("fp")))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
-    return out
+    return out.groupBy("table_name").agg(
+        (F.max(F.when(F.col("side") == 0, F.col("fp")))
+         == F.max(F.when(F.col("side") == 1, F.col("fp")))).alias("same"))
 
 
 # --------------------------------------------------------------------------- layouts and edits

@@ -48,3 +48,13 @@ def test_payment_orphans_are_reported(spark, root):
     rows = {r.check: r for r in jobs.check_references(spark, root).collect()}
     assert rows["payments.order_id"].orphans > 0
     assert all(rows[c].ok for c in rows if c.endswith("date_key"))
+
+
+def test_rebuild_on_unchanged_input_changes_no_table(spark, root):
+    rows = {r.table_name: r.same for r in jobs.check_rerun_stable(spark, root).collect()}
+    assert len(rows) == 12 and all(rows.values()), rows
+
+
+def test_raw_and_rollup_results_compare_equal(spark, root):
+    r = jobs.compare_results(spark, root).collect()[0]
+    assert r.same and r.rows_a == r.rows_b > 0
