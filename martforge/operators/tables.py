@@ -84,8 +84,10 @@ class TableStore:
     their folder name.
     """
 
-    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None,
+                 max_segments: int = 64):
         self.spark = spark
+        self.max_segments = max_segments
         self.root = root.rstrip("/")
         self.run_id = run_id or uuid.uuid4().hex[:16]
         self.fs = _Fs(spark, self.root)
@@ -193,19 +195,31 @@ class TableStore:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
-        return int(obs.get.get("rows", 0))
+        n = int(obs.get.get("rows", 0))
+        if append and len(self.current_paths(layer, table)) > self.max_segments:
+            self.compact(layer, table)
+        return n
+
+    def compact(self, layer: str, table: str) -> int:
+        """Rewrite the table's live segments as one new base segment; return its rows.
+
+        Reads then touch one segment instead of many small appends.  The
+        superseded folders stay on disk untouched; readers no longer list them.
+        """
+        paths = self.current_paths(layer, table)
+        if len(paths) <= 1:
+            return -1
+        return self.publish(layer, table, self.spark.read.parquet(*paths))
 
     # ------------------------------------------------------------------ audit log
 
     def _append_event(self, row: dict) -> None:
-        df = self.spark.createDataFrame([row], AUDIT_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(f"{self.root}/_control/etl_log")
+        df = self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1)
+        self.publish("_control", "etl_log", df, append=True)
 
     def audit_events(self) -> DataFrame:
-        path = f"{self.root}/_control/etl_log"
-        if not self.fs.exists(path):
-            return self.spark.createDataFrame([], AUDIT_SCHEMA)
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(path)
+        """Every audit event; appended as small segments, compacted as they accumulate."""
+        return self.read("_control", "etl_log", AUDIT_SCHEMA)
 
     def audit_log(self) -> DataFrame:
         """One row per load attempt: its latest event."""

@@ -222,3 +222,13 @@ def test_canonical_numbers_and_times(spark):
     assert list(row) == ["2.34", "7.00", "1.12", "2024-01-02 03:04:05", "2024-01-02"]
     fp = checks.fingerprint(df).first()
     assert fp.rows == 1 and len(fp.digest) == 64
+
+
+def test_appends_are_compacted_and_old_contents_read_back(spark):
+    store = TableStore(spark, new_work_dir(spark, "test-compact"), max_segments=3)
+    store.publish("bronze", "t", spark.range(0, 5))
+    for i in range(1, 6):
+        store.publish("bronze", "t", spark.range(i * 10, i * 10 + 2), append=True)
+        assert len(store.current_paths("bronze", "t")) <= 3
+    got = sorted(r.id for r in store.read("bronze", "t").collect())
+    assert got == list(range(5)) + [v for i in range(1, 6) for v in (i * 10, i * 10 + 1)]
