@@ -17,6 +17,23 @@ from martforge.functions.exprs import col_
 _RN = "__rn"
 
 
+def conform(df: DataFrame, schema, renames: dict[str, str] | None = None) -> DataFrame:
+    """Select, rename and cast ``df`` to a target schema (a StructType or DDL string).
+
+    Target columns missing from ``df`` become typed NULLs; extra columns are
+    dropped - what an ``INSERT ... SELECT`` into a declared table does.
+    """
+    from pyspark.sql import types as T
+    target = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    src = {v: k for k, v in (renames or {}).items()}
+    cols = []
+    for f in target.fields:
+        name = src.get(f.name, f.name)
+        c = F.col(name) if name in df.columns else F.lit(None)
+        cols.append(c.cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key under an ordering (a lateral top-1).
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martforge.operators.relational import earliest_per_key, latest_per_key
 from martforge.sources.landed import scan_table
@@ -71,8 +70,3 @@ def cart_lines(spark: SparkSession, root: str, line_columns: Sequence[str],
     lines = current(spark, root, "cart_items", ["cart_id", *line_columns])
     carts = current(spark, root, "carts", list(cart_columns))
     return lines.join(carts, "cart_id", "inner")
-
-
-def valid_flag(status: str = "order_status"):
-    from martforge.functions.exprs import is_valid_order
-    return is_valid_order(F.col(status))

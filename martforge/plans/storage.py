@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from martforge.functions.exprs import month_start
 from martforge.operators import checks
+from martforge.operators.relational import conform
 from martforge.operators.tables import _Fs
 
 EXPORT_DROP = ("pan", "gstin", "_loaded_at")
@@ -44,8 +45,8 @@ def export_tables(spark: SparkSession, tables: Sequence[tuple[str, DataFrame, st
     from martforge.sources import jdbc
     out, count_pairs, time_pairs = [], [], []
     for name, df, time_col in tables:
-        keep = [c for c in df.columns if c not in EXPORT_DROP]
-        src = df.select(*keep)
+        keep = [f for f in df.schema.fields if f.name not in EXPORT_DROP]
+        src = conform(df, T.StructType(keep))
         if sink.startswith("jdbc:"):
             jdbc.write_table(src, sink, name, mode="append", properties=jdbc_properties)
             copy = spark.read.jdbc(sink, name, properties=jdbc_properties or {})
@@ -58,7 +59,7 @@ def export_tables(spark: SparkSession, tables: Sequence[tuple[str, DataFrame, st
             time_pairs.append((name, time_col, src, copy))
         out.append(copy.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows",
-            F.lit(len(keep)).cast("int").alias("column_count")))
+            F.lit(len(copy.columns)).cast("int").alias("column_count")))
     checks.check_row_counts(count_pairs, strict)
     if time_pairs:
         checks.check_max_timestamp(time_pairs, strict)

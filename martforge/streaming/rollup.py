@@ -113,16 +113,19 @@ def refresh(store: TableStore, lines: DataFrame, start=None, end=None) -> int:
 # --------------------------------------------------------------------------- streaming
 
 def stream(spark: SparkSession, fact_dir: str, out_dir: str, checkpoint: str,
-           schema=None) -> None:
+           schema=None, max_files_per_trigger: int = 1000) -> None:
     """Absorb every line file under ``fact_dir`` not yet processed, then stop.
 
     Runs with ``trigger(availableNow=True)``: each call processes what has
     arrived since the checkpoint and returns, so it can be scheduled like a
-    batch job while keeping exactly-once progress.
+    batch job while keeping exactly-once progress.  ``max_files_per_trigger``
+    bounds each micro-batch, so a large backlog is absorbed in several
+    bounded batches rather than one.
     """
     if schema is None:
         schema = spark.read.parquet(fact_dir).schema
-    src = spark.readStream.schema(schema).parquet(fact_dir)
+    src = (spark.readStream.schema(schema)
+           .option("maxFilesPerTrigger", max_files_per_trigger).parquet(fact_dir))
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
         # One folder per micro-batch, overwritten on retry: partials replace, never add.

@@ -232,3 +232,11 @@ def test_appends_are_compacted_and_old_contents_read_back(spark):
         assert len(store.current_paths("bronze", "t")) <= 3
     got = sorted(r.id for r in store.read("bronze", "t").collect())
     assert got == list(range(5)) + [v for i in range(1, 6) for v in (i * 10, i * 10 + 1)]
+
+
+def test_conform_selects_renames_and_casts(spark):
+    from martforge.operators.relational import conform
+    df = spark.createDataFrame([(1, "7", "x")], "a int, b string, extra string")
+    out = conform(df, "id bigint, b int, missing string", renames={"a": "id"})
+    assert out.dtypes == [("id", "bigint"), ("b", "int"), ("missing", "string")]
+    assert tuple(out.first()) == (1, 7, None)
