@@ -240,3 +240,24 @@ def test_conform_selects_renames_and_casts(spark):
     out = conform(df, "id bigint, b int, missing string", renames={"a": "id"})
     assert out.dtypes == [("id", "bigint"), ("b", "int"), ("missing", "string")]
     assert tuple(out.first()) == (1, 7, None)
+
+
+def test_session_time_zone_does_not_shift_days(spark, root):
+    from martforge.plans import analytics
+    utc = sorted(tuple(r) for r in analytics.daily_revenue(spark, root).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        ist = sorted(tuple(r) for r in analytics.daily_revenue(spark, root).collect())
+        months = sorted(tuple(r) for r in analytics.monthly_units(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert ist == utc
+    assert months == sorted(tuple(r) for r in analytics.monthly_units(spark, root).collect())
+
+
+def test_calendar_of_empty_facts_is_empty(spark):
+    f = spark.createDataFrame([], "order_datetime timestamp_ntz")
+    c = spark.createDataFrame([], "cart_created_at timestamp_ntz, cart_updated_at timestamp_ntz, "
+                                  "abandoned_at timestamp_ntz")
+    p = spark.createDataFrame([(None,)], "paid_at timestamp_ntz")
+    assert gold.dim_date(f, c, p).count() == 0
