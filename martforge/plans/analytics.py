@@ -166,19 +166,28 @@ def latest_order_with_lines(spark: SparkSession, root: str) -> DataFrame:
 def order_lookup(spark: SparkSession, root: str, order_id=None) -> DataFrame:
     """All lines of one order, any status, sorted by variant.
 
-    Only line keys that ever referenced the order are deduplicated, so the
-    lookup reads the order's row groups rather than rebuilding the whole fact.
+    Only line ids that ever referenced the order are deduplicated.  Their id
+    span is read first (one small aggregate over a scan filtered on the order
+    id) and passed as literal bounds, so both scans of the line table are
+    pruned by Parquet statistics: ids rise with creation time, so the lines
+    of one order sit in few row groups.
     """
-    if order_id is None:
-        oid = latest_order_with_lines(spark, root).scalar()
-    else:
-        oid = F.lit(order_id).cast("bigint")
+    from martforge.operators.relational import earliest_per_key, latest_per_key
     from martforge.sources.landed import scan_table
+    if order_id is None:
+        order_id = latest_order_with_lines(spark, root).first()[0]
+    oid = F.lit(order_id).cast("bigint")
     raw_items = scan_table(spark, root, "order_items")
-    ids = raw_items.filter(F.col("order_id") == oid).select("order_item_id").distinct()
-    from martforge.operators.relational import earliest_per_key, latest_per_key
-    items = earliest_per_key(raw_items.join(ids, "order_item_id", "left_semi"), ["order_item_id"])
-    items = items.filter(F.col("order_id") == oid).select("order_id", "variant_id", "qty", "line_total")
+    cand = raw_items.filter(F.col("order_id") == oid).select("order_item_id")
+    lo, hi = cand.agg(F.min("order_item_id"), F.max("order_item_id")).first()
+    if lo is not None:
+        span = raw_items.filter(F.col("order_item_id").between(lo, hi))
+        items = earliest_per_key(span.join(cand.distinct(), "order_item_id", "left_semi"),
+                                 ["order_item_id"])
+    else:
+        items = raw_items.limit(0)
+    items = items.filter(F.col("order_id") == oid).select("order_id", "variant_id", "qty",
+                                                          "line_total")
     headers = latest_per_key(scan_table(spark, root, "shop_orders").filter(F.col("order_id") == oid),
                              ["order_id"])
     headers = headers.select("order_id", "order_number", "order_status", "channel")

@@ -67,3 +67,9 @@ def test_lookup_copy_pushes_the_key_filter(spark, root):
     hit = storage.lookup_lines(spark, path, "order_id", some)
     assert "PushedFilters: [IsNotNull(order_id), EqualTo(order_id," in _plan(hit)
     assert hit.count() == fact.filter(F.col("order_id") == some).count()
+
+
+def test_order_lookup_scans_are_bounded(spark, root):
+    plan = _plan(analytics.order_lookup(spark, root))
+    assert "EqualTo(order_id," in plan
+    assert "GreaterThanOrEqual(order_item_id," in plan and "LessThanOrEqual(order_item_id," in plan
