@@ -1,11 +1,11 @@
-"""Analytical queries against their reference SQL at sf0.01."""
+"""Analytical queries against their expected-result SQL at sf0.01."""
 
 from __future__ import annotations
 
 import pytest
 
 from martforge.plans import analytics
-from martforge.plans.sql import reference_sql
+from martforge.plans.sql import expected_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 SORTED_QUERIES = [
@@ -19,10 +19,10 @@ SORTED_QUERIES = [
 
 
 @pytest.mark.parametrize("name", SORTED_QUERIES)
-def test_matches_reference_sql(spark, root, duck, name):
+def test_matches_expected_sql(spark, root, duck, name):
     df = getattr(analytics, name)(spark, root)
     got = spark_rows(df)
-    want = duck_rows(duck, reference_sql(name))
+    want = duck_rows(duck, expected_sql(name))
     assert len(got) > 0
     assert_same_rows(got, want, ordered=True)
 

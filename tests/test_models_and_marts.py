@@ -1,11 +1,11 @@
-"""Silver models, gold marts and reports against their reference SQL at sf0.01."""
+"""Silver models, gold marts and reports against their expected-result SQL at sf0.01."""
 
 from __future__ import annotations
 
 import pytest
 
 from martforge import jobs
-from martforge.plans.sql import reference_sql
+from martforge.plans.sql import expected_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 UNORDERED = [
@@ -22,10 +22,10 @@ ORDERED = [
 
 
 @pytest.mark.parametrize("name", UNORDERED + ORDERED)
-def test_matches_reference_sql(spark, root, duck, name):
+def test_matches_expected_sql(spark, root, duck, name):
     df = getattr(jobs, name)(spark, root)
     got = spark_rows(df)
-    want = duck_rows(duck, reference_sql(name))
+    want = duck_rows(duck, expected_sql(name))
     assert len(got) > 0
     assert_same_rows(got, want, ordered=name in ORDERED)
 
