@@ -251,8 +251,13 @@ def gold_daily_sales_summary(spark: SparkSession, root: str, loaded_at=None) ->
 
 
 def gold_product_performance(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
-    return product_performance(silver.silver_fact_order_items(spark, root, loaded_at),
-                               silver.silver_dim_product(spark, root, loaded_at=loaded_at),
+    from martforge.plans.current import current
+    from martforge.sources.landed import scan_table
+    names = silver.product_names(current(spark, root, "product_variants"),
+                                 current(spark, root, "products"),
+                                 scan_table(spark, root, "categories"),
+                                 scan_table(spark, root, "brands"))
+    return product_performance(silver.silver_fact_order_items(spark, root, loaded_at), names,
                                loaded_at)
 
 

@@ -1,7 +1,7 @@
 """Silver models: the star schema of customers, products, orders, payments and carts.
 
 Every model is a pure function of DataFrames (the current rows of landed or
-bronze tables) to a DataFrame; ``*_from`` wrappers read the landed tables.
+bronze tables) to a DataFrame; the ``silver_*`` wrappers read the landed tables.
 Each model stamps ``_loaded_at`` with the run's load time.
 """
 
@@ -102,6 +102,21 @@ def dim_product(variants: DataFrame, products: DataFrame, categories: DataFrame,
         load_time(loaded_at).alias("_loaded_at"))
 
 
+def product_names(variants: DataFrame, products: DataFrame, categories: DataFrame,
+                  brands: DataFrame) -> DataFrame:
+    """Variant -> product, category and brand names: the part of the product dimension marts use.
+
+    Same joins as ``dim_product`` without the tax profile, so a mart that only
+    needs names does not pay for the as-of lookup.
+    """
+    v = variants.select("variant_id", "product_id")
+    p = products.select("product_id", "product_name", "category_id", "brand_id")
+    out = v.join(p, "product_id", "inner")
+    out = out.join(categories.select("category_id", "category_name"), "category_id", "left")
+    out = out.join(brands.select("brand_id", "brand_name"), "brand_id", "left")
+    return out.select("variant_id", "product_id", "product_name", "category_name", "brand_name")
+
+
 def dim_variant_attribute(variant_attribute_values: DataFrame, attributes: DataFrame,
                           attribute_values: DataFrame) -> DataFrame:
     """One row per (variant, attribute) with the attribute's name and the value text.
