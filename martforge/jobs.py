@@ -89,43 +89,53 @@ def gold_payment_summary(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- reports
 
 def average_order_value_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Valid net revenue over valid orders per channel, from the daily sales mart."""
     return metrics.average_order_value_by_channel(gold_daily_sales_summary(spark, root))
 
 
 def average_order_value_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's average valid order value, from the customer mart."""
     return metrics.average_order_value_by_customer(gold_customer_summary(spark, root))
 
 
 def revenue_by_calendar_month(spark: SparkSession, root: str) -> DataFrame:
+    """Valid net revenue per calendar month label, rounded to whole units."""
     return metrics.revenue_by_calendar_month(gold_daily_sales_summary(spark, root),
                                              gold_dim_date(spark, root))
 
 
 def cart_conversion_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion, abandonment and expiry percentages per channel."""
     return metrics.cart_conversion_rates(gold_cart_funnel(spark, root))
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The five categories with the most valid revenue."""
     return metrics.top_categories(gold_product_performance(spark, root))
 
 
 def top_brands(spark: SparkSession, root: str) -> DataFrame:
+    """The five brand names with the most valid revenue."""
     return metrics.top_brands(gold_product_performance(spark, root))
 
 
 def payment_success_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Success and failure shares of payments per method."""
     return metrics.payment_success_rates(gold_payment_summary(spark, root))
 
 
 def customer_recency(spark: SparkSession, root: str) -> DataFrame:
+    """Days since each customer's last valid order, as of ``AS_OF``."""
     return metrics.customer_recency(gold_customer_summary(spark, root), AS_OF)
 
 
 def never_bought_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who never ordered, and those whose orders were all cancelled or returned."""
     return metrics.never_bought_customers(gold_customer_summary(spark, root))
 
 
 def unlinked_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Converted carts without an order id, per channel."""
     return metrics.unlinked_conversions(gold_cart_funnel(spark, root))
 
 
