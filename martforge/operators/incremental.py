@@ -43,7 +43,7 @@ def after_cursor(ts: str, key: str, cursor_ts, cursor_id) -> Column:
 
 def collapse_for_upsert(batch: DataFrame, keys: Sequence[str],
                         keep_first: Sequence[str] = ("_source_system",)) -> DataFrame:
-    """One row per key: the latest landed version, plus the earliest version's ``keep_first`` values.
+    """One row per key: the latest landed version, plus ``keep_first`` values of the earliest.
 
     One window sort serves both: ordered newest first, the row number picks
     the newest and ``last`` over the whole partition reads the oldest.

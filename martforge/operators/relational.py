@@ -83,8 +83,9 @@ def join_effective(df: DataFrame, history: DataFrame, key: str, as_of, start: st
 
 def date_spine(bounds: DataFrame, lo: str, hi: str, out: str = "full_date") -> DataFrame:
     """One row per day from ``lo`` to ``hi`` inclusive; NULL bounds give no rows."""
+    days = F.sequence(F.col(lo), F.col(hi), F.expr("INTERVAL 1 DAY"))
     return (bounds.filter(F.col(lo).isNotNull() & F.col(hi).isNotNull())
-            .select(F.explode(F.sequence(F.col(lo), F.col(hi), F.expr("INTERVAL 1 DAY"))).alias(out)))
+            .select(F.explode(days).alias(out)))
 
 
 def running_max_before(batches: DataFrame, order_col: str, value: str | Column,

@@ -87,7 +87,8 @@ def revenue_by_channel_from_lines(lines: DataFrame) -> DataFrame:
 def monthly_revenue(spark: SparkSession, root: str,
                     lines: DataFrame | None = None) -> DataFrame:
     """Valid net revenue and distinct orders per calendar month of the order time."""
-    lines = valid_lines(_lines(spark, root, lines)).withColumn("month", month_start("order_datetime"))
+    lines = valid_lines(_lines(spark, root, lines))
+    lines = lines.withColumn("month", month_start("order_datetime"))
     out = orders_units_revenue(lines, ["month"])
     return out.select("month", "net_revenue", "orders").orderBy("month")
 
@@ -116,7 +117,8 @@ def top_products(spark: SparkSession, root: str, k: int = 10, lines: DataFrame |
 def category_revenue_by_month(spark: SparkSession, root: str, lines: DataFrame | None = None,
                               products: DataFrame | None = None) -> DataFrame:
     """Valid net revenue per (month, category); unknown categories form a NULL group."""
-    lines = valid_lines(_lines(spark, root, lines)).withColumn("month", month_start("order_datetime"))
+    lines = valid_lines(_lines(spark, root, lines))
+    lines = lines.withColumn("month", month_start("order_datetime"))
     by_variant = lines.groupBy("month", "variant_id").agg(F.sum("line_total").alias("net_revenue"))
     dim = products if products is not None else product_dimension(spark, root, with_category=True)
     dim = dim.select("variant_id", "category_name")
@@ -188,8 +190,8 @@ def order_lookup(spark: SparkSession, root: str, order_id=None) -> DataFrame:
         items = raw_items.limit(0)
     items = items.filter(F.col("order_id") == oid).select("order_id", "variant_id", "qty",
                                                           "line_total")
-    headers = latest_per_key(scan_table(spark, root, "shop_orders").filter(F.col("order_id") == oid),
-                             ["order_id"])
+    raw_headers = scan_table(spark, root, "shop_orders").filter(F.col("order_id") == oid)
+    headers = latest_per_key(raw_headers, ["order_id"])
     headers = headers.select("order_id", "order_number", "order_status", "channel")
     out = items.join(headers, "order_id", "inner")
     return out.select("order_number", "order_status", "channel", "variant_id", "qty",
@@ -236,7 +238,8 @@ def daily_channel_revenue(spark: SparkSession, root: str,
 def monthly_units(spark: SparkSession, root: str,
                   lines: DataFrame | None = None) -> DataFrame:
     """Valid revenue, units and line count per month, from the order lines."""
-    lines = valid_lines(_lines(spark, root, lines)).withColumn("month", month_start("order_datetime"))
+    lines = valid_lines(_lines(spark, root, lines))
+    lines = lines.withColumn("month", month_start("order_datetime"))
     out = lines.groupBy("month").agg(
         F.sum("line_total").cast("decimal(38,6)").alias("net_revenue"),
         F.sum("qty").cast("bigint").alias("units"),
@@ -258,7 +261,8 @@ def carts_with_value(spark: SparkSession, root: str,
     else:
         lines = cart_lines(spark, root, ["qty", "unit_price", "discount_amount"],
                            ["channel", "cart_status", "created_at", "converted_order_id"])
-    return lines.groupBy("cart_id", "channel", "cart_status", "created_at", "converted_order_id").agg(
+    keys = ["cart_id", "channel", "cart_status", "created_at", "converted_order_id"]
+    return lines.groupBy(*keys).agg(
         F.sum(line_value()).alias("cart_value"), F.sum("qty").alias("items"))
 
 

@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def key_bounds(spark: SparkSession, url: str, table: str, key: str,
                where: str | None = None, properties: dict | None = None):
-    """Lowest and highest ``key`` in the source table (optionally past a cursor), read by the database."""
+    """Lowest and highest ``key`` of a source table, optionally past a cursor.
+
+    The aggregate runs inside the database; only the two values come back.
+    """
     cond = f" WHERE {where}" if where else ""
     q = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}{cond}) bounds"
     row = spark.read.jdbc(url, q, properties=properties or {}).first()

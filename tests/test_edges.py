@@ -51,8 +51,9 @@ def test_tax_profile_in_force_boundaries(spark):
                               "selling_price decimal(12,2), is_active tinyint, "
                               "created_at timestamp_ntz")
     p = spark.createDataFrame([(1, 7, 8, "Tee", None, 0, D(2024, 1, 1))],
-                              "product_id long, category_id int, brand_id int, product_name string, "
-                              "description string, is_active tinyint, created_at timestamp_ntz")
+                              "product_id long, category_id int, brand_id int, "
+                              "product_name string, description string, is_active tinyint, "
+                              "created_at timestamp_ntz")
     cats = spark.createDataFrame([(7, "Apparel")], "category_id int, category_name string")
     brands = spark.createDataFrame([(9, "Other")], "brand_id int, brand_name string")
     tax = spark.createDataFrame(
