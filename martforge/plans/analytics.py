@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.exprs import is_valid_order, line_value, month_start, to_day
-from martforge.plans.current import cart_lines, current, order_lines
+from martforge.plans.current import (cart_lines, current, fact_to_order_grain, order_lines,
+                                     order_totals)
 
 LINE_MEASURES = ("qty", "line_total")
 
@@ -64,11 +65,24 @@ def spark_categories(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, root, "categories", ["category_id", "category_name"])
 
 
-def _lines(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
-    """The order lines to query: the given fact, or current lines built from the landed tables."""
+def _orders(spark: SparkSession, root: str, lines: DataFrame | None = None,
+            line_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Order grain: one row per (order, ``line_keys``) with its units, revenue and line count.
+
+    Built from the landed tables (lines summed per order before meeting the
+    header) or, when ``lines`` is given, from a stored line fact.
+    """
     if lines is not None:
-        return lines
-    return order_lines(spark, root, list(LINE_MEASURES) + ["variant_id"])
+        return fact_to_order_grain(lines, line_keys)
+    return order_totals(spark, root, line_keys)
+
+
+def _orders_units_revenue(orders: DataFrame, keys: list[str]) -> DataFrame:
+    """Orders, units and net revenue per header-level key, from the order grain."""
+    return orders.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("qty").cast("bigint").alias("units"),
+        F.sum("line_total").cast("decimal(22,2)").alias("net_revenue"))
 
 
 # --------------------------------------------------------------------------- order queries
@@ -76,10 +90,12 @@ def _lines(spark: SparkSession, root: str, lines: DataFrame | None = None) -> Da
 def revenue_by_channel(spark: SparkSession, root: str,
                        lines: DataFrame | None = None) -> DataFrame:
     """Valid revenue, units and distinct orders per channel (as stored)."""
-    return revenue_by_channel_from_lines(_lines(spark, root, lines))
+    out = _orders_units_revenue(valid_lines(_orders(spark, root, lines)), ["channel"])
+    return out.select("channel", "orders", "units", "net_revenue").orderBy("channel")
 
 
 def revenue_by_channel_from_lines(lines: DataFrame) -> DataFrame:
+    """Valid revenue, units and distinct orders per channel of an order-line DataFrame."""
     out = orders_units_revenue(valid_lines(lines), ["channel"])
     return out.select("channel", "orders", "units", "net_revenue").orderBy("channel")
 
@@ -87,25 +103,26 @@ def revenue_by_channel_from_lines(lines: DataFrame) -> DataFrame:
 def monthly_revenue(spark: SparkSession, root: str,
                     lines: DataFrame | None = None) -> DataFrame:
     """Valid net revenue and distinct orders per calendar month of the order time."""
-    lines = valid_lines(_lines(spark, root, lines))
-    lines = lines.withColumn("month", month_start("order_datetime"))
-    out = orders_units_revenue(lines, ["month"])
+    orders = valid_lines(_orders(spark, root, lines))
+    orders = orders.withColumn("month", month_start("order_datetime"))
+    out = _orders_units_revenue(orders, ["month"])
     return out.select("month", "net_revenue", "orders").orderBy("month")
 
 
 def daily_revenue(spark: SparkSession, root: str,
                   lines: DataFrame | None = None) -> DataFrame:
     """Valid net revenue and distinct orders per calendar day of the order time."""
-    lines = valid_lines(_lines(spark, root, lines)).withColumn("day", to_day("order_datetime"))
-    out = orders_units_revenue(lines, ["day"])
+    orders = valid_lines(_orders(spark, root, lines)).withColumn("day", to_day("order_datetime"))
+    out = _orders_units_revenue(orders, ["day"])
     return out.select("day", "net_revenue", "orders").orderBy("day")
 
 
 def top_products(spark: SparkSession, root: str, k: int = 10, lines: DataFrame | None = None,
                  products: DataFrame | None = None) -> DataFrame:
     """The k product names with the highest valid net revenue (ties by name)."""
-    by_variant = (valid_lines(_lines(spark, root, lines)).groupBy("variant_id")
-                  .agg(F.sum("qty").alias("units"), F.sum("line_total").alias("net_revenue")))
+    per = valid_lines(_orders(spark, root, lines, ("variant_id",)))
+    by_variant = per.groupBy("variant_id").agg(F.sum("qty").alias("units"),
+                                               F.sum("line_total").alias("net_revenue"))
     dim = products if products is not None else product_dimension(spark, root)
     named = by_variant.join(dim.select("variant_id", "product_name"), "variant_id", "inner")
     out = named.groupBy("product_name").agg(
@@ -117,9 +134,9 @@ def top_products(spark: SparkSession, root: str, k: int = 10, lines: DataFrame |
 def category_revenue_by_month(spark: SparkSession, root: str, lines: DataFrame | None = None,
                               products: DataFrame | None = None) -> DataFrame:
     """Valid net revenue per (month, category); unknown categories form a NULL group."""
-    lines = valid_lines(_lines(spark, root, lines))
-    lines = lines.withColumn("month", month_start("order_datetime"))
-    by_variant = lines.groupBy("month", "variant_id").agg(F.sum("line_total").alias("net_revenue"))
+    per = valid_lines(_orders(spark, root, lines, ("variant_id",)))
+    per = per.withColumn("month", month_start("order_datetime"))
+    by_variant = per.groupBy("month", "variant_id").agg(F.sum("line_total").alias("net_revenue"))
     dim = products if products is not None else product_dimension(spark, root, with_category=True)
     dim = dim.select("variant_id", "category_name")
     out = (by_variant.join(dim, "variant_id", "inner")
@@ -131,11 +148,11 @@ def category_revenue_by_month(spark: SparkSession, root: str, lines: DataFrame |
 def active_customers_by_month(spark: SparkSession, root: str, valid_only: bool = True,
                               lines: DataFrame | None = None) -> DataFrame:
     """Distinct registered customers per month of the order time (guests not counted)."""
-    lines = lines if lines is not None else order_lines(spark, root, ["qty"])
+    orders = _orders(spark, root, lines)
     if valid_only:
-        lines = valid_lines(lines)
-    lines = lines.withColumn("month", month_start("order_datetime"))
-    pairs = lines.groupBy("month", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+        orders = valid_lines(orders)
+    orders = orders.withColumn("month", month_start("order_datetime"))
+    pairs = orders.groupBy("month", "customer_id").agg(F.count(F.lit(1)).alias("n"))
     out = pairs.groupBy("month").agg(F.count("customer_id").alias("active_customers"))
     return out.orderBy("month")
 
@@ -149,7 +166,7 @@ def active_customers_by_month_any_status(spark: SparkSession, root: str,
 def top_customers(spark: SparkSession, root: str, k: int = 100,
                   lines: DataFrame | None = None) -> DataFrame:
     """The k customers with the highest lifetime valid revenue; guests form one NULL group."""
-    out = orders_units_revenue(valid_lines(_lines(spark, root, lines)), ["customer_id"])
+    out = _orders_units_revenue(valid_lines(_orders(spark, root, lines)), ["customer_id"])
     out = out.select("customer_id", F.col("net_revenue").alias("lifetime_revenue"), "orders")
     return out.orderBy(F.col("lifetime_revenue").desc(),
                        F.col("customer_id").asc_nulls_last()).limit(k)
@@ -161,8 +178,8 @@ def latest_order_with_lines(spark: SparkSession, root: str) -> DataFrame:
     Used as the default sample for the point lookup; it is a distributed max,
     read by the lookup as a scalar subquery.
     """
-    lines = order_lines(spark, root, [], ["order_status"])
-    return lines.select(F.max("order_id").alias("order_id"))
+    orders = order_totals(spark, root, (), ("qty",), ("order_status",))
+    return orders.select(F.max("order_id").alias("order_id"))
 
 
 def order_lookup(spark: SparkSession, root: str, order_id=None) -> DataFrame:
@@ -202,17 +219,18 @@ def recent_revenue_by_channel(spark: SparkSession, root: str, days: int = 7,
                               lines: DataFrame | None = None) -> DataFrame:
     """Valid revenue and orders per channel at or after (latest order time - days).
 
-    The anchor is taken over lines of every status and evaluated once as a
-    scalar subquery.
+    The anchor is taken over orders of every status that have lines and is
+    evaluated once as a scalar subquery.
     """
-    lines = _lines(spark, root, lines)
-    anchor = lines.select(F.max("order_datetime")).scalar()
+    orders = _orders(spark, root, lines)
+    anchor = orders.select(F.max("order_datetime")).scalar()
     start = anchor - F.expr(f"INTERVAL {int(days)} DAYS")
-    recent = lines.filter(F.col("order_datetime") >= start)
-    if "order_month" in lines.columns:
+    if lines is not None and "order_month" in lines.columns:
         # On the month-partitioned fact the bound also prunes month folders.
-        recent = recent.filter(F.col("order_month") >= F.trunc(F.to_date(start), "month"))
-    out = orders_units_revenue(valid_lines(recent), ["channel"])
+        pruned = lines.filter(F.col("order_month") >= F.trunc(F.to_date(start), "month"))
+        orders = fact_to_order_grain(pruned)
+    recent = orders.filter(F.col("order_datetime") >= start)
+    out = _orders_units_revenue(valid_lines(recent), ["channel"])
     return out.select("channel", "net_revenue", "orders").orderBy("channel")
 
 
@@ -232,18 +250,23 @@ def daily_channel_revenue_from_lines(lines: DataFrame) -> DataFrame:
 def daily_channel_revenue(spark: SparkSession, root: str,
                           lines: DataFrame | None = None) -> DataFrame:
     """Valid revenue, units and line count per (day, channel), from the order lines."""
-    return daily_channel_revenue_from_lines(_lines(spark, root, lines))
+    orders = valid_lines(_orders(spark, root, lines)).withColumn("day", to_day("order_datetime"))
+    out = orders.groupBy("day", "channel").agg(
+        F.sum("line_total").cast("decimal(38,6)").alias("net_revenue"),
+        F.sum("qty").cast("bigint").alias("units"),
+        F.sum("lines").cast("bigint").alias("lines"))
+    return out.orderBy("day", "channel")
 
 
 def monthly_units(spark: SparkSession, root: str,
                   lines: DataFrame | None = None) -> DataFrame:
     """Valid revenue, units and line count per month, from the order lines."""
-    lines = valid_lines(_lines(spark, root, lines))
-    lines = lines.withColumn("month", month_start("order_datetime"))
-    out = lines.groupBy("month").agg(
+    orders = valid_lines(_orders(spark, root, lines))
+    orders = orders.withColumn("month", month_start("order_datetime"))
+    out = orders.groupBy("month").agg(
         F.sum("line_total").cast("decimal(38,6)").alias("net_revenue"),
         F.sum("qty").cast("bigint").alias("units"),
-        F.count(F.lit(1)).alias("lines"))
+        F.sum("lines").cast("bigint").alias("lines"))
     return out.orderBy("month")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.operators.relational import earliest_per_key, latest_per_key
 from martforge.sources.landed import scan_table
@@ -64,6 +65,37 @@ def order_lines(spark: SparkSession, root: str, line_columns: Sequence[str],
     return lines.join(headers, "order_id", "inner")
 
 
+LINE_SUMS = ("qty", "line_total")
+ALL_LINE_SUMS = ("qty", "line_total", "line_taxable", "discount_line", "gst_line_total")
+
+
+def order_totals(spark: SparkSession, root: str, line_keys: Sequence[str] = (),
+                 sums: Sequence[str] = LINE_SUMS,
+                 header_columns: Sequence[str] = HEADER_COLUMNS) -> DataFrame:
+    """Current order lines summed per (order, ``line_keys``), joined to the order's current header.
+
+    The sums (and a ``lines`` count) are taken before the join with map-side
+    partial aggregation, so an order with a huge number of lines collapses to
+    one row per map task before any shuffle, and the join on ``order_id``
+    moves one row per order instead of one per line.  Orders without a header
+    drop, exactly as their lines would.
+    """
+    items = current(spark, root, "order_items", ["order_id", *line_keys, *sums])
+    per = items.groupBy("order_id", *line_keys).agg(
+        *[F.sum(c).alias(c) for c in sums], F.count(F.lit(1)).alias("lines"))
+    headers = current(spark, root, "shop_orders", list(header_columns))
+    return per.join(headers, "order_id", "inner")
+
+
+def fact_to_order_grain(fact: DataFrame, line_keys: Sequence[str] = (),
+                        sums: Sequence[str] = LINE_SUMS,
+                        header_columns: Sequence[str] = HEADER_COLUMNS) -> DataFrame:
+    """The same order grain from a stored line fact (header columns repeat on every line)."""
+    present = [c for c in header_columns if c in fact.columns]
+    return fact.groupBy("order_id", *present, *line_keys).agg(
+        *[F.sum(c).alias(c) for c in sums], F.count(F.lit(1)).alias("lines"))
+
+
 def cart_lines(spark: SparkSession, root: str, line_columns: Sequence[str],
                cart_columns: Sequence[str] = CART_COLUMNS) -> DataFrame:
     """Current cart lines joined to their current cart; lines of unknown carts drop."""

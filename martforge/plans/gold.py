@@ -238,16 +238,28 @@ def payment_summary(payments: DataFrame, fact: DataFrame, loaded_at=None) -> Dat
 
 
 # --------------------------------------------------------------------------- from landed tables
+#
+# Built lazily from the landed tables, the marts start from the order grain:
+# lines are summed per order (and variant, where the mart needs it) before
+# they meet the order header, so no order's lines ever move as one group.
+
+MART_HEADER = ("order_datetime", "order_status", "channel", "customer_id")
+
+
+def _order_grain(spark: SparkSession, root: str, line_keys=()) -> DataFrame:
+    from martforge.plans.current import ALL_LINE_SUMS, order_totals
+    return order_totals(spark, root, line_keys, ALL_LINE_SUMS, MART_HEADER)
+
 
 def gold_dim_date(spark: SparkSession, root: str, existing: DataFrame | None = None,
                   loaded_at=None) -> DataFrame:
-    return dim_date(silver.silver_fact_order_items(spark, root, loaded_at),
+    return dim_date(_order_grain(spark, root),
                     silver.silver_fact_cart_items(spark, root, loaded_at),
                     silver.silver_fact_payments(spark, root, loaded_at), existing, loaded_at)
 
 
 def gold_daily_sales_summary(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
-    return daily_sales_summary(silver.silver_fact_order_items(spark, root, loaded_at), loaded_at)
+    return daily_sales_summary(_order_grain(spark, root), loaded_at)
 
 
 def gold_product_performance(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
@@ -257,16 +269,14 @@ def gold_product_performance(spark: SparkSession, root: str, loaded_at=None) ->
                                  current(spark, root, "products"),
                                  scan_table(spark, root, "categories"),
                                  scan_table(spark, root, "brands"))
-    return product_performance(silver.silver_fact_order_items(spark, root, loaded_at), names,
-                               loaded_at)
+    return product_performance(_order_grain(spark, root, ("variant_id",)), names, loaded_at)
 
 
 def gold_customer_summary(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
     from martforge.plans.current import current
     customers = current(spark, root, "customers").withColumn(
         "full_name", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")))
-    return customer_summary(customers, silver.silver_fact_order_items(spark, root, loaded_at),
-                            loaded_at)
+    return customer_summary(customers, _order_grain(spark, root), loaded_at)
 
 
 def gold_cart_funnel(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
@@ -275,4 +285,4 @@ def gold_cart_funnel(spark: SparkSession, root: str, loaded_at=None) -> DataFram
 
 def gold_payment_summary(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
     return payment_summary(silver.silver_fact_payments(spark, root, loaded_at),
-                           silver.silver_fact_order_items(spark, root, loaded_at), loaded_at)
+                           _order_grain(spark, root), loaded_at)

@@ -74,3 +74,9 @@ def test_order_lookup_scans_are_bounded(spark, root):
     plan = _plan(analytics.order_lookup(spark, root))
     scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "order_items" in ln]
     assert scans and all(re.search(r"order_item_id#\d+L >= \d+", ln) for ln in scans)
+
+
+def test_lines_are_summed_per_order_before_the_shuffle(spark, root):
+    import re
+    plan = _plan(analytics.revenue_by_channel(spark, root))
+    assert re.search(r"HashAggregate\(keys=\[order_id#\d+L\], functions=\[partial_sum", plan)
