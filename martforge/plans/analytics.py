@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.exprs import is_valid_order, line_value, month_start, to_day
-from martforge.plans.current import (cart_lines, current, fact_to_order_grain, order_lines,
+from martforge.plans.current import (cart_totals, current, fact_to_order_grain, order_lines,
                                      order_totals)
 
 LINE_MEASURES = ("qty", "line_total")
@@ -276,17 +276,16 @@ def carts_with_value(spark: SparkSession, root: str,
                      cart_fact: DataFrame | None = None) -> DataFrame:
     """One row per current cart that has at least one current line, with its value.
 
-    Lines are joined on ``cart_id`` and grouped by it, so the collapse to cart
-    grain reuses the join's partitioning.
+    From the landed tables the lines are summed per cart before meeting the
+    cart; from a stored cart-line fact they are grouped by cart.
     """
-    if cart_fact is not None:
-        lines = cart_fact.withColumnRenamed("cart_created_at", "created_at")
-    else:
-        lines = cart_lines(spark, root, ["qty", "unit_price", "discount_amount"],
-                           ["channel", "cart_status", "created_at", "converted_order_id"])
+    if cart_fact is None:
+        return cart_totals(spark, root, ["channel", "cart_status", "created_at",
+                                         "converted_order_id"])
+    lines = cart_fact.withColumnRenamed("cart_created_at", "created_at")
     keys = ["cart_id", "channel", "cart_status", "created_at", "converted_order_id"]
-    return lines.groupBy(*keys).agg(
-        F.sum(line_value()).alias("cart_value"), F.sum("qty").alias("items"))
+    return lines.groupBy(*keys).agg(F.sum(line_value()).alias("cart_value"),
+                                    F.sum("qty").alias("items"))
 
 
 def cart_funnel_by_channel(spark: SparkSession, root: str,
@@ -319,12 +318,17 @@ def abandoned_value_by_month(spark: SparkSession, root: str,
 def cart_lines_by_status(spark: SparkSession, root: str,
                          cart_fact: DataFrame | None = None) -> DataFrame:
     """Cart lines, units and line value per current cart status."""
-    lines = cart_fact if cart_fact is not None else cart_lines(
-        spark, root, ["qty", "unit_price", "discount_amount"], ["cart_status"])
-    out = lines.groupBy("cart_status").agg(
-        F.count(F.lit(1)).alias("cart_lines"),
-        F.sum("qty").cast("bigint").alias("units"),
-        F.sum(line_value()).cast("decimal(35,2)").alias("value"))
+    if cart_fact is None:
+        per_cart = cart_totals(spark, root, ["cart_status"])
+        out = per_cart.groupBy("cart_status").agg(
+            F.sum("lines").cast("bigint").alias("cart_lines"),
+            F.sum("items").cast("bigint").alias("units"),
+            F.sum("cart_value").cast("decimal(35,2)").alias("value"))
+    else:
+        out = cart_fact.groupBy("cart_status").agg(
+            F.count(F.lit(1)).alias("cart_lines"),
+            F.sum("qty").cast("bigint").alias("units"),
+            F.sum(line_value()).cast("decimal(35,2)").alias("value"))
     return out.orderBy("cart_status")
 
 

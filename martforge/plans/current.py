@@ -102,3 +102,20 @@ def cart_lines(spark: SparkSession, root: str, line_columns: Sequence[str],
     lines = current(spark, root, "cart_items", ["cart_id", *line_columns])
     carts = current(spark, root, "carts", list(cart_columns))
     return lines.join(carts, "cart_id", "inner")
+
+
+def cart_totals(spark: SparkSession, root: str,
+                cart_columns: Sequence[str] = CART_COLUMNS) -> DataFrame:
+    """Current cart lines summed per cart (items, value, line count), joined to the current cart.
+
+    Summed with map-side partial aggregation before the join, so the join
+    moves one row per cart and a cart with very many lines never travels as
+    one group.  Lines of unknown carts drop; carts without lines do not appear.
+    """
+    from martforge.functions.exprs import line_value
+    lines = current(spark, root, "cart_items", ["cart_id", "qty", "unit_price", "discount_amount"])
+    per = lines.groupBy("cart_id").agg(F.sum("qty").alias("items"),
+                                       F.sum(line_value()).alias("cart_value"),
+                                       F.count(F.lit(1)).alias("lines"))
+    carts = current(spark, root, "carts", list(cart_columns))
+    return per.join(carts, "cart_id", "inner")

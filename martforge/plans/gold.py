@@ -169,12 +169,18 @@ def customer_summary(customers: DataFrame, fact: DataFrame, loaded_at=None) -> D
 
 
 def carts_at_grain(cart_fact: DataFrame) -> DataFrame:
-    """One row per cart with its attributes, item count and value."""
+    """One row per cart with its attributes, item count and value.
+
+    Accepts cart lines, or carts already summed (``items`` and ``cart_value``).
+    """
+    summed = "cart_value" in cart_fact.columns
+    items = F.sum("items") if summed else F.sum("qty")
+    value = F.sum("cart_value") if summed else F.sum(line_value())
     return cart_fact.groupBy("cart_id").agg(
         F.max("cart_status").alias("cart_status"), F.max("channel").alias("channel"),
         F.max("cart_created_at").alias("cart_created_at"),
         F.max("converted_order_id").alias("converted_order_id"),
-        F.sum("qty").alias("items"), F.sum(line_value()).alias("cart_value"))
+        items.alias("items"), value.alias("cart_value"))
 
 
 def cart_funnel(cart_fact: DataFrame, loaded_at=None) -> DataFrame:
@@ -280,7 +286,10 @@ def gold_customer_summary(spark: SparkSession, root: str, loaded_at=None) -> Dat
 
 
 def gold_cart_funnel(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
-    return cart_funnel(silver.silver_fact_cart_items(spark, root, loaded_at), loaded_at)
+    from martforge.plans.current import cart_totals
+    carts = cart_totals(spark, root, ["cart_status", "channel", "created_at",
+                                      "converted_order_id"])
+    return cart_funnel(carts.withColumnRenamed("created_at", "cart_created_at"), loaded_at)
 
 
 def gold_payment_summary(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
