@@ -259,8 +259,11 @@ def _order_grain(spark: SparkSession, root: str, line_keys=()) -> DataFrame:
 
 def gold_dim_date(spark: SparkSession, root: str, existing: DataFrame | None = None,
                   loaded_at=None) -> DataFrame:
-    return dim_date(_order_grain(spark, root),
-                    silver.silver_fact_cart_items(spark, root, loaded_at),
+    from martforge.plans.current import cart_totals
+    carts = cart_totals(spark, root, ["created_at", "updated_at", "abandoned_at"])
+    carts = carts.withColumnsRenamed({"created_at": "cart_created_at",
+                                      "updated_at": "cart_updated_at"})
+    return dim_date(_order_grain(spark, root), carts,
                     silver.silver_fact_payments(spark, root, loaded_at), existing, loaded_at)
 
 
