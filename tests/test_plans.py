@@ -80,3 +80,12 @@ def test_lines_are_summed_per_order_before_the_shuffle(spark, root):
     import re
     plan = _plan(analytics.revenue_by_channel(spark, root))
     assert re.search(r"HashAggregate\(keys=\[order_id#\d+L\], functions=\[partial_sum", plan)
+
+
+def test_command_line_lists_and_runs_jobs(capsys, spark, root):
+    from martforge.__main__ import main
+    assert main(["list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "revenue_by_channel" in names and "warehouse_build" in names
+    assert main(["run", root, "payment_status_by_method", "--rows", "3"]) == 0
+    assert "payment_method" in capsys.readouterr().out
