@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 import traceback
 import uuid
 from collections.abc import Callable, Sequence
@@ -70,6 +71,12 @@ class _Fs:
         if not self._fs.rename(self._Path(src), self._Path(dst)):
             raise OSError(f"could not rename {src} to {dst}")
 
+    def list_names(self, path: str) -> list[str]:
+        p = self._Path(path)
+        if not self._fs.exists(p):
+            return []
+        return [st.getPath().getName() for st in self._fs.listStatus(p)]
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._Path(path))
 
@@ -77,6 +84,45 @@ class _Fs:
         self._fs.delete(self._Path(path), True)
 
 
+def swap_in(fs: _Fs, base: str, aside_parent: str, name: str, staged: str) -> None:
+    """Replace folder ``base/name`` with ``staged``: old folder aside, new folder in.
+
+    The old folder is renamed to a hidden, timestamped ``_replaced-`` name
+    under ``aside_parent``; ``recover_swaps`` restores it if the process stops
+    between the two renames.
+    """
+    target = f"{base}/{name}"
+    if fs.exists(target):
+        stamp = f"{time.time_ns():020d}"
+        value = name.split("=", 1)[1]
+        fs.rename(target, f"{aside_parent}/_replaced-{stamp}-{uuid.uuid4().hex[:6]}-{value}")
+    elif not fs.exists(base):
+        fs.mkdirs(base)
+    fs.rename(staged, target)
+
+
+def recover_swaps(fs: _Fs, base: str, aside_parent: str, column: str) -> list[str]:
+    """Put back the newest set-aside folder of every partition whose live folder is missing.
+
+    Returns the partition values restored.  Re-applying the interrupted
+    change afterwards is safe because merges are idempotent.
+    """
+    live = {n.split("=", 1)[1] for n in fs.list_dirs(base) if n.startswith(f"{column}=")}
+    newest: dict[str, str] = {}
+    for n in sorted(fs.list_names(aside_parent)):
+        if n.startswith("_replaced-"):
+            value = n.split("-", 3)[3]
+            newest[value] = n
+    restored = []
+    for value, n in newest.items():
+        if value not in live:
+            if not fs.exists(base):
+                fs.mkdirs(base)
+            fs.rename(f"{aside_parent}/{n}", f"{base}/{column}={value}")
+            restored.append(value)
+    return restored
+
+
 class TableStore:
     """Versioned tables under ``root/<layer>/<table>/`` plus the audit log.
 
@@ -126,6 +172,8 @@ class TableStore:
 
     def read_ranges(self, layer: str, table: str, ranges: list | None = None) -> DataFrame | None:
         """Rows of a key-ranged table, optionally only the listed ranges (pruned folders)."""
+        recover_swaps(self.fs, self.ranged_dir(layer, table), self.table_dir(layer, table),
+                      self.RANGE_COL)
         if not self._has_ranges(layer, table):
             return None
         df = self.spark.read.parquet(self.ranged_dir(layer, table))
@@ -148,16 +196,8 @@ class TableStore:
         (out.repartition(F.col(self.RANGE_COL)).write.mode("errorifexists")
          .partitionBy(self.RANGE_COL).parquet(staging))
         for name in self.fs.list_dirs(staging):
-            if not name.startswith(f"{self.RANGE_COL}="):
-                continue
-            target = f"{base}/{name}"
-            if self.fs.exists(target):
-                value = name.split("=", 1)[1]
-                self.fs.rename(target, f"{self.table_dir(layer, table)}/_replaced-"
-                                       f"{uuid.uuid4().hex[:8]}-{value}")
-            elif not self.fs.exists(base):
-                self.fs.mkdirs(base)
-            self.fs.rename(f"{staging}/{name}", target)
+            if name.startswith(f"{self.RANGE_COL}="):
+                swap_in(self.fs, base, self.table_dir(layer, table), name, f"{staging}/{name}")
         self.fs.delete(staging)
         return int(obs.get.get("rows", 0))
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from martforge.functions.exprs import month_start
 from martforge.operators import checks
 from martforge.operators.relational import conform
-from martforge.operators.tables import _Fs
+from martforge.operators.tables import _Fs, recover_swaps, swap_in
 
 EXPORT_DROP = ("pan", "gstin", "_loaded_at")
 
@@ -140,21 +140,20 @@ def mark_order_returned(spark: SparkSession, path: str, order_id: int) -> list[s
     replaced folder is moved aside under a hidden ``_replaced-`` name without
     ``=`` (Spark skips such names), not deleted.  Returns the months rewritten.
     """
+    fs = _Fs(spark, path)
+    recover_swaps(fs, path, path, "month")
     fact = spark.read.parquet(path)
     months = [r["month"] for r in fact.filter(F.col("order_id") == order_id)
               .select("month").distinct().collect()]
-    fs = _Fs(spark, path)
     for m in months:
         part = f"{path}/month={m}"
-        staged = f"{path}/_rewrite-{uuid.uuid4().hex[:8]}/month={m}"
+        staging_root = f"{path}/_rewrite-{uuid.uuid4().hex[:8]}"
         rows = spark.read.parquet(part)
         new = rows.withColumn("order_status", F.when(F.col("order_id") == order_id,
                                                      F.lit("RETURNED"))
                               .otherwise(F.col("order_status")))
-        new.write.mode("errorifexists").parquet(staged)
-        staging_root = staged.rsplit("/", 1)[0]
-        fs.rename(part, f"{path}/_replaced-{uuid.uuid4().hex[:8]}-{m}")
-        fs.rename(staged, part)
+        new.write.mode("errorifexists").parquet(f"{staging_root}/month={m}")
+        swap_in(fs, path, path, f"month={m}", f"{staging_root}/month={m}")
         fs.delete(staging_root)
     return [str(m) for m in months]
 

@@ -262,3 +262,23 @@ def test_calendar_of_empty_facts_is_empty(spark):
                                   "abandoned_at timestamp_ntz")
     p = spark.createDataFrame([(None,)], "paid_at timestamp_ntz")
     assert gold.dim_date(f, c, p).count() == 0
+
+
+def test_interrupted_range_swap_is_recovered(spark):
+    import os
+
+    from martforge.operators.tables import _Fs, recover_swaps
+    from martforge.plans import bronze
+    store = TableStore(spark, new_work_dir(spark, "test-recover"))
+    spec = bronze.LoadSpec("t", "t", "upsert", ("k",), range_width=10)
+    schema = "k long, v string, _ingested_at timestamp_ntz, _source_system string, _batch_id string"
+    rows = [(k, "a", D(2024, 1, 1), "mysql", "b1") for k in range(1, 16)]
+    bronze.load(store, spec, spark.createDataFrame(rows, schema))
+    base = store.ranged_dir("bronze", "t")
+    fs = _Fs(spark, base)
+    # Simulate a stop between the two renames of a swap: the live folder is gone.
+    fs.rename(f"{base}/_key_range=1",
+              f"{store.table_dir('bronze', 't')}/_replaced-{'9' * 20}-abcdef-1")
+    assert store.read("bronze", "t").count() == 15
+    assert os.path.isdir(base.replace("file:", "") + "/_key_range=1")
+    assert recover_swaps(fs, base, store.table_dir("bronze", "t"), "_key_range") == []
