@@ -22,10 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.exprs import is_valid_order, line_value, month_start, to_day
-from martforge.plans.current import (cart_totals, current, fact_to_order_grain, order_lines,
-                                     order_totals)
-
-LINE_MEASURES = ("qty", "line_total")
+from martforge.plans.current import cart_totals, current, fact_to_order_grain, order_totals
 
 
 # --------------------------------------------------------------------------- helpers
