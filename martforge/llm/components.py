@@ -9,26 +9,26 @@ from martforge.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of the links (a, b); the root is the component's least node.
+    """(node, root) for every node of the stored links (a, b); the root is the component's least node.
 
     Each pass joins every node's larger neighbours to its least neighbour, then its smaller
     ones, until all links point at roots; a few passes do even for long chains.  Nodes
     linked only to themselves are left out.  A node with many neighbours is never gathered:
     passes use only minimums and joins.
     """
-    links = stored(links.filter("a <> b").select("a", "b").distinct(), "links")
-    seen = None
+    links, seen = links.filter("a <> b").select("a", "b"), None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least"))
         large = both.join(least, "a").filter("b > a").select(
-            F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+            F.col("b").alias("a"), F.least("a", "least").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").filter("b <> least").select(F.col("b").alias("a"), "least")
-        links = stored(small.union(least).toDF("a", "b").distinct(), "links")
+        links = stored(large.join(least, "a").select(
+            F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
+            F.col("least").alias("b")), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == seen:
             break
         seen = now
-    return links.toDF("node", "root").union(
-        links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+    pairs = F.explode(F.array("a", "b")).alias("node")
+    return links.select(pairs, F.col("b").alias("root")).distinct()

@@ -248,8 +248,8 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     members, crowded = _split_buckets(
         distinct.select("key", "sketch", F.explode("buckets").alias("bucket")))
-    proposed = members.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _proposed, "a long, b long").union(crowded)
+    proposed = stored(members.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        _proposed, "a long, b long").union(crowded), "proposed-links")
     groups = connected_components(proposed)
 
     links, roots = _exact_links(texts, distinct, groups)
