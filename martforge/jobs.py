@@ -154,7 +154,7 @@ def _bronze(spark: SparkSession, root: str, names, runs: int = 2):
 def _bronze_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     from martforge.plans import bronze
     store = _bronze(spark, root, [name])
-    return store.read("bronze", bronze.SPECS[name].target)
+    return bronze.read_table(store, bronze.SPECS[name])
 
 
 def bronze_upsert_orders(spark: SparkSession, root: str) -> DataFrame:

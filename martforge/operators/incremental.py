@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,43 +41,43 @@ def after_cursor(ts: str, key: str, cursor_ts, cursor_id) -> Column:
 
 # --------------------------------------------------------------------------- merges
 
-def collapse_for_upsert(batch: DataFrame, keys: Sequence[str],
-                        keep_first: Sequence[str] = ("_source_system",)) -> DataFrame:
-    """One row per key: the latest landed version, plus ``keep_first`` values of the earliest.
+def latest_versions(rows: DataFrame, keys: Sequence[str],
+                    keep_first: Sequence[str] = ("_source_system",)) -> DataFrame:
+    """One row per key: the version landed last, with ``keep_first`` values of the one landed first.
 
-    One window sort serves both: ordered newest first, the row number picks
-    the newest and ``last`` over the whole partition reads the oldest.
+    The result depends only on the set of versions, so loading a batch again, or late,
+    changes nothing that a later batch has set.  NULLs of the last version stay NULL.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col("_ingested_at").desc(), F.col("_batch_id").desc())
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    out = batch.withColumn("__rn", F.row_number().over(w))
-    for c in keep_first:
-        out = out.withColumn(f"__first_{c}", F.last(c).over(whole))
-    return out.filter("__rn = 1").drop("__rn")
+    landed = F.struct("_ingested_at", "_batch_id")
+    rest = [c for c in rows.columns if c not in keys and c not in keep_first]
+    merged = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*rest), landed).alias("__last"),
+        F.min_by(F.struct(*keep_first), landed).alias("__first"))
+    return merged.select(*keys, "__last.*", "__first.*").select(*rows.columns)
+
+
+def first_and_last_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The versions that ``latest_versions`` needs: each key's first and last landed rows."""
+    landed, whole = F.struct("_ingested_at", "_batch_id"), F.struct(*rows.columns)
+    ends = rows.groupBy(*keys).agg(F.min_by(whole, landed).alias("__a"), F.max_by(whole, landed).alias("__b"))
+    return ends.select(F.explode(F.array_distinct(F.array("__a", "__b"))).alias("__row")).select("__row.*")
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
            keep_first: Sequence[str] = ("_source_system",)) -> DataFrame:
-    """Merge a batch into a table: insert new keys, overwrite every column of matched keys.
+    """Merge a batch into a table of one row per key; of each key the row landed last stays.
 
-    ``keep_first`` columns keep the stored value of an existing key, and take
-    the batch's earliest value for a new key.  NULLs in the batch overwrite.
-    Nothing is deleted.  Merged by a full outer join on the keys with a
-    presence flag, so a NULL in the batch is distinguished from absence.
+    ``keep_first`` columns keep the stored value of an existing key, and take the batch's
+    earliest value for a new key.  Nothing is deleted.
     """
-    b = collapse_for_upsert(batch, keys, keep_first).withColumn("__in_b", F.lit(True))
-    t = target.withColumn("__in_t", F.lit(True))
-    cols = [c for c in target.columns if c not in keys]
-    j = t.alias("t").join(b.alias("b"), list(keys), "full_outer")
-    in_b = F.coalesce(F.col("b.__in_b"), F.lit(False))
-    in_t = F.coalesce(F.col("t.__in_t"), F.lit(False))
-    out = []
-    for c in cols:
-        if c in keep_first:
-            out.append(F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"b.__first_{c}")).alias(c))
-        else:
-            out.append(F.when(in_b, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
-    return j.select(*[F.col(k) for k in keys], *out).select(*target.columns)
+    both = target.withColumn("__new", F.lit(0)).unionByName(
+        batch.select(*target.columns).withColumn("__new", F.lit(1)))
+    landed = F.struct("_ingested_at", "_batch_id")
+    rest = [c for c in target.columns if c not in keys and c not in keep_first]
+    merged = both.groupBy(*keys).agg(
+        F.max_by(F.struct(*rest), landed).alias("__last"),
+        F.min_by(F.struct(*keep_first), F.struct("__new", "_ingested_at", "_batch_id")).alias("__first"))
+    return merged.select(*keys, "__last.*", "__first.*").select(*target.columns)
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

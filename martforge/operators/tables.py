@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-import time
 import traceback
 import uuid
 from collections.abc import Callable, Sequence
@@ -67,62 +66,10 @@ class _Fs:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
-    def rename(self, src: str, dst: str) -> None:
-        if not self._fs.rename(self._Path(src), self._Path(dst)):
-            raise OSError(f"could not rename {src} to {dst}")
-
-    def list_names(self, path: str) -> list[str]:
-        p = self._Path(path)
-        if not self._fs.exists(p):
-            return []
-        return [st.getPath().getName() for st in self._fs.listStatus(p)]
-
-    def mkdirs(self, path: str) -> None:
-        self._fs.mkdirs(self._Path(path))
-
     def delete(self, path: str) -> None:
         self._fs.delete(self._Path(path), True)
 
 
-def swap_in(fs: _Fs, base: str, aside_parent: str, name: str, staged: str) -> None:
-    """Replace folder ``base/name`` with ``staged``: old folder aside, new folder in.
-
-    The old folder is renamed to a hidden, timestamped ``_replaced-`` name
-    under ``aside_parent``; ``recover_swaps`` restores it if the process stops
-    between the two renames.
-    """
-    target = f"{base}/{name}"
-    if fs.exists(target):
-        stamp = f"{time.time_ns():020d}"
-        value = name.split("=", 1)[1]
-        fs.rename(target, f"{aside_parent}/_replaced-{stamp}-{uuid.uuid4().hex[:6]}-{value}")
-    elif not fs.exists(base):
-        fs.mkdirs(base)
-    fs.rename(staged, target)
-
-
-def recover_swaps(fs: _Fs, base: str, aside_parent: str, column: str) -> list[str]:
-    """Put back the newest set-aside folder of every partition whose live folder is missing.
-
-    Returns the partition values restored.  Re-applying the interrupted
-    change afterwards is safe because merges are idempotent.
-    """
-    live = {n.split("=", 1)[1] for n in fs.list_dirs(base) if n.startswith(f"{column}=")}
-    newest: dict[str, str] = {}
-    for n in sorted(fs.list_names(aside_parent)):
-        if n.startswith("_replaced-"):
-            value = n.split("-", 3)[3]
-            newest[value] = n
-    restored = []
-    for value, n in newest.items():
-        if value not in live:
-            if not fs.exists(base):
-                fs.mkdirs(base)
-            fs.rename(f"{aside_parent}/{n}", f"{base}/{column}={value}")
-            restored.append(value)
-    return restored
-
-
 class TableStore:
     """Versioned tables under ``root/<layer>/<table>/`` plus the audit log.
 
@@ -130,10 +77,8 @@ class TableStore:
     their folder name.
     """
 
-    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None,
-                 max_segments: int = 64):
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
         self.spark = spark
-        self.max_segments = max_segments
         self.root = root.rstrip("/")
         self.run_id = run_id or uuid.uuid4().hex[:16]
         self.fs = _Fs(spark, self.root)
@@ -157,54 +102,10 @@ class TableStore:
         return [f"{self.table_dir(layer, table)}/{n}" for n in live]
 
     def exists(self, layer: str, table: str) -> bool:
-        return self._has_ranges(layer, table) or bool(self.current_paths(layer, table))
-
-    # ------------------------------------------------------------------ key-ranged tables
-
-    RANGE_COL = "_key_range"
-
-    def ranged_dir(self, layer: str, table: str) -> str:
-        return f"{self.table_dir(layer, table)}/ranged"
-
-    def _has_ranges(self, layer: str, table: str) -> bool:
-        base = self.ranged_dir(layer, table)
-        return any(n.startswith(f"{self.RANGE_COL}=") for n in self.fs.list_dirs(base))
-
-    def read_ranges(self, layer: str, table: str, ranges: list | None = None) -> DataFrame | None:
-        """Rows of a key-ranged table, optionally only the listed ranges (pruned folders)."""
-        recover_swaps(self.fs, self.ranged_dir(layer, table), self.table_dir(layer, table),
-                      self.RANGE_COL)
-        if not self._has_ranges(layer, table):
-            return None
-        df = self.spark.read.parquet(self.ranged_dir(layer, table))
-        if ranges is not None:
-            df = df.filter(F.col(self.RANGE_COL).isin(list(ranges)))
-        return df.drop(self.RANGE_COL)
-
-    def replace_ranges(self, layer: str, table: str, df: DataFrame) -> int:
-        """Replace the key ranges present in ``df`` (column ``_key_range``), leaving others.
-
-        The ranges are written to a staging folder first; each is then swapped
-        in by renaming the old range folder aside (under a hidden name) and the
-        new one into place, so a failed write changes nothing and only the
-        touched ranges are rewritten.  Returns the rows written.
-        """
-        base = self.ranged_dir(layer, table)
-        staging = f"{self.table_dir(layer, table)}/_staging-{uuid.uuid4().hex[:12]}"
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        (out.repartition(F.col(self.RANGE_COL)).write.mode("errorifexists")
-         .partitionBy(self.RANGE_COL).parquet(staging))
-        for name in self.fs.list_dirs(staging):
-            if name.startswith(f"{self.RANGE_COL}="):
-                swap_in(self.fs, base, self.table_dir(layer, table), name, f"{staging}/{name}")
-        self.fs.delete(staging)
-        return int(obs.get.get("rows", 0))
+        return bool(self.current_paths(layer, table))
 
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The table's current rows, or an empty frame of ``schema`` (None if no schema)."""
-        if self._has_ranges(layer, table):
-            return self.read_ranges(layer, table)
         paths = self.current_paths(layer, table)
         if not paths:
             return None if schema is None else self.spark.createDataFrame([], schema)
@@ -214,11 +115,13 @@ class TableStore:
     def publish(self, layer: str, table: str, df: DataFrame,
                 partition_by: Sequence[str] | None = None,
                 sort_within: Sequence[str] | None = None,
-                repartition_by: Sequence | None = None, append: bool = False) -> int:
+                range_by: Sequence | None = None, append: bool = False) -> int:
         """Write ``df`` as the table's next segment and return its row count.
 
-        ``append`` adds the rows to the table; otherwise they replace it.  The
-        count is observed during the write, so the data is computed once.
+        ``append`` adds the rows to the table and never touches stored ones; otherwise
+        they replace it.  ``range_by`` deals rows to tasks by ranges of those columns, so
+        a partition with most of the rows is written by many tasks.  The count is
+        observed during the write, so the data is computed once.
         """
         base = self.table_dir(layer, table)
         existing = [n for n in self.fs.list_dirs(base) if _VERSION.match(n)]
@@ -227,29 +130,35 @@ class TableStore:
         path = f"{base}/v{seq:010d}-{kind}-{self.run_id}-{uuid.uuid4().hex[:6]}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if repartition_by:
-            out = out.repartition(*repartition_by)
+        if range_by:
+            out = out.repartitionByRange(*range_by)
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         w = out.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
-        n = int(obs.get.get("rows", 0))
-        if append and len(self.current_paths(layer, table)) > self.max_segments:
-            self.compact(layer, table)
-        return n
+        return int(obs.get.get("rows", 0))
 
-    def compact(self, layer: str, table: str) -> int:
-        """Rewrite the table's live segments as one new base segment; return its rows.
+    def compact(self, layer: str, table: str,
+                merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
+        """Rewrite the table's live segments as one new base segment; return its rows, or -1 for one segment.
 
-        Reads then touch one segment instead of many small appends.  The
-        superseded folders stay on disk untouched; readers no longer list them.
+        Reads then touch one segment instead of many small appends.  Only an explicit
+        call compacts.  ``merge`` may drop rows that readers no longer need.  The
+        superseded folders stay on disk; readers no longer list them.
         """
         paths = self.current_paths(layer, table)
         if len(paths) <= 1:
             return -1
-        return self.publish(layer, table, self.spark.read.parquet(*paths))
+        return self.publish(layer, table, merge(self.spark.read.parquet(*paths)))
+
+    def discard(self, layer: str, table: str) -> None:
+        """Delete the segments of a table that this run has written, such as staged rows."""
+        base = self.table_dir(layer, table)
+        for name in self.fs.list_dirs(base):
+            if _VERSION.match(name) and f"-{self.run_id}-" in name:
+                self.fs.delete(f"{base}/{name}")
 
     # ------------------------------------------------------------------ audit log
 
@@ -258,7 +167,7 @@ class TableStore:
         self.publish("_control", "etl_log", df, append=True)
 
     def audit_events(self) -> DataFrame:
-        """Every audit event; appended as small segments, compacted as they accumulate."""
+        """Every audit event, each appended as a small segment."""
         return self.read("_control", "etl_log", AUDIT_SCHEMA)
 
     def audit_log(self) -> DataFrame:

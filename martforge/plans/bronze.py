@@ -42,7 +42,11 @@ class LoadSpec:
     ts: str | None = None
     flags: tuple[str, ...] = field(default_factory=tuple)
     add_lineage: bool = False
-    range_width: int = 1_000_000
+
+    @property
+    def merges(self) -> bool:
+        """Whether loads bring new versions of stored keys."""
+        return self.strategy in ("upsert", "timestamp_id", "timestamp")
 
 
 SPECS = {
@@ -112,29 +116,27 @@ def _stage(store: TableStore, spec: LoadSpec, rows: DataFrame) -> DataFrame:
     return store.read("_staging", f"{spec.target}-{store.run_id}")
 
 
-def key_range(spec: LoadSpec):
-    """Range of the last key column that a row's key falls in (``range_width`` ids each)."""
-    return F.floor(F.col(spec.keys[-1]) / F.lit(spec.range_width)).cast("bigint")
+def read_table(store: TableStore, spec: LoadSpec) -> DataFrame | None:
+    """A bronze table as it stands: one row per key for upserted tables, None before the first load."""
+    rows = store.read(LAYER, spec.target)
+    return inc.latest_versions(rows, spec.keys) if rows is not None and spec.merges else rows
+
+
+def compact_table(store: TableStore, spec: LoadSpec) -> int:
+    """Rewrite a bronze table's segments as one, without versions that no longer matter."""
+    if not spec.merges:
+        return store.compact(LAYER, spec.target)
+    return store.compact(LAYER, spec.target, lambda rows: inc.first_and_last_versions(rows, spec.keys))
 
 
-def _merge_ranges(store: TableStore, spec: LoadSpec, staged: DataFrame) -> int:
-    """Upsert a staged batch, rewriting only the key ranges the batch touches.
+def _append_versions(store: TableStore, spec: LoadSpec, rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """Add a batch's rows as they are, in one atomic write; returns them, their number and that of their keys.
 
-    Ids rise with creation time, so a batch of new and recently changed keys
-    touches few ranges; the stored rows of those ranges are read with
-    partition pruning, merged with the batch and swapped in range by range.
-    Re-applying a batch gives the same table, so a run interrupted between
-    ranges is repaired by running it again.
+    Readers pick each key's latest landed version, so nothing stored is rewritten.
     """
-    touched = [r[0] for r in staged.select(key_range(spec)).distinct().collect()]
-    if not touched:
-        return 0
-    base = store.read_ranges(LAYER, spec.target, touched)
-    if base is None:
-        base = staged.limit(0)
-    merged = inc.upsert(base, staged, list(spec.keys))
-    return store.replace_ranges(LAYER, spec.target,
-                                merged.withColumn(store.RANGE_COL, key_range(spec)))
+    read = store.publish(LAYER, spec.target, rows, append=True)
+    added = store.spark.read.parquet(store.current_paths(LAYER, spec.target)[-1])
+    return added, read, added.select(*spec.keys).distinct().count()
 
 
 def load(store: TableStore, spec: LoadSpec, source: DataFrame, load_time=None) -> int:
@@ -155,11 +157,9 @@ def load(store: TableStore, spec: LoadSpec, source: DataFrame, load_time=None) -
             counts.update(read=n, written=n)
             return n
 
-        target = store.read(LAYER, spec.target)
         if spec.strategy == "upsert":
-            staged = _stage(store, spec, source)
-            n = _merge_ranges(store, spec, staged)
-            counts.update(read=staged.count(), written=n)
+            _, read, n = _append_versions(store, spec, source)
+            counts.update(read=read, written=n)
             return n
 
         last_id, last_ts = cursor_of(store, spec)
@@ -170,10 +170,12 @@ def load(store: TableStore, spec: LoadSpec, source: DataFrame, load_time=None) -
             rows = inc.rows_past_cursor_by_timestamp_id(source, spec.ts, key, last_ts, last_id)
         else:
             rows = inc.rows_past_cursor_by_timestamp(source, spec.ts, last_ts)
-        staged = _stage(store, spec, _convert(rows, spec))
-        read_n = staged.count()
+        rows = _convert(rows, spec)
 
         if spec.strategy == "id":
+            target = store.read(LAYER, spec.target)
+            staged = _stage(store, spec, rows)
+            read_n = staged.count()
             # Only a replay after a crash between publishing and saving the
             # cursor can find stored ids above the cursor; reading just those
             # keeps the guard's scan small (Parquet statistics skip the rest).
@@ -183,8 +185,9 @@ def load(store: TableStore, spec: LoadSpec, source: DataFrame, load_time=None) -
             n = store.publish(LAYER, spec.target, fresh, append=target is not None)
             top = staged.agg(F.max(key).alias("m")).first()["m"]
             new_id, new_ts = (max(last_id, top), None) if top is not None else (last_id, None)
+            store.discard("_staging", f"{spec.target}-{store.run_id}")
         else:
-            n = _merge_ranges(store, spec, staged)
+            staged, read_n, n = _append_versions(store, spec, rows)
             if spec.strategy == "timestamp_id":
                 top = staged.agg(F.max(F.struct(F.col(spec.ts).alias("t"),
                                                 F.col(key).alias("i"))).alias("m")).first()["m"]

@@ -14,7 +14,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +23,6 @@ from pyspark.sql import types as T
 from martforge.functions.exprs import month_start
 from martforge.operators import checks
 from martforge.operators.relational import conform
-from martforge.operators.tables import _Fs, recover_swaps, swap_in
 
 EXPORT_DROP = ("pan", "gstin", "_loaded_at")
 
@@ -134,27 +132,16 @@ def lookup_lines(spark: SparkSession, path: str, key: str, value) -> DataFrame:
 def mark_order_returned(spark: SparkSession, path: str, order_id: int) -> list[str]:
     """Set the status of every line of one order to RETURNED in a month-partitioned fact.
 
-    Only the month folders holding the order are rewritten: each is written
-    to a new folder beside it and swapped in by rename, so a reader never sees
-    a half-written month and the rewrite never overwrites what it reads.  The
-    replaced folder is moved aside under a hidden ``_replaced-`` name without
-    ``=`` (Spark skips such names), not deleted.  Returns the months rewritten.
+    Only the months that hold the order are read and overwritten; Spark writes them aside and
+    moves them in at commit.  Returns the months rewritten.
     """
-    fs = _Fs(spark, path)
-    recover_swaps(fs, path, path, "month")
     fact = spark.read.parquet(path)
     months = [r["month"] for r in fact.filter(F.col("order_id") == order_id)
               .select("month").distinct().collect()]
-    for m in months:
-        part = f"{path}/month={m}"
-        staging_root = f"{path}/_rewrite-{uuid.uuid4().hex[:8]}"
-        rows = spark.read.parquet(part)
-        new = rows.withColumn("order_status", F.when(F.col("order_id") == order_id,
-                                                     F.lit("RETURNED"))
-                              .otherwise(F.col("order_status")))
-        new.write.mode("errorifexists").parquet(f"{staging_root}/month={m}")
-        swap_in(fs, path, path, f"month={m}", f"{staging_root}/month={m}")
-        fs.delete(staging_root)
+    if months:
+        status = F.when(F.col("order_id") == order_id, F.lit("RETURNED")).otherwise(F.col("order_status"))
+        fact.filter(F.col("month").isin(months)).withColumn("order_status", status).write.mode(
+            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
     return [str(m) for m in months]
 
 

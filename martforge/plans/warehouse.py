@@ -24,6 +24,8 @@ GOLD_TABLES = ("dim_date", "daily_sales_summary", "product_performance", "custom
 MONTH_PARTITION = {"fact_order_items": ("order_month", "order_datetime"),
                    "fact_cart_items": ("cart_month", "cart_created_at")}
 
+FACT_KEY = {"fact_order_items": "order_item_id", "fact_cart_items": "cart_item_id"}
+
 
 def silver_builders(spark: SparkSession, root: str, loaded_at, as_of):
     return {
@@ -53,7 +55,8 @@ def build_silver(spark: SparkSession, store: TableStore, root: str, loaded_at, a
                 return b().withColumn(c, F.trunc(F.to_date(t), "month"))
 
             rows[name] = store.rebuild("silver", name, with_month, partition_by=[col],
-                                       repartition_by=[F.col(col)], sort_within=[col, ts])
+                                       range_by=[col, ts, FACT_KEY[name]],
+                                       sort_within=[col, ts])
         else:
             rows[name] = store.rebuild("silver", name, build)
     return rows
@@ -110,7 +113,7 @@ def build(spark: SparkSession, store: TableStore, root: str, loaded_at, as_of,
             if spec.strategy == "timestamp" and spec.source == "inventory":
                 continue
             bronze.load_in_runs(spark, store, root, name, bronze_runs, loaded_at)
-            out.append(("bronze", spec.target, store.read("bronze", spec.target).count()))
+            out.append(("bronze", spec.target, bronze.read_table(store, spec).count()))
     for name, n in build_silver(spark, store, root, loaded_at, as_of).items():
         out.append(("silver", name, n))
     out.append(("gold", "dim_date", build_calendar(store, loaded_at)))

@@ -2,13 +2,11 @@
 
 The library reads its scratch and table root from ``spark.checkpoint.dir``,
 which a cluster points at shared storage.  Only when that setting is absent
-(a laptop or a test) does it create a private folder and register it.
+(a laptop or a test) does it create a folder of its own and register it.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,19 +37,30 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
     return spark
 
 
-_private_root: dict[int, str] = {}
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path on it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop
+
+
+_own_roots: dict[str, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; a private one when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When that is unset, a new folder under /tmp of Hadoop's default file system, which all
+    executors of a cluster share.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        key = id(spark.sparkContext)
-        if key not in _private_root:
-            _private_root[key] = tempfile.mkdtemp(prefix="martforge-")
-        root = _private_root[key]
+        app = spark.sparkContext.applicationId
+        if app not in _own_roots:
+            fs, path = _file_system(spark, f"/tmp/martforge-{uuid.uuid4().hex[:12]}")
+            _own_roots[app] = fs.makeQualified(path).toString()
+        root = _own_roots[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -59,7 +68,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
-    path = os.path.join(checkpoint_root(spark), "martforge", f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    path = f"{checkpoint_root(spark)}/martforge/{label}-{uuid.uuid4().hex[:12]}"
+    fs, hadoop = _file_system(spark, path)
+    fs.mkdirs(hadoop)
     return path

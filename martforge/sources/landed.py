@@ -7,7 +7,6 @@ returned DataFrame are pushed into the Parquet reader by Catalyst.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +18,7 @@ LANDING_COLUMNS = ("_ingested_at", "_source_system", "_batch_id")
 
 
 def table_path(root: str, name: str) -> str:
-    path = os.path.join(root, f"{name}.parquet")
-    if os.path.exists(path) or "://" in root:
-        return path
-    return os.path.join(root, name)
+    return f"{root}/{name}.parquet"
 
 
 def scan_table(spark: SparkSession, root: str, name: str,

@@ -191,27 +191,58 @@ def test_exact_ratio_half_up(spark):
     assert got == [Decimal("1.01"), Decimal("-1.01"), None, Decimal("0.33")]
 
 
-def test_upsert_rewrites_only_touched_key_ranges(spark):
-    import os
+VERSIONS = "k long, v string, _ingested_at timestamp_ntz, _source_system string, _batch_id string"
+
 
+def _versions_store(spark, label):
     from martforge.plans import bronze
-    store = TableStore(spark, new_work_dir(spark, "test-ranges"))
-    spec = bronze.LoadSpec("t", "t", "upsert", ("k",), range_width=10)
-    schema = "k long, v string, _ingested_at timestamp_ntz, _source_system string, _batch_id string"
-    first = spark.createDataFrame([(k, "a", D(2024, 1, 1), "mysql", "b1") for k in range(1, 26)],
-                                  schema)
+    spec = bronze.LoadSpec("t", "t", "upsert", ("k",))
+    store = TableStore(spark, new_work_dir(spark, label))
+    first = spark.createDataFrame([(1, "placed", D(2024, 1, 1), "mysql", "b1"),
+                                   (2, "placed", D(2024, 1, 1), "mysql", "b1")], VERSIONS)
+    second = spark.createDataFrame([(1, None, D(2024, 1, 2), "mysql-replica", "b2")], VERSIONS)
+    return store, spec, first, second
+
+
+def _versions(store, spec):
+    from martforge.plans import bronze
+    return {r.k: (r.v, r._source_system, r._batch_id) for r in bronze.read_table(store, spec).collect()}
+
+
+def test_applying_an_old_batch_again_changes_nothing(spark):
+    from martforge.plans import bronze
+    store, spec, first, second = _versions_store(spark, "test-old-batch")
+    want = {1: (None, "mysql", "b2"), 2: ("placed", "mysql", "b1")}
+    for batch in (first, second, first):
+        bronze.load(store, spec, batch)
+    assert _versions(store, spec) == want
+    bronze.compact_table(store, spec)
+    assert len(store.current_paths("bronze", "t")) == 1 and _versions(store, spec) == want
     bronze.load(store, spec, first)
-    base = store.ranged_dir("bronze", "t").replace("file:", "")
+    assert _versions(store, spec) == want
+    counts = [r.rows_upserted for r in store.audit_log().orderBy("started_at").collect()]
+    assert sorted(counts) == [1, 2, 2, 2]
+
 
-    def files(r):
-        return sorted(os.listdir(f"{base}/_key_range={r}"))
+def test_a_write_that_stops_leaves_the_old_table_and_reading_changes_no_file(spark):
+    import os
 
-    before = {r: files(r) for r in (0, 1, 2)}
-    second = spark.createDataFrame([(3, None, D(2024, 1, 2), "mysql-replica", "b2")], schema)
+    from martforge.plans import bronze
+    store, spec, first, second = _versions_store(spark, "test-stopped")
+    bronze.load(store, spec, first)
+    before = _versions(store, spec)
     bronze.load(store, spec, second)
-    assert files(1) == before[1] and files(2) == before[2] and files(0) != before[0]
-    got = {r.k: (r.v, r._source_system) for r in store.read("bronze", "t").collect()}
-    assert len(got) == 25 and got[3] == (None, "mysql") and got[13] == ("a", "mysql")
+    folder = store.current_paths("bronze", "t")[-1].replace("file:", "")
+    os.rename(f"{folder}/_SUCCESS", f"{folder}/_not_finished")
+    assert _versions(store, spec) == before
+
+    def files():
+        top = store.table_dir("bronze", "t").replace("file:", "")
+        return sorted(os.path.join(d, n) for d, _, names in os.walk(top) for n in names)
+
+    listed = files()
+    _versions(store, spec)
+    assert files() == listed
 
 
 def test_canonical_numbers_and_times(spark):
@@ -225,14 +256,28 @@ def test_canonical_numbers_and_times(spark):
     assert fp.rows == 1 and len(fp.digest) == 64
 
 
-def test_appends_are_compacted_and_old_contents_read_back(spark):
-    store = TableStore(spark, new_work_dir(spark, "test-compact"), max_segments=3)
-    store.publish("bronze", "t", spark.range(0, 5))
-    for i in range(1, 6):
-        store.publish("bronze", "t", spark.range(i * 10, i * 10 + 2), append=True)
-        assert len(store.current_paths("bronze", "t")) <= 3
-    got = sorted(r.id for r in store.read("bronze", "t").collect())
-    assert got == list(range(5)) + [v for i in range(1, 6) for v in (i * 10, i * 10 + 1)]
+def test_appends_rewrite_nothing_until_compaction_is_asked_for(spark):
+    store = TableStore(spark, new_work_dir(spark, "test-compact"))
+    store.publish("bronze", "t", spark.range(0, 1))
+    for i in range(1, 70):
+        store.publish("bronze", "t", spark.range(i, i + 1).coalesce(1), append=True)
+    assert len(store.current_paths("bronze", "t")) == 70
+    assert store.compact("bronze", "t") == 70
+    assert len(store.current_paths("bronze", "t")) == 1
+    assert sorted(r.id for r in store.read("bronze", "t").collect()) == list(range(70))
+
+
+def test_a_month_with_most_rows_is_written_by_several_tasks(spark):
+    import os
+    store = TableStore(spark, new_work_dir(spark, "test-month"))
+    rows = spark.range(20_000).selectExpr("id", "if(id < 100, 1, 2) as month")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.publish("silver", "t", rows, partition_by=["month"], range_by=["month", "id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folder = store.current_paths("silver", "t")[0].replace("file:", "") + "/month=2"
+    assert len([n for n in os.listdir(folder) if n.endswith(".parquet")]) > 1
 
 
 def test_conform_selects_renames_and_casts(spark):
@@ -262,23 +307,3 @@ def test_calendar_of_empty_facts_is_empty(spark):
                                   "abandoned_at timestamp_ntz")
     p = spark.createDataFrame([(None,)], "paid_at timestamp_ntz")
     assert gold.dim_date(f, c, p).count() == 0
-
-
-def test_interrupted_range_swap_is_recovered(spark):
-    import os
-
-    from martforge.operators.tables import _Fs, recover_swaps
-    from martforge.plans import bronze
-    store = TableStore(spark, new_work_dir(spark, "test-recover"))
-    spec = bronze.LoadSpec("t", "t", "upsert", ("k",), range_width=10)
-    schema = "k long, v string, _ingested_at timestamp_ntz, _source_system string, _batch_id string"
-    rows = [(k, "a", D(2024, 1, 1), "mysql", "b1") for k in range(1, 16)]
-    bronze.load(store, spec, spark.createDataFrame(rows, schema))
-    base = store.ranged_dir("bronze", "t")
-    fs = _Fs(spark, base)
-    # Simulate a stop between the two renames of a swap: the live folder is gone.
-    fs.rename(f"{base}/_key_range=1",
-              f"{store.table_dir('bronze', 't')}/_replaced-{'9' * 20}-abcdef-1")
-    assert store.read("bronze", "t").count() == 15
-    assert os.path.isdir(base.replace("file:", "") + "/_key_range=1")
-    assert recover_swaps(fs, base, store.table_dir("bronze", "t"), "_key_range") == []

@@ -23,9 +23,9 @@ def _load(spark, name, runs):
 
 @pytest.mark.parametrize("name", ["order_items", "carts", "shop_orders"])
 def test_any_split_into_runs_gives_the_same_table(spark, name):
-    target = bronze.SPECS[name].target
-    one = spark_rows(_load(spark, name, 1).read("bronze", target))
-    three = spark_rows(_load(spark, name, 3).read("bronze", target))
+    spec = bronze.SPECS[name]
+    one = spark_rows(bronze.read_table(_load(spark, name, 1), spec))
+    three = spark_rows(bronze.read_table(_load(spark, name, 3), spec))
     assert len(one) > 0
     assert_same_rows(three, one)
 
@@ -47,8 +47,8 @@ def test_crash_between_publish_and_cursor_replays_without_duplicates(spark, monk
     bronze.load(store, spec, src)
     clean = TableStore(spark, new_work_dir(spark, f"law-clean-{name}"))
     bronze.load(clean, spec, src)
-    assert_same_rows(spark_rows(store.read("bronze", spec.target)),
-                     spark_rows(clean.read("bronze", spec.target)))
+    assert_same_rows(spark_rows(bronze.read_table(store, spec)),
+                     spark_rows(bronze.read_table(clean, spec)))
     assert bronze.cursor_of(store, spec) == bronze.cursor_of(clean, spec)
 
 
@@ -57,9 +57,9 @@ def test_replaying_a_loaded_batch_changes_nothing(spark):
     src = scan_table(spark, SMALL, spec.source)
     store = TableStore(spark, new_work_dir(spark, "law-replay"))
     bronze.load(store, spec, src)
-    before = spark_rows(store.read("bronze", spec.target))
+    before = spark_rows(bronze.read_table(store, spec))
     bronze.load(store, spec, src)
-    assert_same_rows(spark_rows(store.read("bronze", spec.target)), before)
+    assert_same_rows(spark_rows(bronze.read_table(store, spec)), before)
 
 
 def test_stream_restart_counts_each_line_once(spark):
