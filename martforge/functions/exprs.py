@@ -72,7 +72,7 @@ def canonical_text(c: Column, dtype) -> Column:
 
     if isinstance(dtype, (T.DecimalType, T.DoubleType, T.FloatType, T.IntegerType,
                           T.LongType, T.ShortType, T.ByteType)):
-        txt = F.bround(c.cast("decimal(38,6)"), 2).cast("decimal(38,2)").cast("string")
+        txt = F.bround(c, 2).cast("decimal(38,2)").cast("string")
     elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         txt = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     elif isinstance(dtype, T.DateType):

@@ -10,11 +10,15 @@ wall clock.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.plans import gold, metrics, silver
+from martforge.operators.tables import TableStore
+from martforge.plans import gold, metrics, silver, warehouse
+from martforge.session import new_work_dir
 
 LOGICAL_RUN_TIME = dt.datetime(2026, 3, 1, 0, 0, 0)
 AS_OF = dt.date(2026, 3, 1)
@@ -22,68 +26,95 @@ T = LOGICAL_RUN_TIME
 RUN_ID = "run-" + LOGICAL_RUN_TIME.strftime("%Y%m%dT%H%M%S")
 
 
+def _new_store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, new_work_dir(spark, label), RUN_ID)
+
+
 # --------------------------------------------------------------------------- silver
+# Each job replaces its table in ``store`` (a new one by default), keeps an audit record and
+# returns what is stored; a failed build leaves the old table.
+
+def _silver(spark: SparkSession, root: str, name: str, store: TableStore | None) -> DataFrame:
+    store = store or _new_store(spark, "silver")
+    warehouse.build_silver(spark, store, root, T, AS_OF, [name])
+    return warehouse.read_silver(store, name)
 
-def silver_dim_customer_address(spark: SparkSession, root: str) -> DataFrame:
+
+def silver_dim_customer_address(spark: SparkSession, root: str,
+                                store: TableStore | None = None) -> DataFrame:
     """Customer address dimension: one row per address."""
-    return silver.silver_dim_customer_address(spark, root, T)
+    return _silver(spark, root, "dim_customer_address", store)
 
 
-def silver_dim_customer(spark: SparkSession, root: str) -> DataFrame:
+def silver_dim_customer(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Customer dimension with full name and default address."""
-    return silver.silver_dim_customer(spark, root, T)
+    return _silver(spark, root, "dim_customer", store)
 
 
-def silver_dim_product(spark: SparkSession, root: str) -> DataFrame:
+def silver_dim_product(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Product dimension at variant grain, tax profile as of ``AS_OF``."""
-    return silver.silver_dim_product(spark, root, AS_OF, T)
+    return _silver(spark, root, "dim_product", store)
 
 
-def silver_fact_order_items(spark: SparkSession, root: str) -> DataFrame:
-    """Order line fact."""
-    return silver.silver_fact_order_items(spark, root, T)
+def silver_fact_order_items(spark: SparkSession, root: str,
+                            store: TableStore | None = None) -> DataFrame:
+    """Order line fact, stored by month."""
+    return _silver(spark, root, "fact_order_items", store)
 
 
-def silver_fact_payments(spark: SparkSession, root: str) -> DataFrame:
+def silver_fact_payments(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Payment fact."""
-    return silver.silver_fact_payments(spark, root, T)
+    return _silver(spark, root, "fact_payments", store)
 
 
-def silver_fact_cart_items(spark: SparkSession, root: str) -> DataFrame:
-    """Cart line fact."""
-    return silver.silver_fact_cart_items(spark, root, T)
+def silver_fact_cart_items(spark: SparkSession, root: str,
+                           store: TableStore | None = None) -> DataFrame:
+    """Cart line fact, stored by month."""
+    return _silver(spark, root, "fact_cart_items", store)
 
 
 # --------------------------------------------------------------------------- gold
+# Stored, audited and returned like the silver tables.
+
+def _mart(spark: SparkSession, root: str, name: str, build: Callable[..., DataFrame],
+          store: TableStore | None) -> DataFrame:
+    store = store or _new_store(spark, "gold")
+    store.rebuild("gold", name, lambda: build(spark, root, T))
+    return store.read("gold", name)
 
-def gold_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    """Calendar of every whole year spanned by the facts."""
-    return gold.gold_dim_date(spark, root, None, T)
 
+def gold_dim_date(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Calendar of every whole year spanned by the facts; days already stored stay as they are."""
+    store = store or _new_store(spark, "gold")
+    warehouse.extend_calendar(store, gold.gold_dim_date(spark, root, None, T))
+    return store.read("gold", "dim_date")
 
-def gold_daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+
+def gold_daily_sales_summary(spark: SparkSession, root: str,
+                             store: TableStore | None = None) -> DataFrame:
     """Daily sales mart per order date and channel."""
-    return gold.gold_daily_sales_summary(spark, root, T)
+    return _mart(spark, root, "daily_sales_summary", gold.gold_daily_sales_summary, store)
 
 
-def gold_product_performance(spark: SparkSession, root: str) -> DataFrame:
+def gold_product_performance(spark: SparkSession, root: str,
+                             store: TableStore | None = None) -> DataFrame:
     """Daily product mart per order date and variant."""
-    return gold.gold_product_performance(spark, root, T)
+    return _mart(spark, root, "product_performance", gold.gold_product_performance, store)
 
 
-def gold_customer_summary(spark: SparkSession, root: str) -> DataFrame:
+def gold_customer_summary(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Customer mart."""
-    return gold.gold_customer_summary(spark, root, T)
+    return _mart(spark, root, "customer_summary", gold.gold_customer_summary, store)
 
 
-def gold_cart_funnel(spark: SparkSession, root: str) -> DataFrame:
+def gold_cart_funnel(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Cart funnel mart per cart creation date and channel."""
-    return gold.gold_cart_funnel(spark, root, T)
+    return _mart(spark, root, "cart_funnel", gold.gold_cart_funnel, store)
 
 
-def gold_payment_summary(spark: SparkSession, root: str) -> DataFrame:
+def gold_payment_summary(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Payment mart per order date, channel and payment method."""
-    return gold.gold_payment_summary(spark, root, T)
+    return _mart(spark, root, "payment_summary", gold.gold_payment_summary, store)
 
 
 # --------------------------------------------------------------------------- reports
@@ -142,9 +173,7 @@ def unlinked_conversions(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- bronze loads
 
 def _bronze(spark: SparkSession, root: str, names, runs: int = 2):
-    from martforge.operators.tables import TableStore
     from martforge.plans import bronze
-    from martforge.session import new_work_dir
     store = TableStore(spark, new_work_dir(spark, "bronze"), RUN_ID)
     for name in names:
         bronze.load_in_runs(spark, store, root, name, runs, LOGICAL_RUN_TIME)
@@ -240,8 +269,6 @@ def _line_blocks(spark: SparkSession, root: str):
 
 
 def _appended_rollup(spark: SparkSession, root: str):
-    from martforge.operators.tables import TableStore
-    from martforge.session import new_work_dir
     from martforge.streaming import rollup
     store = TableStore(spark, new_work_dir(spark, "rollup"), RUN_ID)
     first, second = _line_blocks(spark, root)
@@ -284,7 +311,6 @@ def daily_channel_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
     The fact arrives as two file drops; the stream runs after each and resumes
     from its checkpoint, so each line is counted exactly once.
     """
-    from martforge.session import new_work_dir
     from martforge.streaming import rollup
     work = new_work_dir(spark, "rollup-stream")
     fact_dir, out_dir, ckpt = f"{work}/fact", f"{work}/partials", f"{work}/checkpoint"
@@ -299,19 +325,14 @@ def daily_channel_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- checks
 
-def _lazy_marts(spark: SparkSession, root: str) -> dict:
-    return {
-        "fact_order_items": silver_fact_order_items(spark, root),
-        "fact_cart_items": silver_fact_cart_items(spark, root),
-        "fact_payments": silver_fact_payments(spark, root),
-        "dim_customer": silver_dim_customer(spark, root),
-        "dim_date": gold_dim_date(spark, root),
-        "daily_sales_summary": gold_daily_sales_summary(spark, root),
-        "product_performance": gold_product_performance(spark, root),
-        "customer_summary": gold_customer_summary(spark, root),
-        "cart_funnel": gold_cart_funnel(spark, root),
-        "payment_summary": gold_payment_summary(spark, root),
-    }
+def _built_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every silver and gold table, built once and stored."""
+    store = _new_store(spark, "built")
+    warehouse.build_silver(spark, store, root, T, AS_OF)
+    warehouse.build_calendar(store, T)
+    warehouse.build_marts(store, T)
+    return ({name: warehouse.read_silver(store, name) for name in warehouse.SILVER_TABLES}
+            | {name: store.read("gold", name) for name in warehouse.GOLD_TABLES})
 
 
 EXPORTED = (("dim_customer", None), ("dim_product", None),
@@ -322,7 +343,6 @@ EXPORTED = (("dim_customer", None), ("dim_product", None),
 def _exported(spark: SparkSession, root: str):
     """Export the five silver tables to a fresh analytical store; return sources and sink."""
     from martforge.plans import storage
-    from martforge.session import new_work_dir
     sources = {
         "dim_customer": silver_dim_customer(spark, root),
         "dim_product": silver_dim_product(spark, root),
@@ -384,7 +404,7 @@ def check_rollup_total(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_marts(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, cart and payment totals of the marts against the silver facts."""
     from martforge.operators import checks
-    m = _lazy_marts(spark, root)
+    m = _built_tables(spark, root)
     return checks.reconcile_marts(m["fact_order_items"], m["dim_customer"], m["fact_cart_items"],
                                   m["fact_payments"], m["daily_sales_summary"],
                                   m["product_performance"], m["customer_summary"],
@@ -394,7 +414,7 @@ def reconcile_marts(spark: SparkSession, root: str) -> DataFrame:
 def check_references(spark: SparkSession, root: str) -> DataFrame:
     """Mart dates missing from the calendar; payments whose order has no lines."""
     from martforge.operators import checks
-    m = _lazy_marts(spark, root)
+    m = _built_tables(spark, root)
     orphan_pays = m["fact_payments"].join(m["fact_order_items"].select("order_id"), "order_id",
                                           "left_anti")
     children = [(f"{n}.date_key", m[n], "date_key") for n in
@@ -410,77 +430,56 @@ def check_payment_invariants(spark: SparkSession, root: str) -> DataFrame:
                                            silver_fact_payments(spark, root))
 
 
-CONSTRAINTS = {
-    "dim_customer_address": (("address_id",), ("address_id", "customer_id", "_loaded_at"), ()),
-    "dim_customer": (("customer_id",), ("customer_id", "_loaded_at"), ()),
-    "dim_product": (("variant_id",), ("variant_id", "product_id", "_loaded_at"), ()),
-    "fact_order_items": (("order_item_id",), ("order_item_id", "order_id", "_loaded_at"), ()),
-    "fact_payments": (("payment_id",), ("payment_id", "order_id", "_loaded_at"), ()),
-    "fact_cart_items": (("cart_item_id",), ("cart_item_id", "cart_id", "_loaded_at"), ()),
-    "dim_date": (("date_key",), ("date_key", "full_date", "year", "quarter", "month",
-                                 "month_name", "year_month", "week_of_year", "day_of_month",
-                                 "day_of_week", "day_name", "is_weekend", "_loaded_at"),
-                 ("full_date",)),
-    "daily_sales_summary": (("date_key", "channel"), ("date_key", "order_date", "channel",
-                                                      "total_orders", "net_revenue",
-                                                      "_loaded_at"), ()),
-    "product_performance": (("date_key", "variant_id"), ("date_key", "order_date", "variant_id",
-                                                         "units_sold", "net_revenue",
-                                                         "_loaded_at"), ()),
-    "customer_summary": (("customer_id",), ("customer_id", "total_orders", "net_revenue",
-                                            "_loaded_at"), ()),
-    "cart_funnel": (("date_key", "channel"), ("date_key", "cart_date", "channel", "total_carts",
-                                              "cart_value", "_loaded_at"), ()),
-    "payment_summary": (("date_key", "channel", "payment_method"),
-                        ("date_key", "order_date", "channel", "payment_method",
-                         "total_payments", "total_amount", "_loaded_at"), ()),
+# Key, unique and required columns of each table; a mart requires all its columns but some.
+KEYS = {
+    "dim_customer_address": ("address_id",), "dim_customer": ("customer_id",),
+    "dim_product": ("variant_id",), "fact_order_items": ("order_item_id",),
+    "fact_payments": ("payment_id",), "fact_cart_items": ("cart_item_id",),
+    "dim_date": ("date_key",), "daily_sales_summary": ("date_key", "channel"),
+    "product_performance": ("date_key", "variant_id"), "customer_summary": ("customer_id",),
+    "cart_funnel": ("date_key", "channel"),
+    "payment_summary": ("date_key", "channel", "payment_method"),
+}
+UNIQUE = {"dim_date": ("full_date",)}
+REQUIRED = {
+    "dim_customer_address": ("address_id", "customer_id", "_loaded_at"),
+    "dim_customer": ("customer_id", "_loaded_at"),
+    "dim_product": ("variant_id", "product_id", "_loaded_at"),
+    "fact_order_items": ("order_item_id", "order_id", "_loaded_at"),
+    "fact_payments": ("payment_id", "order_id", "_loaded_at"),
+    "fact_cart_items": ("cart_item_id", "cart_id", "_loaded_at"),
+}
+OPTIONAL = {
+    "product_performance": ("product_id", "product_name", "category_name", "brand_name"),
+    "customer_summary": ("full_name", "first_order_date", "last_order_date"),
 }
 
 
-def _all_tables(spark: SparkSession, root: str) -> dict:
-    m = _lazy_marts(spark, root)
-    m["dim_customer_address"] = silver_dim_customer_address(spark, root)
-    m["dim_product"] = silver_dim_product(spark, root)
-    return m
-
-
-def check_constraints(spark: SparkSession, root: str) -> DataFrame:
-    """Primary-key, unique and not-null rules on the silver and gold tables."""
+def check_constraints(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Primary-key, unique and not-null rules on the stored silver and gold tables."""
     from martforge.operators import checks
-    t = _all_tables(spark, root)
-    spec = [(n, t[n], k, nn, u) for n, (k, nn, u) in CONSTRAINTS.items()]
-    return checks.check_constraints(spec)
+    tables = _built_tables(spark, root)
+    rules = []
+    for name, key in KEYS.items():
+        required = REQUIRED.get(name) or [c for c in tables[name].columns
+                                          if c not in OPTIONAL.get(name, ())]
+        rules.append((name, tables[name], key, required, UNIQUE.get(name, ())))
+    return checks.check_constraints(rules, strict)
 
 
-def check_rerun_stable(spark: SparkSession, root: str) -> DataFrame:
-    """Build silver, calendar and marts twice into two stores; compare every table."""
+def check_rerun_stable(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Build silver, calendar and marts twice into two stores; compare every table's exact rows."""
     from martforge.operators import checks
-    from martforge.operators.tables import TableStore
-    from martforge.plans import warehouse
-    from martforge.session import new_work_dir
-    stores = []
-    for i in (1, 2):
-        store = TableStore(spark, new_work_dir(spark, f"rerun{i}"), RUN_ID)
-        warehouse.build_silver(spark, store, root, T, AS_OF)
-        warehouse.build_calendar(store, T)
-        warehouse.build_marts(store, T)
-        stores.append(store)
     # Order-free fingerprints are global aggregates: comparing two builds of a
     # fact needs no shuffle of its rows.
-    rows = []
-    for layer, names in (("silver", warehouse.SILVER_TABLES), ("gold", warehouse.GOLD_TABLES)):
-        for n in names:
-            for side, s in enumerate(stores):
-                fp = checks.fingerprint(s.read(layer, n).drop("_loaded_at"))
-                rows.append(fp.select(F.lit(n).alias("table_name"), F.lit(side).alias("side"),
-                                      F.concat_ws(":", F.col("rows").cast("string"),
-                                                  F.col("digest")).alias("fp")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.groupBy("table_name").agg(
-        (F.max(F.when(F.col("side") == 0, F.col("fp")))
-         == F.max(F.when(F.col("side") == 1, F.col("fp")))).alias("same"))
+    prints = []
+    for tables in (_built_tables(spark, root), _built_tables(spark, root)):
+        for name, rows in tables.items():
+            prints.append(checks.fingerprint(rows.drop("_loaded_at"), exact=True).select(
+                F.lit(name).alias("table_name"), F.struct("rows", "digest").alias("print")))
+    same = reduce(DataFrame.unionByName, prints).groupBy("table_name").agg(
+        (F.min("print") == F.max("print")).alias("same"))
+    return checks.enforce(same, strict, "same")
 
 
 # --------------------------------------------------------------------------- layouts and edits
@@ -488,7 +487,6 @@ def check_rerun_stable(spark: SparkSession, root: str) -> DataFrame:
 def store_facts_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Both line facts stored one folder per month, sorted by (time, id) inside."""
     from martforge.plans import storage
-    from martforge.session import new_work_dir
     work = new_work_dir(spark, "by-month")
     storage.store_by_month(silver_fact_order_items(spark, root), f"{work}/fact_order_items",
                            "order_datetime", "order_item_id")
@@ -498,30 +496,24 @@ def store_facts_by_month(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(storage.month_counts(spark, f"{work}/fact_cart_items", "fact_cart_items"))
 
 
-def compact_clustered_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Facts rewritten clustered for scans: by channel, by status newest first, by method and id."""
+def compact_clustered_facts(spark: SparkSession, root: str,
+                            store: TableStore | None = None) -> DataFrame:
+    """Stored facts rewritten clustered for scans: by channel, by status newest first, by method and id."""
     from martforge.plans import storage
-    from martforge.session import new_work_dir
-    work = new_work_dir(spark, "clustered")
-    plan = [
-        ("fact_order_items", silver_fact_order_items(spark, root), "channel",
-         [F.col("order_datetime").desc()]),
-        ("fact_cart_items", silver_fact_cart_items(spark, root), "cart_status",
-         [F.col("cart_created_at").desc()]),
-        ("fact_payments", silver_fact_payments(spark, root), "payment_method", ["payment_id"]),
-    ]
-    rows = [(name, storage.compact_clustered(df, f"{work}/{name}", seg, order))
-            for name, df, seg, order in plan]
-    rows.append(("fact_order_items_by_order_id",
-                 storage.lookup_copy(plan[0][1], f"{work}/fact_order_items_by_order_id",
-                                     "order_id")))
+    if store is None:
+        store = _new_store(spark, "clustered")
+        warehouse.build_silver(spark, store, root, T, AS_OF, warehouse.FACTS)
+    layouts = [("fact_order_items", "channel", [F.col("order_datetime").desc()]),
+               ("fact_cart_items", "cart_status", [F.col("cart_created_at").desc()]),
+               ("fact_payments", "payment_method", ["payment_id"])]
+    rows = [(name, storage.compact_clustered(store, "silver", name, segment, order))
+            for name, segment, order in layouts]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
 def mark_order_returned(spark: SparkSession, root: str) -> DataFrame:
     """The order line fact after marking its highest-numbered order RETURNED."""
     from martforge.plans import storage
-    from martforge.session import new_work_dir
     work = new_work_dir(spark, "mark-returned")
     path = f"{work}/fact_order_items"
     fact = silver_fact_order_items(spark, root)
@@ -535,14 +527,12 @@ def mark_order_returned(spark: SparkSession, root: str) -> DataFrame:
 
 def storage_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows and bytes on disk of the silver facts and the five marts, as built by a run."""
-    from martforge.operators.tables import TableStore
-    from martforge.plans import storage, warehouse
-    from martforge.session import new_work_dir
+    from martforge.plans import storage
     store = TableStore(spark, new_work_dir(spark, "storage"), RUN_ID)
     warehouse.build_silver(spark, store, root, T, AS_OF)
     warehouse.build_calendar(store, T)
     warehouse.build_marts(store, T)
-    names = [("silver", n) for n in ("fact_order_items", "fact_payments", "fact_cart_items")] + \
+    names = [("silver", n) for n in warehouse.FACTS] + \
         [("gold", n) for n in warehouse.GOLD_TABLES if n != "dim_date"]
     return storage.storage_report(spark, [(n, store.current_paths(layer, n)) for layer, n in names])
 
@@ -560,9 +550,6 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, root: str):
-    from martforge.operators.tables import TableStore
-    from martforge.plans import warehouse
-    from martforge.session import new_work_dir
     store = TableStore(spark, new_work_dir(spark, "warehouse"), RUN_ID)
     return store, warehouse.build(spark, store, root, T, AS_OF)
 

@@ -79,8 +79,8 @@ def check_max_timestamp(pairs: Sequence[tuple[str, str, DataFrame, DataFrame]],
 
 # --------------------------------------------------------------------------- results
 
-def _row_text(df: DataFrame) -> Column:
-    """One text per row encoding every normalised field with its length.
+def _row_text(df: DataFrame, exact: bool = False) -> Column:
+    """One text per row encoding every field, normalised unless ``exact``, with its length.
 
     A NULL field is written as ``~`` and a value as ``<length>:<text>``, so
     NULL differs from the text 'NULL' and shifted field boundaries differ.
@@ -88,20 +88,23 @@ def _row_text(df: DataFrame) -> Column:
     parts = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        norm = canonical_text(c, f.dataType)
+        norm = c.cast("string") if exact else canonical_text(c, f.dataType)
         parts.append(F.when(c.isNull(), F.lit("~"))
                      .otherwise(F.concat(F.length(norm).cast("string"), F.lit(":"), norm)))
     return F.concat_ws("|", *parts)
 
 
-def fingerprint(df: DataFrame) -> DataFrame:
-    """Order-free digest of a result: row count and a hex digest of the normalised rows.
+def fingerprint(df: DataFrame, exact: bool = False) -> DataFrame:
+    """Order-free digest of a result: row count and a hex digest of the rows.
+
+    Values are normalised first (numbers to two decimals, times to the second), or taken
+    in full with ``exact``.
 
     Each row's SHA-256 prefix is read as a number and the numbers are summed
     (not XOR-ed), so repeated rows change the digest; the sum is computed as
     an exact decimal with map-side partial sums.
     """
-    h = F.sha2(_row_text(df), 256)
+    h = F.sha2(_row_text(df, exact), 256)
     hi = F.conv(F.substring(h, 1, 15), 16, 10).cast("decimal(38,0)")
     lo = F.conv(F.substring(h, 16, 15), 16, 10).cast("decimal(38,0)")
     agg = df.select(hi.alias("hi"), lo.alias("lo")).agg(

@@ -114,8 +114,9 @@ class TableStore:
 
     def publish(self, layer: str, table: str, df: DataFrame,
                 partition_by: Sequence[str] | None = None,
-                sort_within: Sequence[str] | None = None,
-                range_by: Sequence | None = None, append: bool = False) -> int:
+                sort_within: Sequence | None = None,
+                range_by: Sequence | None = None, append: bool = False,
+                compression: str = "snappy") -> int:
         """Write ``df`` as the table's next segment and return its row count.
 
         ``append`` adds the rows to the table and never touches stored ones; otherwise
@@ -129,12 +130,12 @@ class TableStore:
         kind = "a" if append else "b"
         path = f"{base}/v{seq:010d}-{kind}-{self.run_id}-{uuid.uuid4().hex[:6]}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if range_by:
-            out = out.repartitionByRange(*range_by)
+        out = df.repartitionByRange(*range_by) if range_by else df
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
-        w = out.write.mode("errorifexists")
+        # Counted after the ranges are dealt, as finding their bounds reads the rows once more.
+        out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
+        w = out.write.mode("errorifexists").option("compression", compression)
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
@@ -178,18 +179,21 @@ class TableStore:
                 .drop("__rn", "event_seq"))
 
     @contextmanager
-    def audited(self, layer: str, table: str):
+    def audited(self, layer: str, table: str, only_failures: bool = False):
         """Record RUNNING, then SUCCESS with the counts set on the yielded dict, or FAILED.
 
         A failure is logged with its message cut to 2,000 characters and re-raised.
+        With ``only_failures`` a block that succeeds leaves no record, for steps before or
+        after a load that are no loads themselves.
         """
         attempt = uuid.uuid4().hex
         started = dt.datetime.now().replace(microsecond=0)
         base = dict(table_name=table, layer=layer, run_id=self.run_id, attempt=attempt,
                     started_at=started)
-        self._append_event(dict(base, log_id=uuid.uuid4().hex, finished_at=None,
-                                rows_extracted=None, rows_upserted=None, status="RUNNING",
-                                error_message=None, event_seq=1))
+        if not only_failures:
+            self._append_event(dict(base, log_id=uuid.uuid4().hex, finished_at=None,
+                                    rows_extracted=None, rows_upserted=None, status="RUNNING",
+                                    error_message=None, event_seq=1))
         counts: dict = {}
         try:
             yield counts
@@ -201,6 +205,8 @@ class TableStore:
                                     rows_upserted=counts.get("written"), status="FAILED",
                                     error_message=msg, event_seq=2))
             raise
+        if only_failures:
+            return
         self._append_event(dict(base, log_id=uuid.uuid4().hex,
                                 finished_at=dt.datetime.now().replace(microsecond=0),
                                 rows_extracted=counts.get("read"),

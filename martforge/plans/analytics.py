@@ -32,20 +32,6 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(is_valid_order("order_status"))
 
 
-def per_order(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per (order, keys) with the order's units and revenue on those keys."""
-    return lines.groupBy("order_id", *keys).agg(
-        F.sum("qty").alias("units"), F.sum("line_total").alias("net_revenue"))
-
-
-def orders_units_revenue(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct orders, units and net revenue per key, via a per-order pre-aggregate."""
-    return per_order(lines, keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("units").alias("units"),
-        F.sum("net_revenue").cast("decimal(22,2)").alias("net_revenue"))
-
-
 def product_dimension(spark: SparkSession, root: str, with_category: bool = False) -> DataFrame:
     """Current variants joined to current products (inner), optionally with category names."""
     variants = current(spark, root, "product_variants", ["product_id"])
@@ -91,12 +77,6 @@ def revenue_by_channel(spark: SparkSession, root: str,
     return out.select("channel", "orders", "units", "net_revenue").orderBy("channel")
 
 
-def revenue_by_channel_from_lines(lines: DataFrame) -> DataFrame:
-    """Valid revenue, units and distinct orders per channel of an order-line DataFrame."""
-    out = orders_units_revenue(valid_lines(lines), ["channel"])
-    return out.select("channel", "orders", "units", "net_revenue").orderBy("channel")
-
-
 def monthly_revenue(spark: SparkSession, root: str,
                     lines: DataFrame | None = None) -> DataFrame:
     """Valid net revenue and distinct orders per calendar month of the order time."""
@@ -231,19 +211,6 @@ def recent_revenue_by_channel(spark: SparkSession, root: str, days: int = 7,
     return out.select("channel", "net_revenue", "orders").orderBy("channel")
 
 
-def _day_channel(lines: DataFrame) -> DataFrame:
-    return (valid_lines(lines).withColumn("day", to_day("order_datetime"))
-            .groupBy("day", "channel")
-            .agg(F.sum("line_total").cast("decimal(38,6)").alias("net_revenue"),
-                 F.sum("qty").cast("bigint").alias("units"),
-                 F.count(F.lit(1)).alias("lines")))
-
-
-def daily_channel_revenue_from_lines(lines: DataFrame) -> DataFrame:
-    """Valid revenue, units and line count per (day, channel) of any order-line DataFrame."""
-    return _day_channel(lines).orderBy("day", "channel")
-
-
 def daily_channel_revenue(spark: SparkSession, root: str,
                           lines: DataFrame | None = None) -> DataFrame:
     """Valid revenue, units and line count per (day, channel), from the order lines."""

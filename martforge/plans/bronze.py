@@ -221,7 +221,8 @@ def load_in_runs(spark: SparkSession, store: TableStore, root: str, name: str,
     sees only the batches landed in its window, as a scheduled load would.
     """
     spec = SPECS[name]
-    src = scan_table(spark, root, spec.source)
+    with store.audited(LAYER, spec.target, only_failures=True):
+        src = scan_table(spark, root, spec.source)
     if spec.strategy == "full_reload" or runs <= 1:
         load(store, spec, src, load_time)
         return

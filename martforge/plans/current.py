@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from martforge.operators.relational import earliest_per_key, latest_per_key
 from martforge.sources.landed import scan_table
@@ -40,10 +41,15 @@ def current(spark: SparkSession, root: str, name: str,
     """One row per key of a landed table, at its current version.
 
     ``columns`` limits the output (keys are always kept); Catalyst prunes the
-    Parquet scan to them plus the ordering columns.
+    Parquet scan to them plus the ordering columns.  Columns of fixed width are picked by
+    a hash aggregate, which sorts nothing; rows of one key and load time are copies.
     """
     keys, which = CURRENT_VERSION[name]
     df = scan_table(spark, root, name)
+    if columns is not None:
+        picked = [c for c in dict.fromkeys(columns) if c not in keys]
+        if picked and not any(df.schema[c].dataType == StringType() for c in picked):
+            return _pick_by_load_time(df, keys, picked, which)
     pick = earliest_per_key if which == "earliest" else latest_per_key
     out = pick(df, list(keys))
     if columns is None:
@@ -52,17 +58,12 @@ def current(spark: SparkSession, root: str, name: str,
     return out.select(*wanted)
 
 
-def order_lines(spark: SparkSession, root: str, line_columns: Sequence[str],
-                header_columns: Sequence[str] = HEADER_COLUMNS) -> DataFrame:
-    """Current order lines joined to their current order header.
-
-    Lines without a header drop.  The result is hash-partitioned on
-    ``order_id`` (the join key), so per-order grouping that follows needs no
-    further shuffle.
-    """
-    lines = current(spark, root, "order_items", ["order_id", *line_columns])
-    headers = current(spark, root, "shop_orders", list(header_columns))
-    return lines.join(headers, "order_id", "inner")
+def _pick_by_load_time(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                       which: str) -> DataFrame:
+    """Each key's values at its earliest or latest load time; an unknown load time comes last."""
+    pick, unknown = (F.min_by, "9999-12-31") if which == "earliest" else (F.max_by, "0001-01-01")
+    at = F.coalesce("_ingested_at", F.lit(unknown).cast("timestamp_ntz"))
+    return df.groupBy(*keys).agg(*[pick(c, at).alias(c) for c in columns])
 
 
 LINE_SUMS = ("qty", "line_total")
@@ -96,14 +97,6 @@ def fact_to_order_grain(fact: DataFrame, line_keys: Sequence[str] = (),
         *[F.sum(c).alias(c) for c in sums], F.count(F.lit(1)).alias("lines"))
 
 
-def cart_lines(spark: SparkSession, root: str, line_columns: Sequence[str],
-               cart_columns: Sequence[str] = CART_COLUMNS) -> DataFrame:
-    """Current cart lines joined to their current cart; lines of unknown carts drop."""
-    lines = current(spark, root, "cart_items", ["cart_id", *line_columns])
-    carts = current(spark, root, "carts", list(cart_columns))
-    return lines.join(carts, "cart_id", "inner")
-
-
 def cart_totals(spark: SparkSession, root: str,
                 cart_columns: Sequence[str] = CART_COLUMNS) -> DataFrame:
     """Current cart lines summed per cart (items, value, line count), joined to the current cart.

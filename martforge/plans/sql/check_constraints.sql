@@ -425,6 +425,22 @@ SELECT 'daily_sales_summary', 'not_null', 'total_orders', CAST((SELECT count(*)
 UNION ALL
 SELECT 'daily_sales_summary', 'not_null', 'net_revenue', CAST((SELECT count(*) FROM t_daily_sales_summary WHERE net_revenue IS NULL) AS BIGINT)
 UNION ALL
+SELECT 'daily_sales_summary', 'not_null', 'total_items_sold', CAST((SELECT count(*) FROM t_daily_sales_summary WHERE total_items_sold IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'daily_sales_summary', 'not_null', 'gross_revenue', CAST((SELECT count(*) FROM t_daily_sales_summary WHERE gross_revenue IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'daily_sales_summary', 'not_null', 'total_discount', CAST((SELECT count(*) FROM t_daily_sales_summary WHERE total_discount IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'daily_sales_summary', 'not_null', 'total_tax', CAST((SELECT count(*) FROM t_daily_sales_summary WHERE total_tax IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'daily_sales_summary', 'not_null', 'cancelled_orders', CAST((SELECT count(*) FROM t_daily_sales_summary WHERE cancelled_orders IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'daily_sales_summary', 'not_null', 'cancelled_revenue', CAST((SELECT count(*) FROM t_daily_sales_summary WHERE cancelled_revenue IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'daily_sales_summary', 'not_null', 'returned_orders', CAST((SELECT count(*) FROM t_daily_sales_summary WHERE returned_orders IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'daily_sales_summary', 'not_null', 'returned_revenue', CAST((SELECT count(*) FROM t_daily_sales_summary WHERE returned_revenue IS NULL) AS BIGINT)
+UNION ALL
 SELECT 'daily_sales_summary', 'not_null', '_loaded_at', CAST((SELECT count(*) FROM t_daily_sales_summary WHERE _loaded_at IS NULL) AS BIGINT)
 UNION ALL
 SELECT 'product_performance' AS table_name, 'primary_key' AS rule, 'date_key,variant_id' AS column_name,
@@ -441,6 +457,22 @@ SELECT 'product_performance', 'not_null', 'units_sold', CAST((SELECT count(*) FR
 UNION ALL
 SELECT 'product_performance', 'not_null', 'net_revenue', CAST((SELECT count(*) FROM t_product_performance WHERE net_revenue IS NULL) AS BIGINT)
 UNION ALL
+SELECT 'product_performance', 'not_null', 'total_orders', CAST((SELECT count(*) FROM t_product_performance WHERE total_orders IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'product_performance', 'not_null', 'gross_revenue', CAST((SELECT count(*) FROM t_product_performance WHERE gross_revenue IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'product_performance', 'not_null', 'total_discount', CAST((SELECT count(*) FROM t_product_performance WHERE total_discount IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'product_performance', 'not_null', 'total_tax', CAST((SELECT count(*) FROM t_product_performance WHERE total_tax IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'product_performance', 'not_null', 'cancelled_orders', CAST((SELECT count(*) FROM t_product_performance WHERE cancelled_orders IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'product_performance', 'not_null', 'cancelled_revenue', CAST((SELECT count(*) FROM t_product_performance WHERE cancelled_revenue IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'product_performance', 'not_null', 'returned_orders', CAST((SELECT count(*) FROM t_product_performance WHERE returned_orders IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'product_performance', 'not_null', 'returned_revenue', CAST((SELECT count(*) FROM t_product_performance WHERE returned_revenue IS NULL) AS BIGINT)
+UNION ALL
 SELECT 'product_performance', 'not_null', '_loaded_at', CAST((SELECT count(*) FROM t_product_performance WHERE _loaded_at IS NULL) AS BIGINT)
 UNION ALL
 SELECT 'customer_summary' AS table_name, 'primary_key' AS rule, 'customer_id' AS column_name,
@@ -453,6 +485,16 @@ SELECT 'customer_summary', 'not_null', 'total_orders', CAST((SELECT count(*) FRO
 UNION ALL
 SELECT 'customer_summary', 'not_null', 'net_revenue', CAST((SELECT count(*) FROM t_customer_summary WHERE net_revenue IS NULL) AS BIGINT)
 UNION ALL
+SELECT 'customer_summary', 'not_null', 'total_items', CAST((SELECT count(*) FROM t_customer_summary WHERE total_items IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'customer_summary', 'not_null', 'cancelled_orders', CAST((SELECT count(*) FROM t_customer_summary WHERE cancelled_orders IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'customer_summary', 'not_null', 'cancelled_revenue', CAST((SELECT count(*) FROM t_customer_summary WHERE cancelled_revenue IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'customer_summary', 'not_null', 'returned_orders', CAST((SELECT count(*) FROM t_customer_summary WHERE returned_orders IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'customer_summary', 'not_null', 'returned_revenue', CAST((SELECT count(*) FROM t_customer_summary WHERE returned_revenue IS NULL) AS BIGINT)
+UNION ALL
 SELECT 'customer_summary', 'not_null', '_loaded_at', CAST((SELECT count(*) FROM t_customer_summary WHERE _loaded_at IS NULL) AS BIGINT)
 UNION ALL
 SELECT 'cart_funnel' AS table_name, 'primary_key' AS rule, 'date_key,channel' AS column_name,
@@ -469,6 +511,22 @@ SELECT 'cart_funnel', 'not_null', 'total_carts', CAST((SELECT count(*) FROM t_ca
 UNION ALL
 SELECT 'cart_funnel', 'not_null', 'cart_value', CAST((SELECT count(*) FROM t_cart_funnel WHERE cart_value IS NULL) AS BIGINT)
 UNION ALL
+SELECT 'cart_funnel', 'not_null', 'active_carts', CAST((SELECT count(*) FROM t_cart_funnel WHERE active_carts IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'cart_funnel', 'not_null', 'abandoned_carts', CAST((SELECT count(*) FROM t_cart_funnel WHERE abandoned_carts IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'cart_funnel', 'not_null', 'converted_carts', CAST((SELECT count(*) FROM t_cart_funnel WHERE converted_carts IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'cart_funnel', 'not_null', 'converted_carts_linked', CAST((SELECT count(*) FROM t_cart_funnel WHERE converted_carts_linked IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'cart_funnel', 'not_null', 'expired_carts', CAST((SELECT count(*) FROM t_cart_funnel WHERE expired_carts IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'cart_funnel', 'not_null', 'items_in_carts', CAST((SELECT count(*) FROM t_cart_funnel WHERE items_in_carts IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'cart_funnel', 'not_null', 'abandoned_cart_value', CAST((SELECT count(*) FROM t_cart_funnel WHERE abandoned_cart_value IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'cart_funnel', 'not_null', 'converted_cart_value', CAST((SELECT count(*) FROM t_cart_funnel WHERE converted_cart_value IS NULL) AS BIGINT)
+UNION ALL
 SELECT 'cart_funnel', 'not_null', '_loaded_at', CAST((SELECT count(*) FROM t_cart_funnel WHERE _loaded_at IS NULL) AS BIGINT)
 UNION ALL
 SELECT 'payment_summary' AS table_name, 'primary_key' AS rule, 'date_key,channel,payment_method' AS column_name,
@@ -487,6 +545,22 @@ SELECT 'payment_summary', 'not_null', 'total_payments', CAST((SELECT count(*) FR
 UNION ALL
 SELECT 'payment_summary', 'not_null', 'total_amount', CAST((SELECT count(*) FROM t_payment_summary WHERE total_amount IS NULL) AS BIGINT)
 UNION ALL
+SELECT 'payment_summary', 'not_null', 'success_payments', CAST((SELECT count(*) FROM t_payment_summary WHERE success_payments IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'payment_summary', 'not_null', 'failed_payments', CAST((SELECT count(*) FROM t_payment_summary WHERE failed_payments IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'payment_summary', 'not_null', 'pending_payments', CAST((SELECT count(*) FROM t_payment_summary WHERE pending_payments IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'payment_summary', 'not_null', 'refunded_payments', CAST((SELECT count(*) FROM t_payment_summary WHERE refunded_payments IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'payment_summary', 'not_null', 'success_amount', CAST((SELECT count(*) FROM t_payment_summary WHERE success_amount IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'payment_summary', 'not_null', 'failed_amount', CAST((SELECT count(*) FROM t_payment_summary WHERE failed_amount IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'payment_summary', 'not_null', 'pending_amount', CAST((SELECT count(*) FROM t_payment_summary WHERE pending_amount IS NULL) AS BIGINT)
+UNION ALL
+SELECT 'payment_summary', 'not_null', 'refunded_amount', CAST((SELECT count(*) FROM t_payment_summary WHERE refunded_amount IS NULL) AS BIGINT)
+UNION ALL
 SELECT 'payment_summary', 'not_null', '_loaded_at', CAST((SELECT count(*) FROM t_payment_summary WHERE _loaded_at IS NULL) AS BIGINT)
 )
 SELECT table_name, rule, column_name, violations, violations = 0 AS ok FROM v

@@ -4,10 +4,10 @@
   target's columns, then verifies row counts and latest timestamps.
 * ``store_by_month`` writes a fact split by the month of its time column,
   sorted by (time, id) inside each month, so time-range reads prune months.
-* ``compact_clustered`` rewrites a fact grouped by a segment column and sorted
-  for scans, in fewer, larger zstd Parquet files.
+* ``compact_clustered`` replaces a stored fact by zstd Parquet files grouped by a
+  segment column and sorted for scans.
 * ``mark_order_returned`` edits one order in a month-partitioned fact and
-  rewrites only the month folders that hold it, swapping each in by rename.
+  overwrites only the months that hold it.
 * ``storage_report`` reports rows and bytes on disk per stored table.
 * ``paged_scan`` splits a table into key-ordered pages of a fixed size.
 """
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from martforge.functions.exprs import month_start
 from martforge.operators import checks
 from martforge.operators.relational import conform
+from martforge.operators.tables import TableStore
 
 EXPORT_DROP = ("pan", "gstin", "_loaded_at")
 
@@ -91,19 +92,16 @@ def month_counts(spark: SparkSession, path: str, table_name: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- clustering
 
-def compact_clustered(df: DataFrame, path: str, segment: str, order: Sequence,
-                      files_hint: int | None = None) -> int:
-    """Rewrite a table grouped by ``segment`` and sorted by ``order`` within each group.
+def compact_clustered(store: TableStore, layer: str, table: str, segment: str, order: Sequence) -> int:
+    """Replace a stored table by the same rows grouped by ``segment`` and sorted by ``order`` in each group.
 
     Range partitioning on (segment, order) keeps each segment's rows together
     and sorted, so Parquet row-group statistics prune well on both columns.
-    Returns the rows written.
+    Readers see the old files until the new ones are complete.  Returns the rows written.
     """
     cols = [F.col(segment)] + [F.col(o) if isinstance(o, str) else o for o in order]
-    out = df.repartitionByRange(files_hint, *cols) if files_hint else df.repartitionByRange(*cols)
-    out.sortWithinPartitions(*cols).write.mode("errorifexists") \
-        .option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    return store.rebuild(layer, table, lambda: store.read(layer, table), range_by=cols,
+                         sort_within=cols, compression="zstd")
 
 
 def lookup_copy(df: DataFrame, path: str, key: str, files_hint: int | None = None) -> int:

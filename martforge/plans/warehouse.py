@@ -2,12 +2,14 @@
 
 Phases run in order and each table is published atomically under an audit
 record; an exception stops the run, so a failed phase blocks every later one
-while the failed table keeps its previous contents.  Marts read the silver
-tables as published, so every layer is built from what the layer below holds.
+while the failed table keeps its previous contents.  Silver tables are built
+from the landed tables, marts from the silver tables as published.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from martforge.plans import bronze, gold, silver
 
 SILVER_TABLES = ("dim_customer_address", "dim_customer", "dim_product", "fact_order_items",
                  "fact_payments", "fact_cart_items")
+FACTS = ("fact_order_items", "fact_payments", "fact_cart_items")
 GOLD_TABLES = ("dim_date", "daily_sales_summary", "product_performance", "customer_summary",
                "cart_funnel", "payment_summary")
 
@@ -44,9 +47,13 @@ def read_silver(store: TableStore, name: str) -> DataFrame:
     return df.drop(part[0]) if part else df
 
 
-def build_silver(spark: SparkSession, store: TableStore, root: str, loaded_at, as_of) -> dict:
+def build_silver(spark: SparkSession, store: TableStore, root: str, loaded_at, as_of,
+                 names: Sequence[str] = SILVER_TABLES) -> dict:
+    """Build the named silver tables, line facts by month; returns their row counts."""
     rows = {}
-    for name, build in silver_builders(spark, root, loaded_at, as_of).items():
+    builders = silver_builders(spark, root, loaded_at, as_of)
+    for name in names:
+        build = builders[name]
         part = MONTH_PARTITION.get(name)
         if part:
             col, ts = part
@@ -63,11 +70,16 @@ def build_silver(spark: SparkSession, store: TableStore, root: str, loaded_at, a
 
 
 def build_calendar(store: TableStore, loaded_at) -> int:
-    """Extend the calendar with missing days only; existing days are never rewritten."""
+    """The calendar of the years that the stored facts span; returns its number of days."""
+    extend_calendar(store, gold.dim_date(read_silver(store, "fact_order_items"),
+                                         read_silver(store, "fact_cart_items"),
+                                         read_silver(store, "fact_payments"), None, loaded_at))
+    return store.read("gold", "dim_date").count()
+
+
+def extend_calendar(store: TableStore, days: DataFrame) -> None:
+    """Add the days that the stored calendar lacks; existing days are never rewritten."""
     existing = store.read("gold", "dim_date")
-    days = gold.dim_date(read_silver(store, "fact_order_items"),
-                         read_silver(store, "fact_cart_items"),
-                         read_silver(store, "fact_payments"), None, loaded_at)
     if existing is None:
         store.rebuild("gold", "dim_date", lambda: days)
     else:
@@ -75,7 +87,6 @@ def build_calendar(store: TableStore, loaded_at) -> int:
             missing = days.join(existing.select("date_key"), "date_key", "left_anti")
             n = store.publish("gold", "dim_date", missing, append=True)
             counts.update(read=n, written=n)
-    return store.read("gold", "dim_date").count()
 
 
 def build_marts(store: TableStore, loaded_at) -> dict:
@@ -119,7 +130,8 @@ def build(spark: SparkSession, store: TableStore, root: str, loaded_at, as_of,
     out.append(("gold", "dim_date", build_calendar(store, loaded_at)))
     for name, n in build_marts(store, loaded_at).items():
         out.append(("gold", name, n))
-    run_checks(spark, store, root, strict)
+    with store.audited("gold", "reconciliation", only_failures=True):
+        run_checks(spark, store, root, strict)
     schema = "layer string, table_name string, rows bigint"
     return spark.createDataFrame(out, schema)
 
