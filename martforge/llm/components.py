@@ -12,12 +12,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of the stored links (a, b); the root is the component's least node.
 
     Each pass joins every node's larger neighbours to its least neighbour, then its smaller
-    ones, until all links point at roots; a few passes do even for long chains.  Nodes
-    linked only to themselves are left out.  A node with many neighbours is never gathered:
-    passes use only minimums and joins.
+    ones, until all links point at roots; a few passes do even for long chains, and links
+    that point at roots from the start take none.  Nodes linked only to themselves are left
+    out.  A node with many neighbours is never gathered: passes use only minimums and joins.
     """
-    links, seen = links.filter("a <> b").select("a", "b"), None
-    while True:
+    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    while not _point_at_roots(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least"))
         large = both.join(least, "a").filter("b > a").select(
@@ -26,9 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(large.join(least, "a").select(
             F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
             F.col("least").alias("b")), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == seen:
-            break
-        seen = now
     pairs = F.explode(F.array("a", "b")).alias("node")
     return links.select(pairs, F.col("b").alias("root")).distinct()
+
+
+def _point_at_roots(links: DataFrame) -> bool:
+    """Whether every node has one target, where targets count as their own."""
+    targets = links.union(links.select("b", "b")).groupBy("a").agg(
+        (F.min("b") < F.max("b")).alias("several"))
+    return not targets.agg(F.max("several")).first()[0]
