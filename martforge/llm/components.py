@@ -9,14 +9,15 @@ from martforge.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of the stored links (a, b); the root is the component's least node.
+    """(node, root) for every node of the links (a, b); the root is the component's least node.
 
     Each pass joins every node's larger neighbours to its least neighbour, then its smaller
     ones, until all links point at roots; a few passes do even for long chains, and links
     that point at roots from the start take none.  Nodes linked only to themselves are left
     out.  A node with many neighbours is never gathered: passes use only minimums and joins.
     """
-    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stored(links.filter("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "distinct-links")
     while not _point_at_roots(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least"))

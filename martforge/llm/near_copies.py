@@ -249,8 +249,8 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     members, crowded = _split_buckets(
         distinct.select("key", "sketch", F.explode("buckets").alias("bucket")))
     # With keys in order, a bucket's texts link to its least key, which buckets often share.
-    proposed = stored(members.repartition("bucket").sortWithinPartitions("bucket", "key").mapInArrow(
-        _proposed, "a long, b long").union(crowded), "proposed-links")
+    proposed = members.repartition("bucket").sortWithinPartitions("bucket", "key").mapInArrow(
+        _proposed, "a long, b long").union(crowded)
     groups = connected_components(proposed)
 
     links, roots = _exact_links(texts, distinct, groups)
