@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from martforge.llm.components import connected_components
 from martforge.llm.storage import stored
@@ -75,6 +76,22 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["id", "key", "buckets", "sketch"])
 
 
+@F.arrow_udf(LongType())
+def _text_key(texts: pa.Array) -> pa.Array:
+    """The hash of each text's words; null for null texts and texts without words."""
+    keys = [pa.array([], pa.int64())]
+    for part in slices(iter([pa.record_batch([texts], ["text"])])):
+        words, first = word_hashes(*text_bytes(part.column("text")))
+        keys.append(pa.array(sequence_hashes(words, first).view(np.int64), mask=np.diff(first) == 0))
+    return pa.concat_arrays(keys)
+
+
+def _first_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """One row for each key.  Tasks drop the others before rows are dealt by key, so no key is crowded."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last()))
+    return rows.withColumn("_row", place).filter("_row = 1").drop("_row")
+
+
 def grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Rows sorted by an integer key, cut into one batch for each key that has several rows."""
     rest: list[pa.RecordBatch] = []
@@ -238,7 +255,18 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Repeated rows are copies.  Rows without an id take their class's id.  Other columns are
     ignored.
     """
-    texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    signed, classes = _classes(documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")))
+    least = classes.groupBy("root").agg(F.min("id").alias("class_id"))
+    classes = classes.join(least, "root").select("key", "class_id", "n_links", "n_copies")
+    return signed.select("id", "key").join(classes, "key", "left").select(
+        F.col("id").alias(doc_id),
+        F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("n_copies", F.lit(1)).cast("long").alias("n_copies"))
+
+
+def _classes(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows (id, key) of all texts, and each different text's (key, id, n_copies, n_links, root)."""
     id_type = texts.schema["id"].dataType.simpleString()
     signed = stored(texts.mapInArrow(
         _signed, f"id {id_type}, key long, buckets array<long>, sketch binary"), "signed-texts")
@@ -253,30 +281,22 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
         _proposed, "a long, b long").union(crowded)
     groups = connected_components(proposed)
 
-    links, roots = _exact_links(texts, distinct, groups)
-    classes = distinct.join(links, "key", "left").join(roots, "key", "left").select(
+    links, roots = _exact_links(texts, groups)
+    return signed, distinct.join(links, "key", "left").join(roots, "key", "left").select(
         "key", "id", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("root", "key").alias("root"))
-    least = classes.groupBy("root").agg(F.min("id").alias("class_id"))
-    classes = classes.join(least, "root").select("key", "class_id", "n_links", "n_copies")
-    return signed.select("id", "key").join(classes, "key", "left").select(
-        F.col("id").alias(doc_id),
-        F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("n_copies", F.lit(1)).cast("long").alias("n_copies"))
 
 
-def _exact_links(texts: DataFrame, distinct: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _exact_links(texts: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Compare the texts of each proposed group; returns (key, n_links) and (key, root).
 
     A group larger than a block is dealt into blocks, and every two blocks meet in one cell.
     """
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    wanted = groups.join(sizes, "root").withColumnRenamed("node", "key").join(
-        distinct.select("key", "id"), "key").select(
-        F.col("id").alias("of"), "key", "root", "parts",
-        F.pmod(F.xxhash64("key"), "parts").alias("part"))
-    cells = texts.join(wanted, F.col("id").eqNullSafe(F.col("of"))).withColumn(
+    wanted = groups.join(sizes, "root").select(
+        F.col("node").alias("key"), "root", "parts", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+    distinct = _first_rows(texts.withColumn("key", _text_key("text")).filter("key is not null"), "key", "id")
+    cells = distinct.join(wanted, "key").withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
         F.xxhash64("root", F.least("part", "other"), F.greatest("part", "other")).alias("cell"),
         (F.col("part") != F.col("other")).alias("crossed"), "part", "key", "text")
@@ -288,9 +308,16 @@ def _exact_links(texts: DataFrame, distinct: DataFrame, groups: DataFrame) -> tu
 
 
 def drop_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with one row of each class: the one with the least id; all columns stay."""
-    kept = near_copies(documents, doc_id, text).filter(
-        F.col(doc_id).eqNullSafe(F.col("class_id"))).select(F.col(doc_id).alias("_kept")).distinct()
-    one = F.row_number().over(Window.partitionBy(doc_id).orderBy(doc_id))
-    return documents.join(kept, documents[doc_id].eqNullSafe(kept["_kept"]), "left_semi").withColumn(
-        "_row", one).filter("_row = 1").drop("_row")
+    """The documents with one row of each class: the one with the least id; all columns stay.
+
+    Rows without an id come after those with one, and are told apart by their words.  Of texts
+    without words, one row stays for each id, and all rows without an id.
+    """
+    _, classes = _classes(documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")))
+    kept = classes.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("least")).select(
+        F.col("least.key").alias("_key"))
+    keyed = documents.withColumn("_key", _text_key(text))
+    wordless = keyed.filter("_key is null")
+    distinct = _first_rows(keyed.filter("_key is not null"), "_key", doc_id).join(kept, "_key", "left_semi")
+    return _union([distinct, _first_rows(wordless.filter(F.col(doc_id).isNotNull()), doc_id, doc_id),
+                   wordless.filter(F.col(doc_id).isNull())]).drop("_key")

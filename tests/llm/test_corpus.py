@@ -80,6 +80,19 @@ def test_near_copies_match_brute_force(spark, odd, empty):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_near_copies_without_ids_are_told_apart_by_their_words(spark, odd):
+    texts = [prose(k, 40) for k in range(6)]
+    rows = [(None, t) for t in texts[:4]] + [(None, texts[0].upper()), (7, texts[1]), (8, texts[4]), (8, texts[5]),
+                                             (None, None), (None, ""), (9, ""), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, (r.text or "").lower()) for r in near_copies.drop_near_copies(docs).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(None, texts[0]), (7, texts[1]), (None, texts[2]), (None, texts[3]), (8, texts[4]), (8, texts[5]),
+         (None, ""), (None, ""), (9, "")], key=str)
+    kept = near_copies.drop_near_copies(odd)
+    assert kept.columns == odd.columns and kept.count() == len(ODD)
+
+
 def test_passages_match_brute_force(spark, odd, empty):
     items = [(1, prose(1, 30)), (2, "Two words"), (3, None), (4, "..."), (None, prose(4, 12)), (1, prose(5, 10))]
     texts = [items[0][1], "x " + " ".join(items[0][1].split()[4:15]) + " y", "say TWO, words two words",
