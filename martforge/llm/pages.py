@@ -2,12 +2,12 @@
 
 Every page is parsed into blocks of text.  Each box of a page (a division, section, menu,
 ...) has a hash of its whole subtree, and Spark counts on how many different pages of
-a host each box occurs.  Boxes that recur across the host are its template and go with all
-they hold.  Elements whose tag or class names them as menus, adverts, comments and the like
+a host each box occurs.  Boxes on a large share of the host's pages are its template and go
+with all they hold.  Elements whose tag or class names them as menus, adverts, comments and the like
 go on any page, also on hosts with too few pages to compare.
 
-Headings and paragraphs of an article are never taken for a template: different articles
-may well share a sentence.
+Nothing in an article is ever taken for a template, nor is a box around it: different
+articles may well share a passage, and the same text may stand under several headlines.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from martforge.llm.storage import stored
 
-#: A box on at least so many different pages of a host is part of its template.
+#: A box on at least this share of a host's different pages, and on so many, is part of its template.
+TEMPLATE_SHARE = 0.3
 TEMPLATE_PAGES = 10
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -31,8 +32,6 @@ REMOVED = frozenset(
     "head script style noscript template nav header footer aside form button select textarea "
     "iframe object svg canvas dialog menu".split())
 BOXES = frozenset("div section nav aside header footer form ul ol table menu details".split())
-#: Boxes that are ordinary content inside an article.
-ARTICLE_CONTENT = frozenset("ul ol table details".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
     "ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -48,22 +47,27 @@ _ENDED_BY_BLOCK = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6"))
 _SIBLINGS = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dd", ("dl",)), "dd": ("dt", ("dl",)),
              "tr": ("tr", ("table",)), "td": ("td", ("tr", "table")), "option": ("option", ("select",))}
 _NAME = re.compile("[a-z]+")
+#: Classes and ids of elements that hold an article's text where no article tag does.
+_ARTICLE_TEXT = re.compile(r"(?<![a-z])(?:article|entry|post|story)[-_]*(?:body|content|text)(?![a-z])")
 
 
 class _Element:
-    __slots__ = ("tag", "removed", "article", "digest", "box")
+    __slots__ = ("tag", "removed", "article", "own_text", "digest", "box")
 
-    def __init__(self, tag: str, removed: bool, article: bool, box: int):
-        self.tag, self.removed, self.article, self.box = tag, removed, article, box
+    def __init__(self, tag: str, removed: bool, article: bool, own_text: bool, box: int):
+        self.tag, self.removed, self.article, self.own_text, self.box = tag, removed, article, own_text, box
         self.digest = xxhash.xxh64(tag)
 
 
 class PageParser(HTMLParser):
-    """Collects blocks of text with the boxes around them, and every box's subtree hash."""
+    """Collects blocks of text with the boxes around them, and every box's subtree hash.
+
+    Blocks of an article's text have no boxes, so that no template takes them.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", False, False, -1)]
+        self.open = [_Element("", False, False, False, -1)]
         self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
         self.boxes: list[int] = []
         self.text: list[str] = []
@@ -73,8 +77,8 @@ class PageParser(HTMLParser):
             text = " ".join("".join(self.text).split())
             self.text = []
             if text:
-                self.blocks.append((text, self.open[-1].article,
-                                    tuple(e.box for e in self.open if e.box >= 0)))
+                around = () if self.open[-1].own_text else tuple(e.box for e in self.open if e.box >= 0)
+                self.blocks.append((text, self.open[-1].article, around))
 
     def _close(self, place: int) -> None:
         """End the open elements from a place on, the innermost first."""
@@ -116,11 +120,14 @@ class PageParser(HTMLParser):
             k == "hidden" or k == "role" and v in REMOVED_ROLES for k, v in attrs)
             or tag not in ("html", "body", "main") and not named.isdisjoint(REMOVED_NAMES))
         article = above.article or tag == "article" and not removed
+        own_text = above.own_text or article or any(
+            k == "itemprop" and v == "articleBody" or k in ("class", "id") and v and _ARTICLE_TEXT.search(v.lower())
+            for k, v in attrs)
         box = -1
-        if tag in BOXES and not (article and tag in ARTICLE_CONTENT):
+        if tag in BOXES and not own_text:
             box = len(self.boxes)
             self.boxes.append(0)
-        self.open.append(_Element(tag, removed, article, box))
+        self.open.append(_Element(tag, removed, article, own_text, box))
 
     def handle_endtag(self, tag: str) -> None:
         if place := self._last_open((tag,), () if tag in ("article", "body", "html") else ("article",)):
@@ -184,8 +191,11 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[^:/]*://([^/?#]*)", 1))
     parsed = parsed.withColumn("host", host)
 
+    sizes = parsed.select("host", "body").distinct().groupBy("host").agg(
+        F.count("*").alias("pages")).filter(F.col("pages") >= TEMPLATE_PAGES)
     template = parsed.select("host", "body", F.explode("boxes").alias("box")).distinct().groupBy(
-        "host", "box").count().filter(F.col("count") >= TEMPLATE_PAGES).select("host", "box")
+        "host", "box").count().filter(F.col("count") >= TEMPLATE_PAGES).join(sizes, "host").filter(
+        F.col("count") >= TEMPLATE_SHARE * F.col("pages")).select("host", "box")
     # Only pages whose remaining text lies in boxes need to be looked up.
     boxed = F.exists("blocks", lambda b: F.size(b["boxes"]) > 0)
     around = parsed.filter(boxed).select("host", "body", F.explode(F.array_distinct(

@@ -230,6 +230,20 @@ def test_page_text(spark):
     assert got[20] == "A\nx y\nz" and got[21] == got[22] == "" and got[23].startswith("<open")
 
 
+def test_text_under_several_headlines_stays(spark):
+    # Made-up pages: on a large host, ten share a text; on small ones, all do, in an article's own elements.
+    menu, shared = "<div><p>On all pages</div>", "<p>The same report"
+    rows = [(i, "http://large.example/", f"{menu}<h1>Title {i}</h1><div>{shared if i < 10 else f'<p>Report {i}'}</div>")
+            for i in range(50)]
+    for k, (start, end) in enumerate([("<article>", "</article>"), ("<div class=entry-content>", "</div>")]):
+        rows += [(100 * (k + 1) + i, f"http://small{k}.example/",
+                  f"{start}<h1>Title {i}</h1><div>{shared}</div>{end}" if k == 0 else
+                  f"<h1>Title {i}</h1><section>{start}<div>{shared}</div>{end}</section>") for i in range(12)]
+    got = {r.page_id: r.text for r in pages.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == got[103] == got[203] == "Title 3\nThe same report" and got[30] == "Title 30\nReport 30"
+
+
 def test_licences(spark, odd, empty):
     mit = "The MIT License (MIT)\n\nCopyright (c) 2020 Somebody\n\n" + licences.KNOWN["MIT"][0].upper()
     rows = spark.createDataFrame([(1, mit), (2, "Some text.\nlicenced under the Apache License - version 2.0"),
