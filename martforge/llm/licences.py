@@ -90,9 +90,64 @@ KNOWN = {
     "CC0-1.0": ["Licensed under CC0 1.0.", "Released under CC0 1.0."],
 }
 
+#: Digests of licences too long to hold here: each text with and without its appendix on how to apply it,
+#: and in the wordings and with the postal addresses it has been published with.
+WHOLE_TEXTS = {
+    "Apache-2.0": (
+        "0df71e5e48053605450c733cf786d715 2c55966bcecfafc1c7ed9f4e04066370 6ca5cf595215278db3dfd58bb3ddb8a2 "
+        "8966895ce48fee67a3b5b8cfb4e54c01 bae07e7d18895866af967e951d90f189 d0ca8fc9924655bc090b9e6ce35cb9a5 "
+        "e5e8c9862f071d712502f30c0f211646 f59ee53eff8b79e39a9ab39aaed53009 fe5eea322c80934b1678e8b0d80c12cb"),
+    "BSD-3-Clause": (
+        "1fe403cf40c611de26f2237acb66e0e0"),
+    "CC0-1.0": (
+        "3f9c5168a968165808d071b5edf3c0ba 5b6af46d485e64612bfd0783a5f89b9a"),
+    "GFDL-1.2": (
+        "d38afac187e6e63c977f2725d19c9e21"),
+    "GFDL-1.3": (
+        "254e48777c40969f10b56ebff1b20558"),
+    "GPL-1.0": (
+        "5484ee9c15dfb5d0604d6559530b7a1b af7b0d4d508246a2bfd13e0c6078836a c2312f4d153b26a0ee4e6c0853945305"),
+    "GPL-2.0": (
+        "11580a7620d50e062dff4d5eca8800ec 1ebd05de39b4e076f83cee9c8745df10 28ec823e08e1f09c3e67227d5e1f4645 "
+        "4bf85d677f7c5282ab11459c148fbed2 5054096e4751918eaac073f299feee72 627b956aaa8c3643d49decd4581f79e9 "
+        "7934c3bc187c8a9bc3967036d5427ce5 7c8257557daecbae766e2fb5bf88f059 80271ba0c2cfdebc015ae6d4a55fedb8 "
+        "81869a4b2ee7e4970b615c0cbce4aec1 8226082e5d19e8efde0b54bc171cffa9 93ea2df1f9e5e8157925c1608e905482 "
+        "a9a9e9dc94d556e358be4560f8bb3a03 ad5d33d41e0f0015a58a16b268ddd53f af45df386ff6cc67141874a7fd0a80d0 "
+        "d188f2d3ef8895e86794e475cf8dd593 d7e79dd9168a9403ff3cbae4ffbddaf4 ee4bdf0aea6f98c48ce8a8cbeade628c "
+        "f429cb648db5604bbd00928b4feddd5b fd33aeca02a203466ea90a3906df9c12 fec2408e89ed3eeb95d0b6708fb4cadc"),
+    "GPL-3.0": (
+        "1a1dad9a9a5718f6836bbb7b93ab2f95 3ca530a10f94db12e68424018a92e24b 6061cb24316757742e6c64404e503b52 "
+        "84b21fd05a888e57e13ccc96d4ea389e"),
+    "LGPL-2.0": (
+        "3486d5108baf571bfa8d56b1344a2669 3ed218f6de94fe13a99188b8bdaea0f4 4757e9985b29263498bb4abf7f4887df "
+        "57ed27577df17c4d013013615cf083bb 59f1100664b1e2e54946e40b6c95ee3b 6b5b1977ffc0020ebf0e5b1a777c4c9b "
+        "85ccc7838b63184b588f2ea8a4f815c3 ab97b36316d60751859541a1750d690f bf958ccaf7128b2e8af0c50798cfd568 "
+        "c1d21c84c939fa686dc2503821ada129 d7fd875e1c4e43a4f07dc1fecb6b4683 f351eb36b7114edd172c8ccc708f18b6"),
+    "LGPL-2.1": (
+        "2a2a6dea0322f5fcb5168c39331e535d 5df89847357afc11f79570219a4861e9 82c6ce62ceb0b23349acc50479ccdb08 "
+        "99818dc32b5b0cc2f56a6e00d3d2f3ab 99d8300ca762a478c7baaffd2d2af518 b5fd17c707f69149f853e5d7779913bb "
+        "b7d2ded1b07b8081946d08f1f2eea783 bcb987ad0906b97ca2e6411ce1af398e c178878b84c3c667e29715d1ae0eda30 "
+        "ccd194cfbf9eca1d7c4f7dc092ee9068 e9b9a8be7f868d706ccd748202bee0d9 f4b5b0db7e9a4da6734f3faae3182c81"),
+    "LGPL-3.0": (
+        "b0dcebbf1f49dc01a230c52a5d0db21e"),
+    "MPL-1.1": (
+        "0d5abda5135793acf5375707a931a155"),
+    "MPL-2.0": (
+        "aedc1795272eec8f931d30731743d74f"),
+}
+
 _COPYRIGHT_LINE = re.compile(
     r"^\W*(?:copyright|copr|\(c\)|©)(?:\W*(?:\(c\)|©|copyright|[0-9]{4})).*$|^\W*all rights reserved\W*$",
     re.IGNORECASE | re.MULTILINE)
+#: Lines that name a holder right after the mark; the words listed go on with a sentence of a licence.
+_HOLDER_LINE = re.compile(
+    r"^[^\w\n]*(?:©|(?:copyright|copr)\b(?![^\w\n]*(?:$|(?:also|and|are|disclaimers?|doctrines|holders?|if|in|"
+    r"infringements?|interests?|is|laws?|licen[cs]es?|like|lines?|notices?|of|on|or|owners?|ownership|patents?|"
+    r"permissions?|protection|remains|resulting|statements?|those|treaty|treaties|"
+    r"the(?= (?:library|program|software)\b|[^\w\n]*$))"
+    r"\b))).*$", re.MULTILINE)
+#: The same for the mark (c), which otherwise numbers a clause after (b).
+_C_LINE = re.compile(r"^[^\w\n(]*\(c\).*$", re.MULTILINE)
 _WORDS = re.compile(r"[^\W_]+")
 _VARIANT = re.compile(r"\b(?:" + "|".join(sorted(EQUIVALENT, key=len, reverse=True)) + r")\b")
 
@@ -101,7 +156,9 @@ def canonical(text: str) -> str:
     """The text's words in lower case, without copyright lines, in one spelling."""
     lowered = text.lower()
     if "copyright" in lowered or "©" in lowered or "(c)" in lowered or "reserved" in lowered:
-        lowered = _COPYRIGHT_LINE.sub(" ", lowered)
+        lowered = _HOLDER_LINE.sub(" ", _COPYRIGHT_LINE.sub(" ", lowered))
+        if "(b)" not in lowered:
+            lowered = _C_LINE.sub(" ", lowered)
     return _VARIANT.sub(lambda m: EQUIVALENT[m[0]], " ".join(_WORDS.findall(lowered)))
 
 
@@ -112,8 +169,9 @@ def digest(text: str) -> str:
 
 
 def known_digests(known: dict[str, list[str]] | None = None) -> dict[str, str]:
-    """The known texts' digests with the licences' names."""
-    return {digest(text): name for name, texts in (known or KNOWN).items() for text in texts}
+    """The known texts' digests with the licences' names; by default, of all texts that this module knows."""
+    whole = {} if known else {value: name for name, values in WHOLE_TEXTS.items() for value in values.split()}
+    return whole | {digest(text): name for name, texts in (known or KNOWN).items() for text in texts}
 
 
 def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -252,3 +252,29 @@ def test_licences(spark, odd, empty):
     assert got[1].licence == "MIT" and got[2].licence is None and got[3].licence is None
     assert got[2].notices == ["Apache-2.0"]
     assert licences.scan_licences(odd).count() == odd.count() and licences.scan_licences(empty).count() == 0
+
+
+def test_whole_licences_are_known(spark):
+    folder = "/usr/share/common-licenses"
+    if not os.path.isdir(folder):
+        pytest.skip("no licence texts on this machine")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1",
+             "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    rows = []
+    for file, name in names.items():
+        with open(os.path.join(folder, file), encoding="utf-8") as f:
+            text = f.read()
+        rows += [(name, text), (name, text.split("END OF TERMS AND CONDITIONS")[0])]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    assert all(r.licence == r.doc_id for r in licences.scan_licences(docs).collect())
+
+
+@pytest.mark.parametrize("line", [
+    "Copyright The Go Authors", "Copyright Jane Doe 2020", "Copyright (c) 2020 Jane Doe", "(c) Jane Doe", "© Jane Doe",
+    "copyright jane doe. All rights reserved."])
+def test_copyright_lines_are_dropped_whatever_follows(line):
+    # Made-up holders.
+    for name in ("MIT", "BSD-3-Clause"):
+        text = licences.KNOWN[name][0]
+        assert licences.digest(f"{line}\n\n{text}") == licences.digest(text)
+        assert licences.digest(text.lower().replace(" copyright", "\ncopyright")) == licences.digest(text)
