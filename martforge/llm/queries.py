@@ -4,13 +4,15 @@ returns its result with digests in place of long texts and lists.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import (language, leaks, licences, mixing, near_copies, pages, personal, quality,
-                           token_files)
+from martforge.llm import (language, leaks, licences, mixing, near_copies, pages, personal, phrases, quality,
+                           repeated_lines, token_files, vector_codes)
+from martforge.llm.storage import stored
 from martforge.session import new_work_dir
 
 
@@ -86,3 +88,25 @@ def licence_scan(spark: SparkSession, root: str) -> DataFrame:
     """The licence that each document is, and the licence notices in it."""
     found = licences.scan_licences(read(spark, root, "documents"))
     return found.withColumn("notices", F.array_join("notices", ","))
+
+
+def vector_codes_with_errors(spark: SparkSession, root: str) -> DataFrame:
+    """A short code for every embedding, with its error and that of all embeddings of its label."""
+    vectors = vector_codes.integer_vectors(read(spark, root, "embeddings"), ["vec_id", "label"])
+    codebooks = vector_codes.train_codebooks(vectors, "vec_id")
+    codes = stored(vector_codes.encode_vectors(vectors, ["vec_id", "label"], codebooks), "vector-codes")
+    errors = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read(spark, root, "documents"))
+
+
+def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that many documents share, as a digest."""
+    kept = repeated_lines.drop_repeated_lines(read(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
