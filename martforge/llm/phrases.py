@@ -23,7 +23,7 @@ MIN_COUNT = 10
 COVERED_PERCENT = 50
 BEST = 2000
 #: Phrases of a language are ranked in this many parts first, so that no task ranks them all.
-PARTS = 64
+PARTS = 16
 #: Bytes of text whose windows are counted together before they are sent.
 COMBINED_BYTES = 8 << 20
 UNDETERMINED = "und"
@@ -58,7 +58,7 @@ def _words(data: np.ndarray, at: np.ndarray) -> tuple[pa.Array, np.ndarray, np.n
 
 
 def count_windows(languages: pa.Array, texts: pa.Array) -> pa.RecordBatch | None:
-    """The padded three-word windows of some texts with their numbers, in order; None without words."""
+    """The padded three-word windows of some texts, by their first two words; None without words."""
     words, text, piece = _words(*text_bytes(texts))
     n = len(words)
     if n == 0:
@@ -80,12 +80,16 @@ def count_windows(languages: pa.Array, texts: pa.Array) -> pa.RecordBatch | None
     pairs, pair = np.unique((languages_of * size + columns[0]) * size + columns[1], return_inverse=True)
     windows, counts = np.unique(pair * size + columns[2], return_counts=True)
     pair, third = np.divmod(windows, size)
-    rest, second = np.divmod(pairs[pair], size)
+    rest, second = np.divmod(pairs, size)
     language, first = np.divmod(rest, size)
+    # One row holds all third words of a pair, each followed by its number where that is not 1.
+    third, many = names.take(pa.array(third)), pa.array(counts > 1)
+    third = pc.if_else(many, pc.binary_join_element_wise(third, pa.array(counts).cast(pa.large_string()), "\t"), third)
+    ends = pa.array(np.searchsorted(pair, np.arange(len(pairs) + 1)).astype(np.int32))
     return pa.RecordBatch.from_arrays(
         [spoken.dictionary.take(pa.array(language)).cast(pa.string()),
-         *(names.take(pa.array(c)).cast(pa.string()) for c in (first, second, third)), pa.array(counts)],
-        ["lang", "w1", "w2", "w3", "n"])
+         pc.binary_join_element_wise(names.take(pa.array(first)), names.take(pa.array(second)), " ").cast(pa.string()),
+         pc.binary_join(pa.ListArray.from_arrays(ends, third), " ").cast(pa.string())], ["lang", "pair", "thirds"])
 
 
 def frequent_phrases(documents: DataFrame, text: str = "text", language: str = "lang",
@@ -101,13 +105,17 @@ def frequent_phrases(documents: DataFrame, text: str = "text", language: str = "
                 yield counted
 
     texts = documents.select(F.coalesce(language, F.lit(UNDETERMINED)).alias("lang"), F.col(text).alias("text"))
-    windows = texts.mapInArrow(run, "lang string, w1 string, w2 string, w3 string, n long")
-    # Dealt by the first two words, windows are added up and compared with no second shuffle.
-    windows = windows.repartition("lang", "w1", "w2").groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
-    pair = F.sum("n").over(Window.partitionBy("lang", "w1", "w2"))
+    pairs = texts.mapInArrow(run, "lang string, pair string, thirds string")
+    # Dealt by their first two words, windows are added up and compared with no second shuffle.
+    windows = pairs.repartition("lang", "pair").select("lang", "pair", F.explode(F.split("thirds", " ")).alias("third"))
+    number = F.coalesce(F.get(F.split("third", "\t"), F.lit(1)).cast("long"), F.lit(1))
+    windows = windows.groupBy("lang", "pair", F.substring_index("third", "\t", 1).alias("w3")).agg(
+        F.sum(number).alias("n"))
     # Words that only continue rare phrases become padding, which changes no frequent phrase's count.
-    windows = windows.withColumn("pair", pair).select(
-        "lang", "w1", F.when(F.col("pair") >= min_count, F.col("w2")).otherwise("").alias("w2"),
+    of_pair = F.sum("n").over(Window.partitionBy("lang", "pair"))
+    windows = windows.withColumn("of_pair", of_pair).select(
+        "lang", F.substring_index("pair", " ", 1).alias("w1"),
+        F.when(F.col("of_pair") >= min_count, F.substring_index("pair", " ", -1)).otherwise("").alias("w2"),
         F.when(F.col("n") >= min_count, F.col("w3")).otherwise("").alias("w3"), "n")
     words = F.lit(3) - F.grouping("w1") - F.grouping("w2") - F.grouping("w3")
     sums = windows.rollup("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"), words.alias("words"))

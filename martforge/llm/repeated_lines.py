@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.llm.storage import stored
+
 #: A line found in at least this many documents is dropped from all of them.
 MIN_DOCUMENTS = 10
 #: Lines with shorter keys, such as empty ones, always stay.
@@ -47,6 +49,8 @@ def drop_repeated_lines(documents: DataFrame, text: str = "text", spread: str =
     common = (rows.select(F.explode(F.array_distinct(keys)).alias("key")).filter(long_enough)
               .groupBy(*_digest("key", ("k1", "k2"))).agg(F.count(F.lit(1)).alias("documents"))
               .filter(F.col("documents") >= min_documents).select("k1", "k2"))
+    # Stored, so that Spark knows its size and can split the join where a line is very common.
+    common = stored(common, "common-lines")
     places = (rows.select("near", "t1", "t2", F.posexplode(keys).alias("place", "key")).filter(long_enough)
               .select("near", "t1", "t2", "place", *_digest("key", ("k1", "k2"))))
     dropped = places.join(common, ["k1", "k2"]).groupBy("near", "t1", "t2").agg(

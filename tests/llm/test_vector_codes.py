@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from martforge.llm import vector_codes
 
@@ -65,7 +66,7 @@ def test_few_or_no_vectors(spark):
     frame = spark.createDataFrame([(i, None, v, "x") for i, v in rows], SCHEMA)
     assert encoded(frame)[0] == brute_force(rows)[0]
     assert encoded(frame.limit(0))[0] == []
-    assert encoded(frame.withColumn("embedding", frame.embedding[99:100]))[0] == []
+    assert encoded(frame.withColumn("embedding", F.array().cast("array<float>")))[0] == []
 
 
 def test_search_stops_early_but_finds_the_nearest():
