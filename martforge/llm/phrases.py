@@ -57,6 +57,10 @@ def _words(data: np.ndarray, at: np.ndarray) -> tuple[pa.Array, np.ndarray, np.n
     return words, text, text + np.cumsum(ENDS_PIECE[data])[starts]
 
 
+def _joined(*columns: pa.Array, by: str) -> pa.Array:
+    return pc.binary_join_element_wise(*columns, pa.scalar(by, pa.large_string()))
+
+
 def count_windows(languages: pa.Array, texts: pa.Array) -> pa.RecordBatch | None:
     """The padded three-word windows of some texts, by their first two words; None without words."""
     words, text, piece = _words(*text_bytes(texts))
@@ -84,12 +88,12 @@ def count_windows(languages: pa.Array, texts: pa.Array) -> pa.RecordBatch | None
     language, first = np.divmod(rest, size)
     # One row holds all third words of a pair, each followed by its number where that is not 1.
     third, many = names.take(pa.array(third)), pa.array(counts > 1)
-    third = pc.if_else(many, pc.binary_join_element_wise(third, pa.array(counts).cast(pa.large_string()), "\t"), third)
+    third = pc.if_else(many, _joined(third, pa.array(counts).cast(pa.large_string()), by="\t"), third)
     ends = pa.array(np.searchsorted(pair, np.arange(len(pairs) + 1)).astype(np.int32))
     return pa.RecordBatch.from_arrays(
         [spoken.dictionary.take(pa.array(language)).cast(pa.string()),
-         pc.binary_join_element_wise(names.take(pa.array(first)), names.take(pa.array(second)), " ").cast(pa.string()),
-         pc.binary_join(pa.ListArray.from_arrays(ends, third), " ").cast(pa.string())], ["lang", "pair", "thirds"])
+         _joined(names.take(pa.array(first)), names.take(pa.array(second)), by=" ").cast(pa.string()),
+         pc.binary_join(pa.ListArray.from_arrays(ends, third), pa.scalar(" ", pa.large_string())).cast(pa.string())], ["lang", "pair", "thirds"])
 
 
 def frequent_phrases(documents: DataFrame, text: str = "text", language: str = "lang",
