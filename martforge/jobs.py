@@ -12,13 +12,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators.tables import TableStore
 from martforge.plans import gold, metrics, silver, warehouse
 from martforge.session import new_work_dir
+from martforge.sources.landed import scan_table
 
 LOGICAL_RUN_TIME = dt.datetime(2026, 3, 1, 0, 0, 0)
 AS_OF = dt.date(2026, 3, 1)
@@ -56,6 +58,12 @@ def silver_dim_product(spark: SparkSession, root: str, store: TableStore | None
     return _silver(spark, root, "dim_product", store)
 
 
+def silver_dim_variant_attribute(spark: SparkSession, root: str,
+                                 store: TableStore | None = None) -> DataFrame:
+    """Variant attribute dimension: one row per variant and attribute."""
+    return _silver(spark, root, "dim_variant_attribute", store)
+
+
 def silver_fact_order_items(spark: SparkSession, root: str,
                             store: TableStore | None = None) -> DataFrame:
     """Order line fact, stored by month."""
@@ -77,8 +85,11 @@ def silver_fact_cart_items(spark: SparkSession, root: str,
 # Stored, audited and returned like the silver tables.
 
 def _mart(spark: SparkSession, root: str, name: str, build: Callable[..., DataFrame],
-          store: TableStore | None) -> DataFrame:
+          store: TableStore | None, by_date: bool = True) -> DataFrame:
+    """Build a mart, after the calendar where it has dates, so that each of them is in the calendar."""
     store = store or _new_store(spark, "gold")
+    if by_date:
+        gold_dim_date(spark, root, store)
     store.rebuild("gold", name, lambda: build(spark, root, T))
     return store.read("gold", name)
 
@@ -104,7 +115,7 @@ def gold_product_performance(spark: SparkSession, root: str,
 
 def gold_customer_summary(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Customer mart."""
-    return _mart(spark, root, "customer_summary", gold.gold_customer_summary, store)
+    return _mart(spark, root, "customer_summary", gold.gold_customer_summary, store, by_date=False)
 
 
 def gold_cart_funnel(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
@@ -170,6 +181,47 @@ def unlinked_conversions(spark: SparkSession, root: str) -> DataFrame:
     return metrics.unlinked_conversions(gold_cart_funnel(spark, root))
 
 
+def sales_by_attribute(spark: SparkSession, root: str, attribute: str = "Size") -> DataFrame:
+    """Units and valid revenue by the values of one variant attribute."""
+    return metrics.sales_by_attribute(gold_product_performance(spark, root),
+                                      silver_dim_variant_attribute(spark, root), attribute)
+
+
+# --------------------------------------------------------------------------- customers and history
+
+def resolve_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The person that each customer record belongs to."""
+    from martforge.plans import customers
+    return customers.resolve_customers(scan_table(spark, root, "customers"))
+
+
+def status_history(spark: SparkSession, root: str, runs: int = 2, store: TableStore | None = None) -> DataFrame:
+    """Periods of every order and payment status, stored in ``runs`` successive loads."""
+    from martforge.plans import bronze, history
+    store = store or _new_store(spark, "history")
+    for table, (entity, key, status) in history.ENTITIES.items():
+        rows = scan_table(spark, root, table)
+        for start, end in bronze.landing_windows(rows, runs):
+            history.extend_history(store, history.observed(bronze.landed_in(rows, start, end), entity, key, status))
+    return history.status_periods(store.read("silver", history.TABLE, history.SCHEMA))
+
+
+def refresh_daily_sales_summary(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2025, 12, 1),
+                                runs: int = 1, store: TableStore | None = None) -> DataFrame:
+    """Build the daily sales mart from what landed before ``since``, refresh it with the rest, and list the changes."""
+    from martforge.plans import bronze, refresh
+    store = store or _new_store(spark, "refresh")
+    items, orders = (scan_table(spark, root, name) for name in ("order_items", "shop_orders"))
+    before_since = since - dt.timedelta(microseconds=1)
+    refresh.build_daily_sales(store, bronze.landed_in(items, None, before_since),
+                              bronze.landed_in(orders, None, before_since), T)
+    before = store.read("gold", refresh.TABLE)
+    for start, end in bronze.landing_windows(orders, runs, before_since):
+        refresh.refresh_daily_sales(store, bronze.landed_in(items, None, end), bronze.landed_in(orders, None, end),
+                                    start, T)
+    return refresh.mart_changes(before, store.read("gold", refresh.TABLE))
+
+
 # --------------------------------------------------------------------------- bronze loads
 
 def _bronze(spark: SparkSession, root: str, names, runs: int = 2):
@@ -231,6 +283,11 @@ def bronze_upsert_cart_items(spark: SparkSession, root: str) -> DataFrame:
     return _bronze_table(spark, root, "cart_items")
 
 
+def bronze_upsert_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse stock upserted past an updated_at cursor; the latest state of every warehouse and variant."""
+    return _bronze_table(spark, root, "inventory")
+
+
 def bronze_reload_categories(spark: SparkSession, root: str) -> DataFrame:
     """Category lookup replaced by the current snapshot."""
     return _bronze_table(spark, root, "categories")
@@ -467,6 +524,31 @@ def check_constraints(spark: SparkSession, root: str, strict: bool = False) -> D
     return checks.check_constraints(rules, strict)
 
 
+# Declared lengths of the warehouse tables' text columns.
+TEXT_LENGTHS = {
+    "attributes": {"attribute_name": 64},
+    "attribute_values": {"value_text": 64},
+    "brands": {"brand_name": 64},
+    "carts": {"channel": 20, "cart_status": 20},
+    "categories": {"category_name": 64},
+    "customer_addresses": {"address_type": 10, "line1": 255, "line2": 255, "pincode": 6},
+    "customers": {"first_name": 64, "last_name": 64, "email": 255, "phone": 16, "pan": 10, "gstin": 15},
+    "order_items": {"hsn_code": 8},
+    "payments": {"payment_method": 20, "payment_status": 20, "gateway_ref": 64},
+    "product_tax_profiles": {"hsn_code": 8},
+    "product_variants": {"sku": 40},
+    "products": {"product_name": 128},
+    "shop_orders": {"order_number": 32, "channel": 20, "payment_method": 20, "order_status": 20},
+}
+
+
+def check_text_lengths(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Landed text longer than the warehouse tables declare."""
+    from martforge.operators import checks
+    return checks.check_text_lengths({name: scan_table(spark, root, name) for name in TEXT_LENGTHS}, TEXT_LENGTHS,
+                                     strict)
+
+
 def check_rerun_stable(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Build silver, calendar and marts twice into two stores; compare every table's exact rows."""
     from martforge.operators import checks
@@ -506,23 +588,47 @@ def compact_clustered_facts(spark: SparkSession, root: str,
     layouts = [("fact_order_items", "channel", [F.col("order_datetime").desc()]),
                ("fact_cart_items", "cart_status", [F.col("cart_created_at").desc()]),
                ("fact_payments", "payment_method", ["payment_id"])]
-    rows = [(name, storage.compact_clustered(store, "silver", name, segment, order))
+    months = {name: month for name, (month, _) in warehouse.MONTH_PARTITION.items()}
+    rows = [(name, storage.compact_clustered(store, "silver", name, segment, order, months.get(name)))
             for name, segment, order in layouts]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-def mark_order_returned(spark: SparkSession, root: str) -> DataFrame:
-    """The order line fact after marking its highest-numbered order RETURNED."""
+def _update_order_lines(spark: SparkSession, root: str, condition: Column, values: dict[str, Column],
+                        store: TableStore | None) -> DataFrame:
+    """Apply one update to the stored order line fact, which is built if the store lacks it."""
     from martforge.plans import storage
-    work = new_work_dir(spark, "mark-returned")
-    path = f"{work}/fact_order_items"
-    fact = silver_fact_order_items(spark, root)
-    storage.store_by_month(fact, path, "order_datetime", "order_item_id")
-    target = spark.read.parquet(path).agg(F.max("order_id")).first()[0]
-    storage.mark_order_returned(spark, path, target)
-    return spark.read.parquet(path).select(
-        "order_item_id", "order_id", "order_number", "order_datetime", "order_status", "channel",
-        "customer_id", "variant_id", "line_total")
+    name = "fact_order_items"
+    store = store or _new_store(spark, "edit")
+    if not store.exists("silver", name):
+        warehouse.build_silver(spark, store, root, T, AS_OF, [name])
+    storage.update_where(store, "silver", name, condition, values, *warehouse.MONTH_PARTITION[name],
+                         warehouse.FACT_KEY[name])
+    return warehouse.read_silver(store, name)
+
+
+def correct_order_lines(spark: SparkSession, root: str, condition: Column | None = None,
+                        values: dict[str, Column] | None = None, store: TableStore | None = None) -> DataFrame:
+    """The order line fact after a correction; by default, misspelled statuses and channels are repaired."""
+    if values is None:
+        values = {c: F.upper(F.trim(c)) for c in ("order_status", "channel")}
+    if condition is None:
+        condition = reduce(or_, [F.col(c) != value for c, value in values.items()])
+    return _update_order_lines(spark, root, condition, values, store).select(
+        "order_item_id", "order_id", "order_datetime", "order_status", "channel", "customer_id", "variant_id",
+        "qty", "line_total")
+
+
+def mark_order_returned(spark: SparkSession, root: str, order_id: int | None = None,
+                        store: TableStore | None = None) -> DataFrame:
+    """The order line fact after marking an order RETURNED, by default the highest-numbered one."""
+    store = store or _new_store(spark, "edit")
+    if order_id is None:
+        order_id = silver_fact_order_items(spark, root, store).agg(F.max("order_id")).first()[0]
+    fact = _update_order_lines(spark, root, F.col("order_id") == F.lit(order_id),
+                               {"order_status": F.lit("RETURNED")}, store)
+    return fact.select("order_item_id", "order_id", "order_number", "order_datetime", "order_status", "channel",
+                       "customer_id", "variant_id", "line_total")
 
 
 def storage_report(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ side tag and aggregated once, so no cross join or driver-side loop is needed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -290,3 +291,23 @@ def check_references(children: Sequence[tuple[str, DataFrame, str]], parent: Dat
     for o in out[1:]:
         u = u.unionByName(o)
     return u.withColumn("ok", F.col("orphans") == 0).orderBy("check")
+
+
+def check_text_lengths(tables: dict[str, DataFrame], limits: dict[str, dict[str, int]],
+                       strict: bool = False) -> DataFrame:
+    """Each text column's declared and greatest length, and the rows that exceed the declared one.
+
+    Lengths are in characters without the spaces at the end.  Each table is read once for all
+    its columns.
+    """
+    def report(name: str) -> DataFrame:
+        columns = limits[name]
+        length = {c: F.length(F.rtrim(F.col(c))) for c in columns}
+        sums = tables[name].agg(*[F.struct(
+            F.lit(c).alias("column_name"), F.lit(n).alias("max_length"),
+            F.coalesce(F.max(length[c]), F.lit(0)).alias("longest"),
+            F.count_if(length[c] > n).alias("violations")).alias(f"c{k}") for k, (c, n) in enumerate(columns.items())])
+        rows = sums.select(F.explode(F.array(*sums.columns)).alias("r"))
+        return rows.select(F.lit(name).alias("table_name"), "r.*", (F.col("r.violations") == 0).alias("ok"))
+
+    return enforce(reduce(DataFrame.unionByName, [report(name) for name in limits]), strict, "ok")

@@ -42,13 +42,15 @@ def after_cursor(ts: str, key: str, cursor_ts, cursor_id) -> Column:
 # --------------------------------------------------------------------------- merges
 
 def latest_versions(rows: DataFrame, keys: Sequence[str],
-                    keep_first: Sequence[str] = ("_source_system",)) -> DataFrame:
+                    keep_first: Sequence[str] = ("_source_system",), ts: str | None = None) -> DataFrame:
     """One row per key: the version landed last, with ``keep_first`` values of the one landed first.
 
+    With ``ts`` the version with the latest ``ts`` is the last, whenever it landed.
+
     The result depends only on the set of versions, so loading a batch again, or late,
     changes nothing that a later batch has set.  NULLs of the last version stay NULL.
     """
-    landed = F.struct("_ingested_at", "_batch_id")
+    landed = F.struct(*([ts] if ts else []), "_ingested_at", "_batch_id")
     rest = [c for c in rows.columns if c not in keys and c not in keep_first]
     merged = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*rest), landed).alias("__last"),
@@ -56,9 +58,10 @@ def latest_versions(rows: DataFrame, keys: Sequence[str],
     return merged.select(*keys, "__last.*", "__first.*").select(*rows.columns)
 
 
-def first_and_last_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The versions that ``latest_versions`` needs: each key's first and last landed rows."""
-    landed, whole = F.struct("_ingested_at", "_batch_id"), F.struct(*rows.columns)
+def first_and_last_versions(rows: DataFrame, keys: Sequence[str], ts: str | None = None) -> DataFrame:
+    """The versions that ``latest_versions`` needs: each key's first and last rows."""
+    landed = F.struct(*([ts] if ts else []), "_ingested_at", "_batch_id")
+    whole = F.struct(*rows.columns)
     ends = rows.groupBy(*keys).agg(F.min_by(whole, landed).alias("__a"), F.max_by(whole, landed).alias("__b"))
     return ends.select(F.explode(F.array_distinct(F.array("__a", "__b"))).alias("__row")).select("__row.*")
 
@@ -101,8 +104,12 @@ def batch_cursors(rows: DataFrame, position: Column, start: Column) -> DataFrame
     return scanned.select("_batch_id", F.greatest(F.col("__before"), start).alias("cursor_before"))
 
 
+# The stored cursor is a literal filter in front of the cursors of the batches, so that Parquet
+# statistics skip what earlier runs have read; rows below it never raise a batch's cursor.
+
 def rows_past_cursor_by_id(rows: DataFrame, key: str, cursor_id: int) -> DataFrame:
     """Rows that an id-cursor load reads, batch by batch: id strictly above the cursor in force."""
+    rows = rows.filter(F.col(key) > F.lit(cursor_id).cast("bigint"))
     cur = batch_cursors(rows, F.col(key).cast("bigint"), F.lit(cursor_id).cast("bigint"))
     j = rows.join(cur, "_batch_id", "inner")
     return j.filter(F.col(key) > F.col("cursor_before")).select(*rows.columns)
@@ -111,6 +118,7 @@ def rows_past_cursor_by_id(rows: DataFrame, key: str, cursor_id: int) -> DataFra
 def rows_past_cursor_by_timestamp_id(rows: DataFrame, ts: str, key: str, cursor_ts,
                                      cursor_id: int) -> DataFrame:
     """Rows that a (timestamp, id)-cursor load reads, batch by batch."""
+    rows = rows.filter(after_cursor(ts, key, cursor_ts, cursor_id))
     pos = F.struct(F.col(ts).alias("t"), F.col(key).cast("bigint").alias("i"))
     start = F.struct(F.lit(cursor_ts).cast("timestamp_ntz").alias("t"),
                      F.lit(cursor_id).cast("bigint").alias("i"))
@@ -120,8 +128,15 @@ def rows_past_cursor_by_timestamp_id(rows: DataFrame, ts: str, key: str, cursor_
     return j.filter(keep).select(*rows.columns)
 
 
-def rows_past_cursor_by_timestamp(rows: DataFrame, ts: str, cursor_ts) -> DataFrame:
-    """Rows that a timestamp-only cursor load reads, batch by batch."""
+def rows_past_cursor_by_timestamp(rows: DataFrame, ts: str, cursor_ts,
+                                  overlap: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """Rows that a timestamp-only cursor load reads, batch by batch.
+
+    Rows at the cursor are read too, as many rows can share one time and a few of them may
+    land later than the rest.  ``overlap`` also reads rows that are older by up to that much;
+    the merge keeps each key's latest state, so reading a row again does no harm.
+    """
+    rows = rows.filter(F.col(ts) >= F.lit(max(cursor_ts - overlap, EPOCH)).cast("timestamp_ntz"))
     cur = batch_cursors(rows, F.col(ts), F.lit(cursor_ts).cast("timestamp_ntz"))
     j = rows.join(cur, "_batch_id", "inner")
-    return j.filter(F.col(ts) > F.col("cursor_before")).select(*rows.columns)
+    return j.filter(F.col(ts) >= F.col("cursor_before") - F.lit(overlap)).select(*rows.columns)

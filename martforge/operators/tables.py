@@ -3,8 +3,9 @@
 A table is a folder of immutable segments.  Publishing writes a new segment
 folder with Spark's committer, which writes ``_SUCCESS`` last.  A *base*
 segment replaces everything before it; an *append* segment adds rows to the
-table.  Readers take the latest committed base plus the committed appends
-after it.  A failed or interrupted write leaves no ``_SUCCESS`` and is
+table; a *replacement* segment takes the place of some partitions, such as a
+few months, all at once.  Readers take the latest committed base and what
+was committed after it.  A failed or interrupted write leaves no ``_SUCCESS`` and is
 ignored, so the previous contents survive - the all-or-nothing replacement
 the warehouse needs, without overwriting a path a job is still reading, and
 insert-only loads add a segment instead of rewriting the table.
@@ -23,12 +24,15 @@ import traceback
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{10})-([ba])-")
+_VERSION = re.compile(r"^v(\d{10})-([bar])-")
+# Folder of a replacement segment that names the partitions it replaces, emptied ones too.
+_REPLACED = "_replaced"
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("log_id", T.StringType(), False),
@@ -66,6 +70,9 @@ class _Fs:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
+    def make_dir(self, path: str) -> None:
+        self._fs.mkdirs(self._Path(path))
+
     def delete(self, path: str) -> None:
         self._fs.delete(self._Path(path), True)
 
@@ -94,40 +101,62 @@ class TableStore:
         done = [n for n in names if self.fs.exists(f"{base}/{n}/_SUCCESS")]
         return sorted(done)
 
-    def current_paths(self, layer: str, table: str) -> list[str]:
-        """Segment folders making up the table now: the latest base and later appends."""
+    def _live_segments(self, layer: str, table: str) -> list[tuple[str, list[str] | None]]:
+        """Segments from the latest base on, each with its live partition folders (None: the whole segment)."""
         versions = self._committed_versions(layer, table)
-        bases = [i for i, n in enumerate(versions) if _VERSION.match(n).group(2) == "b"]
-        live = versions[bases[-1]:] if bases else versions
-        return [f"{self.table_dir(layer, table)}/{n}" for n in live]
+        kinds = [_VERSION.match(n).group(2) for n in versions]
+        start = len(kinds) - 1 - kinds[::-1].index("b") if "b" in kinds else 0
+        base = self.table_dir(layer, table)
+        if "r" not in kinds[start:]:
+            return [(f"{base}/{n}", None) for n in versions[start:]]
+        live, replaced = [], set()
+        for name, kind in reversed(list(zip(versions[start:], kinds[start:], strict=True))):
+            folders = [f for f in self.fs.list_dirs(f"{base}/{name}") if "=" in f]
+            live.append((f"{base}/{name}", sorted(set(folders) - replaced)))
+            if kind == "r":
+                replaced.update(self.fs.list_dirs(f"{base}/{name}/{_REPLACED}"))
+        return live[::-1]
+
+    def current_paths(self, layer: str, table: str) -> list[str]:
+        """Folders making up the table now: whole segments, or partitions where some were replaced."""
+        return [p for path, folders in self._live_segments(layer, table)
+                for p in ([path] if folders is None else [f"{path}/{f}" for f in folders])]
 
     def exists(self, layer: str, table: str) -> bool:
-        return bool(self.current_paths(layer, table))
+        return bool(self._committed_versions(layer, table))
 
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The table's current rows, or an empty frame of ``schema`` (None if no schema)."""
-        paths = self.current_paths(layer, table)
-        if not paths:
+        segments = self._live_segments(layer, table)
+        if not segments:
             return None if schema is None else self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
+        if segments[0][1] is None:
+            return reader.parquet(*[path for path, _ in segments])
+        # Each segment is read on its own, as its partitions lie under its own folder.
+        first = self.spark.read.parquet(segments[0][0])
+        parts = [reader.option("basePath", path).parquet(*[f"{path}/{f}" for f in folders])
+                 for path, folders in segments if folders] or [first.limit(0)]
+        parts = [part.select(*[F.col(f.name).cast(f.dataType) for f in first.schema.fields]) for part in parts]
+        return reduce(DataFrame.unionByName, parts)
 
     def publish(self, layer: str, table: str, df: DataFrame,
                 partition_by: Sequence[str] | None = None,
                 sort_within: Sequence | None = None,
                 range_by: Sequence | None = None, append: bool = False,
-                compression: str = "snappy") -> int:
+                replaces: Sequence[str] | None = None, compression: str = "snappy") -> int:
         """Write ``df`` as the table's next segment and return its row count.
 
         ``append`` adds the rows to the table and never touches stored ones; otherwise
-        they replace it.  ``range_by`` deals rows to tasks by ranges of those columns, so
+        they replace it.  ``replaces`` names the partition folders (``month=2025-03-01``) that
+        the rows replace, and leaves the others as they are.  ``range_by`` deals rows to tasks by ranges of those columns, so
         a partition with most of the rows is written by many tasks.  The count is
         observed during the write, so the data is computed once.
         """
         base = self.table_dir(layer, table)
         existing = [n for n in self.fs.list_dirs(base) if _VERSION.match(n)]
         seq = 1 + max([int(_VERSION.match(n).group(1)) for n in existing] or [0])
-        kind = "a" if append else "b"
+        kind = "r" if replaces is not None else "a" if append else "b"
         path = f"{base}/v{seq:010d}-{kind}-{self.run_id}-{uuid.uuid4().hex[:6]}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         out = df.repartitionByRange(*range_by) if range_by else df
@@ -135,24 +164,26 @@ class TableStore:
             out = out.sortWithinPartitions(*sort_within)
         # Counted after the ranges are dealt, as finding their bounds reads the rows once more.
         out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-        w = out.write.mode("errorifexists").option("compression", compression)
+        for name in replaces or ():
+            self.fs.make_dir(f"{path}/{_REPLACED}/{name}")
+        mode = "append" if replaces is not None else "errorifexists"
+        w = out.write.mode(mode).option("compression", compression)
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
         return int(obs.get.get("rows", 0))
 
     def compact(self, layer: str, table: str,
-                merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
+                merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, **publish_args) -> int:
         """Rewrite the table's live segments as one new base segment; return its rows, or -1 for one segment.
 
         Reads then touch one segment instead of many small appends.  Only an explicit
         call compacts.  ``merge`` may drop rows that readers no longer need.  The
         superseded folders stay on disk; readers no longer list them.
         """
-        paths = self.current_paths(layer, table)
-        if len(paths) <= 1:
+        if len(self._live_segments(layer, table)) <= 1:
             return -1
-        return self.publish(layer, table, merge(self.spark.read.parquet(*paths)))
+        return self.publish(layer, table, merge(self.read(layer, table)), **publish_args)
 
     def discard(self, layer: str, table: str) -> None:
         """Delete the segments of a table that this run has written, such as staged rows."""

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.exprs import is_valid_order, line_value, month_start, to_day
+from martforge.operators.places import with_places
 from martforge.plans.current import cart_totals, current, fact_to_order_grain, order_totals
 
 
@@ -122,6 +123,18 @@ def category_revenue_by_month(spark: SparkSession, root: str, lines: DataFrame |
     return out.orderBy("month", F.col("category_name").asc_nulls_last())
 
 
+def sales_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Valid orders, units and net revenue per city of the delivery address.
+
+    The address counts whoever it belongs to; orders with an unknown one form a NULL city.
+    """
+    orders = valid_lines(order_totals(spark, root, header_columns=("order_status", "shipping_address_id")))
+    cities = current(spark, root, "customer_addresses", ["city_id"])
+    placed = orders.join(cities, orders["shipping_address_id"] == cities["address_id"], "left")
+    out = _orders_units_revenue(placed, ["city_id"])
+    return out.orderBy(F.col("net_revenue").desc(), F.col("city_id").asc_nulls_last())
+
+
 def active_customers_by_month(spark: SparkSession, root: str, valid_only: bool = True,
                               lines: DataFrame | None = None) -> DataFrame:
     """Distinct registered customers per month of the order time (guests not counted)."""
@@ -149,14 +162,16 @@ def top_customers(spark: SparkSession, root: str, k: int = 100,
                        F.col("customer_id").asc_nulls_last()).limit(k)
 
 
-def latest_order_with_lines(spark: SparkSession, root: str) -> DataFrame:
-    """One-row DataFrame holding the highest order id that has current lines and a header.
+SAMPLE_OFFSET = 500_000
 
-    Used as the default sample for the point lookup; it is a distributed max,
-    read by the lookup as a scalar subquery.
-    """
-    orders = order_totals(spark, root, (), ("qty",), ("order_status",))
-    return orders.select(F.max("order_id").alias("order_id"))
+
+def sample_order(spark: SparkSession, root: str, offset: int = SAMPLE_OFFSET) -> int | None:
+    """The order of the line at ``offset`` when all lines are sorted by order, or of the last line."""
+    headers = current(spark, root, "shop_orders", ["order_datetime"]).select("order_id")
+    lines = current(spark, root, "order_items", ["order_id"]).join(headers, "order_id", "left_semi")
+    placed = with_places(lines.select("order_id", "order_item_id"), ["order_id", "order_item_id"])
+    found = placed.filter(F.col("place") <= offset).agg(F.max_by("order_id", "place")).first()
+    return found[0]
 
 
 def order_lookup(spark: SparkSession, root: str, order_id=None) -> DataFrame:
@@ -171,7 +186,7 @@ def order_lookup(spark: SparkSession, root: str, order_id=None) -> DataFrame:
     from martforge.operators.relational import earliest_per_key, latest_per_key
     from martforge.sources.landed import scan_table
     if order_id is None:
-        order_id = latest_order_with_lines(spark, root).first()[0]
+        order_id = sample_order(spark, root)
     oid = F.lit(order_id).cast("bigint")
     raw_items = scan_table(spark, root, "order_items")
     cand = raw_items.filter(F.col("order_id") == oid).select("order_item_id")

@@ -3,14 +3,15 @@
 Load strategies per table:
 
 * full reload - lookups replaced by the current snapshot (categories, brands,
-  product tax profiles);
+  product tax profiles, variant attributes);
 * upsert - every landed batch merged by key (orders, payments);
 * id cursor, insert only - rows with an id above the stored cursor are added;
   later edits of stored ids and late rows below the cursor are never read
   (order lines, customers, addresses, products, variants);
 * (timestamp, id) cursor, upsert - rows past the cursor pair are merged, safe
   when many rows share one timestamp (carts, cart lines);
-* timestamp cursor, upsert on a composite key (warehouse stock).
+* timestamp cursor, upsert on a composite key (warehouse stock): rows at the
+  cursor and a while before it are read again, as counts land late.
 
 Every load is audited (RUNNING, then SUCCESS or FAILED), publishes its table
 atomically, and saves its cursor only after the data is committed, so a
@@ -42,12 +43,18 @@ class LoadSpec:
     ts: str | None = None
     flags: tuple[str, ...] = field(default_factory=tuple)
     add_lineage: bool = False
+    overlap: dt.timedelta = dt.timedelta(0)
 
     @property
     def merges(self) -> bool:
         """Whether loads bring new versions of stored keys."""
         return self.strategy in ("upsert", "timestamp_id", "timestamp")
 
+    @property
+    def version_time(self) -> str | None:
+        """The column that tells a key's latest version, where that is not the landing time."""
+        return self.ts if self.strategy == "timestamp" else None
+
 
 SPECS = {
     "categories": LoadSpec("categories", "categories", "full_reload", ("category_id",),
@@ -55,6 +62,11 @@ SPECS = {
     "brands": LoadSpec("brands", "brands", "full_reload", ("brand_id",), add_lineage=True),
     "product_tax_profiles": LoadSpec("product_tax_profiles", "product_tax_profiles",
                                      "full_reload"),
+    "attributes": LoadSpec("attributes", "attributes", "full_reload", ("attribute_id",), add_lineage=True),
+    "attribute_values": LoadSpec("attribute_values", "attribute_values", "full_reload",
+                                 ("attribute_value_id",), add_lineage=True),
+    "variant_attribute_values": LoadSpec("variant_attribute_values", "variant_attribute_values", "full_reload",
+                                         ("variant_id", "attribute_id"), add_lineage=True),
     "shop_orders": LoadSpec("shop_orders", "orders", "upsert", ("order_id",)),
     "payments": LoadSpec("payments", "payments", "upsert", ("payment_id",)),
     "order_items": LoadSpec("order_items", "order_items", "id", ("order_item_id",)),
@@ -68,11 +80,11 @@ SPECS = {
     "cart_items": LoadSpec("cart_items", "cart_items", "timestamp_id", ("cart_item_id",),
                            ts="updated_at"),
     "inventory": LoadSpec("inventory", "inventory", "timestamp", ("warehouse_id", "variant_id"),
-                          ts="updated_at"),
+                          ts="updated_at", overlap=dt.timedelta(days=30)),
 }
 
 INCREMENTAL = ("customers", "customer_addresses", "order_items", "products", "product_variants",
-               "carts", "cart_items")
+               "carts", "cart_items", "inventory")
 
 
 # --------------------------------------------------------------------------- cursors
@@ -87,13 +99,13 @@ def cursor_of(store: TableStore, spec: LoadSpec):
             .filter((F.col("table_name") == spec.target) & (F.col("layer") == LAYER))
             .select("last_id", "last_timestamp").collect())
     if not rows:
-        return 0, inc.EPOCH
+        return None if spec.strategy == "timestamp" else 0, inc.EPOCH
     return rows[0]["last_id"], rows[0]["last_timestamp"]
 
 
 def save_cursor(store: TableStore, spec: LoadSpec, last_id, last_ts, run_at) -> None:
     """Replace the table's cursor row; called only after its data is published."""
-    wtype = {"id": "id", "timestamp_id": "timestamp_id", "timestamp": "timestamp"}[spec.strategy]
+    wtype = "id" if spec.strategy == "id" else "timestamp"
     new = store.spark.createDataFrame(
         [(spec.target, LAYER, wtype, last_id, last_ts if wtype != "id" else None, run_at)],
         inc.CURSOR_SCHEMA)
@@ -119,14 +131,15 @@ def _stage(store: TableStore, spec: LoadSpec, rows: DataFrame) -> DataFrame:
 def read_table(store: TableStore, spec: LoadSpec) -> DataFrame | None:
     """A bronze table as it stands: one row per key for upserted tables, None before the first load."""
     rows = store.read(LAYER, spec.target)
-    return inc.latest_versions(rows, spec.keys) if rows is not None and spec.merges else rows
+    return inc.latest_versions(rows, spec.keys, ts=spec.version_time) if rows is not None and spec.merges else rows
 
 
 def compact_table(store: TableStore, spec: LoadSpec) -> int:
     """Rewrite a bronze table's segments as one, without versions that no longer matter."""
     if not spec.merges:
         return store.compact(LAYER, spec.target)
-    return store.compact(LAYER, spec.target, lambda rows: inc.first_and_last_versions(rows, spec.keys))
+    return store.compact(LAYER, spec.target, lambda rows: inc.first_and_last_versions(
+        rows, spec.keys, spec.version_time))
 
 
 def _append_versions(store: TableStore, spec: LoadSpec, rows: DataFrame) -> tuple[DataFrame, int, int]:
@@ -169,7 +182,7 @@ def load(store: TableStore, spec: LoadSpec, source: DataFrame, load_time=None) -
         elif spec.strategy == "timestamp_id":
             rows = inc.rows_past_cursor_by_timestamp_id(source, spec.ts, key, last_ts, last_id)
         else:
-            rows = inc.rows_past_cursor_by_timestamp(source, spec.ts, last_ts)
+            rows = inc.rows_past_cursor_by_timestamp(source, spec.ts, last_ts, spec.overlap)
         rows = _convert(rows, spec)
 
         if spec.strategy == "id":
@@ -199,7 +212,8 @@ def load(store: TableStore, spec: LoadSpec, source: DataFrame, load_time=None) -
                 new_ts = max(last_ts, top) if top is not None else last_ts
                 new_id = None
         counts.update(read=read_n, written=n)
-    save_cursor(store, spec, new_id, new_ts, load_time)
+        # After the data is committed, but within the record, so that a failure here is logged.
+        save_cursor(store, spec, new_id, new_ts, load_time)
     return n
 
 
@@ -213,24 +227,27 @@ def landed_in(df: DataFrame, after, upto) -> DataFrame:
     return df.filter(cond)
 
 
+def landing_windows(rows: DataFrame, runs: int, after=None) -> list[tuple]:
+    """``runs`` successive windows (after, upto] of landing times, as scheduled loads would see them.
+
+    The first one starts after ``after`` (None: with the first row), and the last one is open.
+    """
+    lo, hi = rows.agg(F.min("_ingested_at"), F.max("_ingested_at")).first() if runs > 1 else (None, None)
+    lo = lo if after is None or lo is None else max(lo, after)
+    cuts = [lo + (hi - lo) * k / runs for k in range(1, runs)] if lo is not None and lo < hi else []
+    bounds = [after, *cuts, None]
+    return list(zip(bounds[:-1], bounds[1:], strict=True))
+
+
 def load_in_runs(spark: SparkSession, store: TableStore, root: str, name: str,
                  runs: int = 2, load_time=None) -> None:
     """Load a landed table in ``runs`` successive incremental runs split by ingestion time.
 
-    The split points are read from one aggregate over the table; each run
-    sees only the batches landed in its window, as a scheduled load would.
+    Each run sees only the batches landed in its window, as a scheduled load would.
     """
     spec = SPECS[name]
     with store.audited(LAYER, spec.target, only_failures=True):
         src = scan_table(spark, root, spec.source)
-    if spec.strategy == "full_reload" or runs <= 1:
-        load(store, spec, src, load_time)
-        return
-    lo, hi = src.agg(F.min("_ingested_at"), F.max("_ingested_at")).first()
-    if lo is None:
-        load(store, spec, src, load_time)
-        return
-    cuts = [lo + (hi - lo) * k / runs for k in range(1, runs)]
-    bounds = [None, *cuts, None]
-    for a, b in zip(bounds[:-1], bounds[1:]):
-        load(store, spec, landed_in(src, a, b), load_time)
+    windows = [(None, None)] if spec.strategy == "full_reload" else landing_windows(src, runs)
+    for after, upto in windows:
+        load(store, spec, landed_in(src, after, upto) if len(windows) > 1 else src, load_time)

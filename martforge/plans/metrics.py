@@ -133,6 +133,8 @@ def sales_by_attribute(product_perf: DataFrame, variant_attributes: DataFrame,
                        attribute_name: str) -> DataFrame:
     """Units and valid revenue by the value of one variant attribute (e.g. size).
 
+    Values that differ only in case or outer spaces are one value, shown in its first spelling.
+
     The attribute table is filtered to the one attribute first, so a variant
     with several attributes is not counted several times.  The mart is
     aggregated per variant before the join.
@@ -142,8 +144,9 @@ def sales_by_attribute(product_perf: DataFrame, variant_attributes: DataFrame,
     per_variant = product_perf.groupBy("variant_id").agg(
         F.sum("units_sold").alias("units"), F.sum("net_revenue").alias("revenue"))
     j = per_variant.join(attrs, "variant_id", "inner")
-    out = j.groupBy("value_text").agg(F.sum("units").cast("bigint").alias("units"),
-                                      F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    out = j.groupBy(F.lower(F.trim("value_text"))).agg(
+        F.min(F.trim("value_text")).alias("value_text"), F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
     return out.select(F.lit(attribute_name).alias("attribute_name"), "value_text", "units",
                       "revenue").orderBy("value_text")
 

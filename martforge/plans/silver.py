@@ -118,17 +118,18 @@ def product_names(variants: DataFrame, products: DataFrame, categories: DataFram
 
 
 def dim_variant_attribute(variant_attribute_values: DataFrame, attributes: DataFrame,
-                          attribute_values: DataFrame) -> DataFrame:
+                          attribute_values: DataFrame, loaded_at=None) -> DataFrame:
     """One row per (variant, attribute) with the attribute's name and the value text.
 
-    The value text is looked up by ``attribute_value_id`` alone.
+    Rows whose attribute or value is missing from its lookup drop.  The value is looked up by
+    its id alone, so one that is listed under another attribute is kept; variants needn't be
+    in the catalog.
     """
-    out = (variant_attribute_values.select("variant_id", "attribute_id", "attribute_value_id")
-           .join(attributes.select("attribute_id", "attribute_name"), "attribute_id", "inner")
-           .join(attribute_values.select("attribute_value_id", "value_text"),
-                 "attribute_value_id", "inner"))
-    return out.select(F.col("variant_id").cast("bigint"), F.col("attribute_id").cast("bigint"),
-                      "attribute_name", F.col("attribute_value_id").cast("bigint"), "value_text")
+    out = (variant_attribute_values
+           .join(attributes.select("attribute_id", "attribute_name"), "attribute_id")
+           .join(attribute_values.select("attribute_value_id", "value_text"), "attribute_value_id"))
+    return out.select("variant_id", "attribute_id", "attribute_name", "attribute_value_id", "value_text",
+                      load_time(loaded_at).alias("_loaded_at"))
 
 
 # --------------------------------------------------------------------------- facts
@@ -188,6 +189,11 @@ def silver_dim_product(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                        scan_table(spark, root, "product_tax_profiles"), as_of, loaded_at)
 
 
+def silver_dim_variant_attribute(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
+    return dim_variant_attribute(*[scan_table(spark, root, name) for name in (
+        "variant_attribute_values", "attributes", "attribute_values")], loaded_at)
+
+
 def silver_fact_order_items(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
     return fact_order_items(current(spark, root, "order_items"),
                             current(spark, root, "shop_orders"), loaded_at)

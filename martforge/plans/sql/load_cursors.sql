@@ -1,5 +1,5 @@
 -- Cursors after loading every landed batch: the greatest id for id cursors, the greatest
--- (updated_at, id) pair for timestamp-id cursors.
+-- (updated_at, id) pair for carts and cart lines, the latest updated_at for stock.
 WITH pairs AS (
   SELECT 'carts' AS t, updated_at, cart_id AS k FROM carts
   UNION ALL SELECT 'cart_items', updated_at, cart_item_id FROM cart_items
@@ -16,4 +16,5 @@ UNION ALL SELECT 'customer_addresses', 'bronze', 'id', (SELECT max(address_id) F
 UNION ALL SELECT 'order_items', 'bronze', 'id', (SELECT max(order_item_id) FROM order_items), NULL, TIMESTAMP '2026-03-01 00:00:00'
 UNION ALL SELECT 'products', 'bronze', 'id', (SELECT max(product_id) FROM products), NULL, TIMESTAMP '2026-03-01 00:00:00'
 UNION ALL SELECT 'product_variants', 'bronze', 'id', (SELECT max(variant_id) FROM product_variants), NULL, TIMESTAMP '2026-03-01 00:00:00'
-UNION ALL SELECT t, 'bronze', 'timestamp_id', k, ts, TIMESTAMP '2026-03-01 00:00:00' FROM ts_cursor
+UNION ALL SELECT t, 'bronze', 'timestamp', k, ts, TIMESTAMP '2026-03-01 00:00:00' FROM ts_cursor
+UNION ALL SELECT 'inventory', 'bronze', 'timestamp', NULL, (SELECT max(updated_at) FROM inventory), TIMESTAMP '2026-03-01 00:00:00'

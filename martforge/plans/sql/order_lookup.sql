@@ -1,4 +1,5 @@
--- All lines of the highest order id that has lines, whatever its status.
+-- All lines, whatever their status, of the order that holds the line at offset 500,000 of all
+-- lines sorted by order, or the last line if there are fewer.
 WITH items AS (
   SELECT * FROM order_items
   QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY _ingested_at, _batch_id) = 1
@@ -11,5 +12,6 @@ WITH items AS (
 )
 SELECT order_number, order_status, channel, variant_id, qty, line_total
 FROM lines
-WHERE order_id = (SELECT max(order_id) FROM lines)
+WHERE order_id = (
+  SELECT max(order_id) FROM (SELECT order_id FROM lines ORDER BY order_id LIMIT 500001))
 ORDER BY variant_id, qty, line_total

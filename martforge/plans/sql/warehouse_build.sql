@@ -137,6 +137,18 @@ SELECT 'bronze' AS layer, 'cart_items' AS table_name, CAST(count(*) AS BIGINT) A
     QUALIFY row_number() OVER (PARTITION BY cart_item_id ORDER BY _ingested_at DESC, _batch_id DESC) = 1
 ) x
 UNION ALL
+SELECT 'bronze', 'attributes', count(*) FROM attributes
+UNION ALL
+SELECT 'bronze', 'attribute_values', count(*) FROM attribute_values
+UNION ALL
+SELECT 'bronze', 'variant_attribute_values', count(*) FROM variant_attribute_values
+UNION ALL
+SELECT 'bronze', 'inventory', count(*) FROM (SELECT DISTINCT warehouse_id, variant_id FROM inventory)
+UNION ALL
+SELECT 'silver', 'dim_variant_attribute', count(*)
+FROM variant_attribute_values v JOIN attributes a ON v.attribute_id = a.attribute_id
+JOIN attribute_values t ON v.attribute_value_id = t.attribute_value_id
+UNION ALL
 SELECT 'silver', 'dim_customer_address', CAST(count(*) AS BIGINT) FROM (
     WITH a AS (
       SELECT * FROM customer_addresses

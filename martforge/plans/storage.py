@@ -6,22 +6,26 @@
   sorted by (time, id) inside each month, so time-range reads prune months.
 * ``compact_clustered`` replaces a stored fact by zstd Parquet files grouped by a
   segment column and sorted for scans.
-* ``mark_order_returned`` edits one order in a month-partitioned fact and
-  overwrites only the months that hold it.
+* ``update_where`` gives the rows of a stored table that meet a condition new
+  values and replaces only the months that hold them, all at once.
 * ``storage_report`` reports rows and bytes on disk per stored table.
 * ``paged_scan`` splits a table into key-ordered pages of a fixed size.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.functions.exprs import month_start
 from martforge.operators import checks
+from martforge.operators.places import with_places
 from martforge.operators.relational import conform
 from martforge.operators.tables import TableStore
 
@@ -92,16 +96,18 @@ def month_counts(spark: SparkSession, path: str, table_name: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- clustering
 
-def compact_clustered(store: TableStore, layer: str, table: str, segment: str, order: Sequence) -> int:
+def compact_clustered(store: TableStore, layer: str, table: str, segment: str, order: Sequence,
+                      month: str | None = None) -> int:
     """Replace a stored table by the same rows grouped by ``segment`` and sorted by ``order`` in each group.
 
     Range partitioning on (segment, order) keeps each segment's rows together
     and sorted, so Parquet row-group statistics prune well on both columns.
-    Readers see the old files until the new ones are complete.  Returns the rows written.
+    A table stored by ``month`` stays so, and is clustered within each month.  Readers see the
+    old files until the new ones are complete.  Returns the rows written.
     """
-    cols = [F.col(segment)] + [F.col(o) if isinstance(o, str) else o for o in order]
+    cols = [F.col(c) if isinstance(c, str) else c for c in [*([month] if month else []), segment, *order]]
     return store.rebuild(layer, table, lambda: store.read(layer, table), range_by=cols,
-                         sort_within=cols, compression="zstd")
+                         sort_within=cols, partition_by=[month] if month else None, compression="zstd")
 
 
 def lookup_copy(df: DataFrame, path: str, key: str, files_hint: int | None = None) -> int:
@@ -127,20 +133,34 @@ def lookup_lines(spark: SparkSession, path: str, key: str, value) -> DataFrame:
 
 # --------------------------------------------------------------------------- edits
 
-def mark_order_returned(spark: SparkSession, path: str, order_id: int) -> list[str]:
-    """Set the status of every line of one order to RETURNED in a month-partitioned fact.
+def update_where(store: TableStore, layer: str, table: str, condition: Column, values: dict[str, Column],
+                 month: str, time: str, key: str) -> list[dt.date | None]:
+    """Give the rows that meet ``condition`` new ``values`` in a table stored by month; return the months rewritten.
 
-    Only the months that hold the order are read and overwritten; Spark writes them aside and
-    moves them in at commit.  Returns the months rewritten.
+    ``values`` maps columns to expressions over the row as it was.  Rows for which the condition
+    is null, or whose values stay the same, don't count as changed.  Only months with changed
+    rows are read in full and written again, as one replacement segment: readers see all of
+    the change or none of it, and a failure leaves the table as it was.  ``month`` is the
+    partition column, the month of ``time``; a row whose time changes moves to its new month.
     """
-    fact = spark.read.parquet(path)
-    months = [r["month"] for r in fact.filter(F.col("order_id") == order_id)
-              .select("month").distinct().collect()]
-    if months:
-        status = F.when(F.col("order_id") == order_id, F.lit("RETURNED")).otherwise(F.col("order_status"))
-        fact.filter(F.col("month").isin(months)).withColumn("order_status", status).write.mode(
-            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
-    return [str(m) for m in months]
+    with store.audited(layer, table) as counts:
+        rows = store.read(layer, table)
+        new = {c: value.cast(rows.schema[c].dataType) for c, value in values.items()}
+        differs = reduce(or_, [~value.eqNullSafe(F.col(c)) for c, value in new.items()])
+        changed = F.coalesce(condition, F.lit(False)) & differs
+        months = F.array(F.col(month), month_start(new.get(time, F.col(time))))
+        touched = [r[0] for r in rows.filter(changed).select(F.explode(months)).distinct().collect()]
+        if touched:
+            held = F.col(month).isin([m for m in touched if m is not None])
+            held = held | F.col(month).isNull() if None in touched else held
+            edited = rows.filter(held).select(
+                *[F.when(changed, new[c]).otherwise(F.col(c)).alias(c) if c in new else c for c in rows.columns])
+            order = [month, time, key]
+            n = store.publish(layer, table, edited.withColumn(month, month_start(time)), partition_by=[month],
+                              range_by=order, sort_within=order,
+                              replaces=[f"{month}={m or '__HIVE_DEFAULT_PARTITION__'}" for m in touched])
+            counts.update(read=n, written=n)
+    return touched
 
 
 # --------------------------------------------------------------------------- sizes
@@ -165,39 +185,10 @@ def storage_report(spark: SparkSession, tables: Sequence[tuple[str, str | list[s
 
 # --------------------------------------------------------------------------- paging
 
-def paged_scan(df: DataFrame, key: str, page_size: int = 10_000,
-               partitions: int | None = None) -> DataFrame:
-    """Pages of ``page_size`` consecutive keys in key order: page, first and last key, rows.
-
-    Keys are range-partitioned and checkpointed; each partition numbers its
-    sorted keys locally (vectorised, in Arrow batches), and the partition
-    offsets come from a prefix sum over the per-partition counts, so no task
-    ever holds more than its own slice of the keys.
-    """
-    spark = df.sparkSession
-    from martforge.session import checkpoint_root
-    checkpoint_root(spark)
-    n = partitions or spark.sparkContext.defaultParallelism
-    ids = (df.select(F.col(key).alias("k")).repartitionByRange(n, "k")
-           .sortWithinPartitions("k").withColumn("pid", F.spark_partition_id()).checkpoint())
-    sizes = ids.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("pid", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
-
-    def number(batches):
-        seen = 0
-        for b in batches:
-            b = b.assign(local=range(seen, seen + len(b)))
-            seen += len(b)
-            yield b[["pid", "k", "local"]]
-
-    schema = T.StructType([T.StructField("pid", T.IntegerType()), T.StructField("k", T.LongType()),
-                           T.StructField("local", T.LongType())])
-    numbered = ids.mapInPandas(number, schema)
-    pos = numbered.join(offsets, "pid").select(
-        "k", (F.col("offset") + F.col("local")).alias("pos"))
-    pages = pos.groupBy((F.col("pos") / page_size).cast("int").alias("page")).agg(
-        F.min("k").alias(f"first_{key}"), F.max("k").alias(f"last_{key}"),
+def paged_scan(df: DataFrame, key: str, page_size: int = 10_000) -> DataFrame:
+    """Pages of ``page_size`` consecutive keys in key order: page, first and last key, rows."""
+    placed = with_places(df.select(key), [key])
+    pages = placed.groupBy((F.col("place") / page_size).cast("int").alias("page")).agg(
+        F.min(key).alias(f"first_{key}"), F.max(key).alias(f"last_{key}"),
         F.count(F.lit(1)).cast("int").alias("rows"))
     return pages.orderBy("page")
-

@@ -19,6 +19,7 @@ from martforge.plans import bronze, gold, silver
 
 SILVER_TABLES = ("dim_customer_address", "dim_customer", "dim_product", "fact_order_items",
                  "fact_payments", "fact_cart_items")
+ALL_SILVER_TABLES = (*SILVER_TABLES, "dim_variant_attribute")
 FACTS = ("fact_order_items", "fact_payments", "fact_cart_items")
 GOLD_TABLES = ("dim_date", "daily_sales_summary", "product_performance", "customer_summary",
                "cart_funnel", "payment_summary")
@@ -35,6 +36,7 @@ def silver_builders(spark: SparkSession, root: str, loaded_at, as_of):
         "dim_customer_address": lambda: silver.silver_dim_customer_address(spark, root, loaded_at),
         "dim_customer": lambda: silver.silver_dim_customer(spark, root, loaded_at),
         "dim_product": lambda: silver.silver_dim_product(spark, root, as_of, loaded_at),
+        "dim_variant_attribute": lambda: silver.silver_dim_variant_attribute(spark, root, loaded_at),
         "fact_order_items": lambda: silver.silver_fact_order_items(spark, root, loaded_at),
         "fact_payments": lambda: silver.silver_fact_payments(spark, root, loaded_at),
         "fact_cart_items": lambda: silver.silver_fact_cart_items(spark, root, loaded_at),
@@ -121,11 +123,9 @@ def build(spark: SparkSession, store: TableStore, root: str, loaded_at, as_of,
     out = []
     if with_bronze:
         for name, spec in bronze.SPECS.items():
-            if spec.strategy == "timestamp" and spec.source == "inventory":
-                continue
             bronze.load_in_runs(spark, store, root, name, bronze_runs, loaded_at)
             out.append(("bronze", spec.target, bronze.read_table(store, spec).count()))
-    for name, n in build_silver(spark, store, root, loaded_at, as_of).items():
+    for name, n in build_silver(spark, store, root, loaded_at, as_of, ALL_SILVER_TABLES).items():
         out.append(("silver", name, n))
     out.append(("gold", "dim_date", build_calendar(store, loaded_at)))
     for name, n in build_marts(store, loaded_at).items():

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -72,3 +72,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     fs, hadoop = _file_system(spark, path)
     fs.mkdirs(hadoop)
     return path
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write the rows once to the shared work folder and read them from there.
+
+    Later steps then know the table's size, and a lost executor costs one task, not the
+    steps before.
+    """
+    folder = new_work_dir(rows.sparkSession, label)
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

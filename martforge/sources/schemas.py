@@ -12,6 +12,9 @@ LANDING = "_ingested_at timestamp_ntz, _source_system string, _batch_id string"
 LANDED_SCHEMAS = {
     "categories": "category_id int, category_name string",
     "brands": "brand_id int, brand_name string",
+    "attributes": "attribute_id bigint, attribute_name string",
+    "attribute_values": "attribute_value_id bigint, attribute_id bigint, value_text string",
+    "variant_attribute_values": "variant_id bigint, attribute_id bigint, attribute_value_id bigint",
     "products": (
         "product_id bigint, category_id int, brand_id int, product_name string, "
         "description string, is_active tinyint, created_at timestamp_ntz, " + LANDING),
@@ -53,6 +56,6 @@ LANDED_SCHEMAS = {
         "unit_price decimal(12,2), discount_amount decimal(12,2), added_at timestamp_ntz, "
         "updated_at timestamp_ntz, " + LANDING),
     "inventory": (
-        "warehouse_id int, variant_id bigint, on_hand int, reserved int, "
+        "warehouse_id bigint, variant_id bigint, on_hand int, reserved int, "
         "updated_at timestamp_ntz, " + LANDING),
 }

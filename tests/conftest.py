@@ -10,7 +10,8 @@ from martforge.session import build_session
 
 LANDED_TABLES = ("categories", "brands", "products", "product_variants", "product_tax_profiles",
                  "customers", "customer_addresses", "shop_orders", "order_items", "payments",
-                 "carts", "cart_items")
+                 "carts", "cart_items", "inventory", "attributes", "attribute_values",
+                 "variant_attribute_values")
 
 
 def data_dir(scale: str = "sf0.01") -> str:

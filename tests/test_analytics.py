@@ -13,7 +13,7 @@ SORTED_QUERIES = [
     "category_revenue_by_month", "active_customers_by_month",
     "active_customers_by_month_any_status", "top_customers", "order_lookup",
     "recent_revenue_by_channel", "daily_channel_revenue", "monthly_units",
-    "cart_funnel_by_channel", "abandoned_value_by_month", "cart_lines_by_status",
+    "cart_funnel_by_channel", "abandoned_value_by_month", "cart_lines_by_status", "sales_by_city",
     "payment_status_by_method",
 ]
 
