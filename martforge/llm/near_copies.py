@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from martforge.llm.components import connected_components
 from martforge.llm.storage import stored
 from martforge.llm.words import (mix, sequence_hashes, shingle_hashes, slices, text_bytes,
                                  word_hashes)
+from martforge.operators.components import connected_components
 
 SIMILARITY = 0.8
 RECALL = 0.99
@@ -39,7 +39,7 @@ BUCKET = 4096
 BRUTE_FORCE = 200
 DEPTH = 12
 #: Texts on each side of an exact comparison.
-BLOCK = 256
+BLOCK = 512
 #: A similar pair stays together down one run's tree with about this chance or more.
 RUN_CHANCE = 0.45
 
@@ -223,7 +223,10 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each cell of texts: every text's true links in it and the least text it is connected to."""
+    """For each cell of texts: every text's number of true links in it, and links that connect them.
+
+    Numbers come in rows from a text to itself, the connecting links in rows without a number.
+    """
     for cell in grouped(batches, "cell"):
         keys, part = cell.column("key").to_numpy(), cell.column("part").to_numpy()
         words, first = word_hashes(*text_bytes(cell.column("text")))
@@ -238,11 +241,19 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = shared_counts(sets)
         linked = shared >= SIMILARITY * (sizes[:, None] + sizes - shared) - 1e-3
         np.fill_diagonal(linked, False)
+        across = linked & (part[:, None] != part)
+        within = linked & ~across
+        label = _reachable(len(keys), lambda i, others, within=within: within[i, others])
         if cell.column("crossed")[0].as_py():
-            linked &= part[:, None] != part
-        label = _reachable(len(keys), lambda i, others, linked=linked: linked[i, others])
+            # The blocks' own cells connect their texts; here, only what they connect is linked.
+            pairs = np.unique(np.stack([label[side] for side in np.nonzero(np.triu(across))], 1), axis=0)
+            counts, a, b = across.sum(1), keys[pairs[:, 0]], keys[pairs[:, 1]]
+        else:
+            counts, a, b = within.sum(1), keys, keys[label]
+        some = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys), pa.array(linked.sum(1)), pa.array(keys[label])], ["a", "links", "b"])
+            [pa.array(np.r_[keys[some], a]), pa.array(np.r_[counts[some], np.zeros(len(a), np.int64)]),
+             pa.array(np.r_[keys[some], b])], ["a", "links", "b"])
 
 
 def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -292,7 +303,7 @@ def _exact_links(texts: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFr
 
     A group larger than a block is dealt into blocks, and every two blocks meet in one cell.
     """
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    sizes = stored(groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("parts")), "group-sizes")
     wanted = groups.join(sizes, "root").select(
         F.col("node").alias("key"), "root", "parts", F.pmod(F.xxhash64("node"), "parts").alias("part"))
     distinct = _first_rows(texts.withColumn("key", _text_key("text")).filter("key is not null"), "key", "id")

@@ -1,14 +1,5 @@
 """Storing intermediate tables, so that later steps read them and a lost executor costs one task."""
 
-from __future__ import annotations
+from martforge.session import stored
 
-from pyspark.sql import DataFrame
-
-from martforge.session import new_work_dir
-
-
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write the rows once to the shared work folder and read them from there."""
-    folder = new_work_dir(rows.sparkSession, label)
-    rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+__all__ = ["stored"]

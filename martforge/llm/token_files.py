@@ -8,13 +8,16 @@ the whole file, and a reader that wants a few documents decompresses only theirs
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import zlib
 from collections.abc import Collection, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import xxhash
 import zstandard
@@ -22,10 +25,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martforge.llm.words import slices
+
 END_ID = 1
 LEVEL = 3
-#: Characters of text whose tokens a task remembers.
-REMEMBERED_CHARS = 4 << 20
+#: Memory for the words whose tokens a task remembers, and what one word takes besides its text.
+REMEMBERED_BYTES = 48 << 20
+ENTRY_BYTES = 200
+MARKS = tuple(".,;:!?)")
+#: Bytes of text that are encoded together.
+BATCH_BYTES = 1 << 20
 
 # The format's magic numbers: a skippable frame, the frame of the seek table, the table's end.
 _SKIPPABLE = 0x184D2A50
@@ -39,28 +48,52 @@ _INDEX = np.dtype([("id", "<i8"), ("known", "u1")])
 class WordEncoder:
     """Encodes texts word by word, remembering the tokens of words already seen.
 
-    Only for tokenizers that split at white space and drop it: there, a text's tokens are
-    those of its words in a row.
+    Only for tokenizers that ignore the case of A-Z, drop white space, and never join a letter
+    or digit with a mark that follows: there, a text's tokens are those of its words in a row,
+    and a word's are those of the word without its last mark, and of the mark.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.special = [token["content"] for token in json.loads(tokenizer_json).get("added_tokens") or ()]
         self.known: dict[str, bytes] = {}
-        self.chars = 0
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit integers."""
-        if self.chars > REMEMBERED_CHARS:
-            self.known, self.chars = {}, 0
-        words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self.known))
-        if new:
-            self.chars += sum(map(len, new))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(
-                    new, add_special_tokens=False), strict=True):
-                self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        return b"".join(map(self.known.__getitem__, words))
+        self.size = 0
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's ids as little-endian 32-bit integers; null reads as empty."""
+        texts = pc.fill_null(texts, "")
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        coded = words.flatten().dictionary_encode()
+        names = coded.dictionary.to_pylist()
+        self._learn(names)
+        tokens = np.array([*map(self.known.__getitem__, names), None], object)[coded.indices.to_numpy()]
+        # Special tokens are found in the text as it is, so texts with one are encoded whole.
+        whole = np.zeros(len(texts), bool)
+        for token in self.special:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+            whole |= pc.match_substring(pc.ascii_lower(texts), token).to_numpy(zero_copy_only=False)
+        starts = np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy())].tolist()
+        for i, (start, stop) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
+            yield self._ids([texts[i].as_py()])[0] if whole[i] else b"".join(tokens[start:stop].tolist())
+
+    def _learn(self, words: list[str]) -> None:
+        if self.size > REMEMBERED_BYTES:
+            self.known, self.size = {}, 0
+        new = [word for word in words if word not in self.known]
+        # Words that end in a mark share the tokens of the word before it.
+        marked = {word for word in new if word[-1:] in MARKS and word[-2:-1].isalnum() and word[-2] < "\x80"}
+        plain = {word for word in new if word not in marked}
+        plain.update(word[:-1] for word in marked)
+        plain.update(word[-1] for word in marked)
+        plain = list(plain.difference(self.known))
+        self.known.update(zip(plain, self._ids(plain), strict=True))
+        self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in marked)
+        self.size += sum(map(len, plain)) + sum(map(len, marked)) + ENTRY_BYTES * (len(plain) + len(marked))
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (one.ids for one in found)]
 
 
 def _checksum(content: bytes) -> int:
@@ -132,17 +165,16 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        first = next((b for b in batches if b.num_rows), None)
+        batches = slices(batches, "text", BATCH_BYTES)
+        first = next(batches, None)
         if first is None:
             return
         encoder, task = WordEncoder(tokenizer), TaskContext.get()
 
         def encoded() -> Iterator[tuple[int | None, bytes]]:
-            batch = first
-            while batch is not None:
-                for i, t in zip(batch.column(0), batch.column(1), strict=True):
-                    yield i.as_py(), encoder.encode(t.as_py() or "") + end
-                batch = next(batches, None)
+            for batch in chain([first], batches):
+                for i, ids in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
+                    yield i, ids + end
 
         store, path = pafs.FileSystem.from_uri(folder)
         name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.zst"
@@ -154,7 +186,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, do
     pafs_store, pafs_path = pafs.FileSystem.from_uri(folder)
     pafs_store.create_dir(pafs_path, recursive=True)
     ordered = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    ordered = ordered.repartitionByRange("id").sortWithinPartitions("id", "text")
+    ordered = ordered.repartitionByRange("id", F.xxhash64("text")).sortWithinPartitions("id", F.xxhash64("text"), "text")
     files = ordered.mapInArrow(run, "file string, part long, n_docs long, n_tokens long")
     files.write.parquet(f"{folder}/files")
     return documents.sparkSession.read.parquet(f"{folder}/files")

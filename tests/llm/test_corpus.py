@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from martforge.llm import (components, fingerprints, language, leaks, licences, mixing, near_copies, pages,
+from martforge.llm import (fingerprints, language, leaks, licences, mixing, near_copies, pages,
                            personal, quality, token_files)
 from martforge.llm.words import shingle_hashes, text_bytes, word_hashes
 from martforge.session import new_work_dir
@@ -53,13 +53,6 @@ def test_words_and_shingles_match_a_plain_split():
     assert np.diff(at).tolist() == [max(1, len(words(t)) - 4) if words(t) else 0 for t in texts]
 
 
-def test_components(spark):
-    links = [(k, k + 1) for k in range(20)] + [(40, 30), (41, 30), (5, 5), (50, 50)]
-    got = {r.node: r.root for r in components.connected_components(
-        spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == {**dict.fromkeys(range(21), 0), 30: 30, 40: 30, 41: 30}
-
-
 def test_near_copies_match_brute_force(spark, odd, empty):
     texts = [prose(k, 60) for k in range(5)]
     for k in range(12):
@@ -278,3 +271,51 @@ def test_copyright_lines_are_dropped_whatever_follows(line):
         text = licences.KNOWN[name][0]
         assert licences.digest(f"{line}\n\n{text}") == licences.digest(text)
         assert licences.digest(text.lower().replace(" copyright", "\ncopyright")) == licences.digest(text)
+
+
+def test_a_large_group_of_like_texts_matches_brute_force(spark):
+    """Thousands of different texts, more than a bucket and several blocks, that are alike directly or by chains."""
+    rows, base = [], prose(77, 60).split()
+    for k in range(5200):
+        changed = list(base)
+        # Each text has one word of its own at one of 52 places; a few have a second one, far away.
+        changed[4 + k % 52] = f"own{k}"
+        if k % 100 == 99:
+            changed[(30 + k % 52) % 60] = f"more{k}"
+        rows.append((k, " ".join(changed)))
+    rows += [(6000 + k, prose(k, 60)) for k in range(50)]
+    sets = [frozenset(hash(tuple(w[i:i + 5])) for i in range(len(w) - 4)) for w in (t.split() for _, t in rows)]
+    shingles = {x: i for i, x in enumerate(sorted(set().union(*sets)))}
+    common = {x for x in shingles if x in set(base_shingles(base))}
+    has = np.zeros((len(rows), len(common)), np.float32)
+    order = {x: i for i, x in enumerate(sorted(common))}
+    for i, own in enumerate(sets):
+        has[i, [order[x] for x in own & common]] = 1
+    # Shingles outside the common ones hold a word of the text's own, so no two texts share them.
+    shared, sizes = has @ has.T, np.array([len(s) for s in sets])
+    linked = shared >= 0.8 * (sizes[:, None] + sizes - shared) - 1e-3
+    np.fill_diagonal(linked, False)
+    got = {r.doc_id: r for r in near_copies.near_copies(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()}
+    assert [got[i].n_links for i, _ in rows] == linked.sum(1).tolist()
+    classes = {got[i].class_id for i, _ in rows if i < 6000 and linked[i].any()}
+    assert classes == {0} and len({r.class_id for r in got.values()}) == 1 + int((~linked.any(1)).sum())
+
+
+def base_shingles(words):
+    return [hash(tuple(words[i:i + 5])) for i in range(len(words) - 4)]
+
+
+def test_remembered_words_give_the_tokens_of_whole_texts():
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        content = f.read()
+    tokenizer, encoder = Tokenizer.from_str(content), token_files.WordEncoder(content)
+    random = np.random.default_rng(5)
+    parts = ["It's", "WORLD", "x", "é", "É", "e\u0301", "7", "12.5", ".", ",", "...", "!?", "(a)", "'s", "'", " ", "  ", "\n",
+             "\t", "\x1c", "\x85", "\xa0", "\u2003", "—", "“", "İ", "ΣΑΣ", "日本", "K\u0327", "I\u0307", "<|", "|>", "😀", "²", "ß",
+             "<|endoftext|>", "<|ENDOFTEXT|>", "end."]
+    texts = ["".join(random.choice(parts, random.integers(0, 12))) for _ in range(6000)] + [None, "", "a" * 3000]
+    want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+    assert got == want
