@@ -21,9 +21,8 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 BYTE_VALUES = 8
-#: Labelled texts per language, and excerpts of each, that training uses at most (about).
-SAMPLE_TEXTS = 400
-SAMPLE_EXCERPTS = 3
+#: Labelled texts per language that training uses (about).
+SAMPLE_TEXTS = 100
 EPOCHS = 8
 UNDETERMINED = "und"
 
@@ -110,7 +109,7 @@ class ByteNetwork:
 
 
 def train_network(labelled: DataFrame, text: str = "text", language: str = "lang") -> ByteNetwork | None:
-    """Train on excerpts of about SAMPLE_TEXTS texts per language; None without labelled text."""
+    """Train on all of about SAMPLE_TEXTS different texts per language; None without labelled text."""
     texts = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).filter(
         "text is not null and lang is not null")
     counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
@@ -118,17 +117,13 @@ def train_network(labelled: DataFrame, text: str = "text", language: str = "lang
         return None
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, SAMPLE_TEXTS / n)])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    room = F.greatest(F.length("text") - WINDOW, F.lit(0))
-    excerpts = [F.substring("text", (room * k / max(1, SAMPLE_EXCERPTS - 1) + 1).cast("int"), F.lit(WINDOW))
-                for k in range(SAMPLE_EXCERPTS)]
-    rows = texts.filter(place < F.element_at(share, F.col("lang"))).select(
-        "lang", F.explode(F.array_distinct(F.array(*excerpts))).alias("text")).collect()
+    rows = texts.filter(place < F.element_at(share, F.col("lang"))).distinct().collect()
     rows = sorted((r["lang"], r["text"]) for r in rows)
     network = ByteNetwork(sorted(counts))
     data, first = windows(*text_bytes(pa.array([t for _, t in rows], pa.string())))
     labels = np.array([network.languages.index(lang) for lang, _ in rows])
     if len(rows):
-        network.train(data[first[:-1]], labels)
+        network.train(data, np.repeat(labels, np.diff(first)))
     return network
 
 

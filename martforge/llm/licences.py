@@ -137,7 +137,7 @@ WHOLE_TEXTS = {
 }
 
 _COPYRIGHT_LINE = re.compile(
-    r"^\W*(?:copyright|copr|\(c\)|©)(?:\W*(?:\(c\)|©|copyright|[0-9]{4})).*$|^\W*all rights reserved\W*$",
+    r"^[^\w\n]*(?:copyright|copr|\(c\)|©)(?:\W*(?:\(c\)|©|copyright|[0-9]{4})).*$|^[^\w\n]*all rights reserved\W*$",
     re.IGNORECASE | re.MULTILINE)
 #: Lines that name a holder right after the mark; the words listed go on with a sentence of a licence.
 _HOLDER_LINE = re.compile(

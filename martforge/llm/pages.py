@@ -47,15 +47,29 @@ _ENDED_BY_BLOCK = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6"))
 _SIBLINGS = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dd", ("dl",)), "dd": ("dt", ("dl",)),
              "tr": ("tr", ("table",)), "td": ("td", ("tr", "table")), "option": ("option", ("select",))}
 _NAME = re.compile("[a-z]+")
+#: First words of names that tell what a page has, such as has-sidebar, not what an element is.
+_STATES = frozenset("has have hide is no show with without".split())
 #: Classes and ids of elements that hold an article's text where no article tag does.
 _ARTICLE_TEXT = re.compile(r"(?<![a-z])(?:article|entry|post|story)[-_]*(?:body|content|text)(?![a-z])")
 
 
+def _named_as_furniture(names: str, in_article: bool) -> bool:
+    """Whether a class or id names what isn't part of the text; in an article, only whole names count."""
+    for name in names.lower().split():
+        words = _NAME.findall(name)
+        if in_article and name in REMOVED_NAMES or not in_article and words and (
+                words[0] not in _STATES and not REMOVED_NAMES.isdisjoint(words)):
+            return True
+    return False
+
+
 class _Element:
-    __slots__ = ("tag", "removed", "article", "own_text", "digest", "box")
+    __slots__ = ("tag", "gone", "removed", "article", "spare", "own_text", "digest", "box")
 
-    def __init__(self, tag: str, removed: bool, article: bool, own_text: bool, box: int):
-        self.tag, self.removed, self.article, self.own_text, self.box = tag, removed, article, own_text, box
+    def __init__(self, tag: str, gone: bool, removed: bool, article: bool, spare: bool, own_text: bool, box: int):
+        # Gone: removed by its tag or role, for good. Spare: in an article within a removed element.
+        self.tag, self.gone, self.removed, self.article, self.spare = tag, gone, removed, article, spare
+        self.own_text, self.box = own_text, box
         self.digest = xxhash.xxh64(tag)
 
 
@@ -67,8 +81,8 @@ class PageParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", False, False, False, -1)]
-        self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.open = [_Element("", False, False, False, False, False, -1)]
+        self.blocks: list[tuple[str, bool, bool, tuple[int, ...]]] = []
         self.boxes: list[int] = []
         self.text: list[str] = []
 
@@ -78,7 +92,7 @@ class PageParser(HTMLParser):
             self.text = []
             if text:
                 around = () if self.open[-1].own_text else tuple(e.box for e in self.open if e.box >= 0)
-                self.blocks.append((text, self.open[-1].article, around))
+                self.blocks.append((text, self.open[-1].article, self.open[-1].spare, around))
 
     def _close(self, place: int) -> None:
         """End the open elements from a place on, the innermost first."""
@@ -115,10 +129,13 @@ class PageParser(HTMLParser):
                     self._close(place)
             self._end_block()
         above = self.open[-1]
-        named = {n for k, v in attrs if k in ("class", "id") and v for n in _NAME.findall(v.lower())}
-        removed = (above.removed or tag in REMOVED or any(
+        gone = above.gone or tag in REMOVED or any(
             k == "hidden" or k == "role" and v in REMOVED_ROLES for k, v in attrs)
-            or tag not in ("html", "body", "main") and not named.isdisjoint(REMOVED_NAMES))
+        named = tag not in ("html", "body", "main") and any(
+            _named_as_furniture(v, above.article) for k, v in attrs if k in ("class", "id") and v)
+        # An article in an element named as furniture may be the page's only one, so it is set aside.
+        spare = above.spare or tag == "article" and above.removed and not gone and not above.article
+        removed = gone or named or above.removed and not (spare and not above.spare)
         article = above.article or tag == "article" and not removed
         own_text = above.own_text or article or any(
             k == "itemprop" and v == "articleBody" or k in ("class", "id") and v and _ARTICLE_TEXT.search(v.lower())
@@ -127,7 +144,7 @@ class PageParser(HTMLParser):
         if tag in BOXES and not own_text:
             box = len(self.boxes)
             self.boxes.append(0)
-        self.open.append(_Element(tag, removed, article, own_text, box))
+        self.open.append(_Element(tag, gone, removed, article, spare, own_text, box))
 
     def handle_endtag(self, tag: str) -> None:
         if place := self._last_open((tag,), () if tag in ("article", "body", "html") else ("article",)):
@@ -147,15 +164,15 @@ class PageParser(HTMLParser):
 def parse_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int], int]:
     """The page's blocks with the hashes of the boxes around them, all its boxes, and its text's hash.
 
-    Where the page has an article, only its blocks count.
+    Where the page has an article, only its blocks count; articles in elements named as
+    furniture count where there is no other.
     """
     parser = PageParser()
     parser.feed(html)
     parser.finish()
-    blocks = parser.blocks
-    if any(in_article for _, in_article, _ in blocks):
-        blocks = [b for b in blocks if b[1]]
-    kept = [(text, [parser.boxes[i] for i in around]) for text, _, around in blocks]
+    articles = [b for b in parser.blocks if b[1]]
+    blocks = [b for b in articles if not b[2]] or articles or parser.blocks
+    kept = [(text, [parser.boxes[i] for i in around]) for text, _, _, around in blocks]
     whole = xxhash.xxh64_intdigest("\n".join(t for t, _ in kept).encode("utf-8", "surrogatepass"))
     return kept, sorted(set(parser.boxes)), whole - (1 << 63)
 

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from martforge.llm.words import slices, text_bytes, word_hashes
 
-#: Labelled documents, and lines of each, that training uses at most.
+#: Labelled documents that training uses at most.
 SAMPLE_DOCUMENTS = 4000
-SAMPLE_LINES = 64
 STEPS = 200
 #: Documents of at least this quality are kept.
 ACCEPTED = 0.3
@@ -174,8 +173,8 @@ def train_field(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     known = labels.filter(F.col(label).isin(0, 1)).select(
         F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
     share = SAMPLE_DOCUMENTS / max(1, known.count())
-    chosen = known.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003).limit(
-        SAMPLE_DOCUMENTS)
+    chosen = known.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003).orderBy(
+        F.xxhash64("id"), "id", "label").limit(SAMPLE_DOCUMENTS)
     # At most SAMPLE_DOCUMENTS small rows, so sending them to every task is safe.
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(
         F.broadcast(chosen), "id").select("id", "label", "text")
@@ -183,8 +182,7 @@ def train_field(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             levels, _, first = line_levels(*text_bytes(batch.column("text")))
-            parts = [levels[a:min(b, a + SAMPLE_LINES)].tobytes()
-                     for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
+            parts = [levels[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").cast(pa.string()), batch.column("label"), pa.array(parts, pa.binary())],
                 ["id", "label", "levels"])

@@ -7,7 +7,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm import (language, leaks, licences, mixing, near_copies, pages, personal, phrases, quality,
@@ -48,23 +48,28 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_copies.near_copies(read(spark, root, "documents"))
 
 
+def one_in(n: int, remainder: int) -> Column:
+    """Whether a document is held out: its id's checksum leaves a remainder; never without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n == remainder, F.lit(False))
+
+
 def text_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     documents = read(spark, root, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = one_in(4, 2)
     network = language.train_network(documents.filter(~held_out))
     return language.identify_languages(documents, network, ["doc_id", held_out.alias("held_out")])
 
 
 def learned_quality(spark: SparkSession, root: str) -> quality.LineField:
     """The quality model learned from four fifths of the labelled documents."""
-    known = read(spark, root, "labels").filter(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
+    known = read(spark, root, "labels").filter(~one_in(5, 0))
     return quality.train_field(read(spark, root, "documents"), known)
 
 
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality of every document and whether it is good enough to keep."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = one_in(5, 0)
     scored = quality.score_quality(read(spark, root, "documents"), learned_quality(spark, root),
                                    ["doc_id", held_out.alias("held_out")])
     return scored.withColumn("predicted", (F.col("score") >= quality.ACCEPTED).cast("int"))

@@ -30,11 +30,11 @@ from martforge.llm.words import slices
 END_ID = 1
 LEVEL = 3
 #: Memory for the words whose tokens a task remembers, and what one word takes besides its text.
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 64 << 20
 ENTRY_BYTES = 200
-MARKS = tuple(".,;:!?)")
+MARKS = frozenset(".,;:!?)")
 #: Bytes of text that are encoded together.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 # The format's magic numbers: a skippable frame, the frame of the seek table, the table's end.
 _SKIPPABLE = 0x184D2A50
@@ -65,9 +65,7 @@ class WordEncoder:
         texts = pc.fill_null(texts, "")
         words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         coded = words.flatten().dictionary_encode()
-        names = coded.dictionary.to_pylist()
-        self._learn(names)
-        tokens = np.array([*map(self.known.__getitem__, names), None], object)[coded.indices.to_numpy()]
+        tokens = np.array([*self._tokens(coded.dictionary.to_pylist()), None], object)[coded.indices.to_numpy()]
         # Special tokens are found in the text as it is, so texts with one are encoded whole.
         whole = np.zeros(len(texts), bool)
         for token in self.special:
@@ -77,19 +75,17 @@ class WordEncoder:
         for i, (start, stop) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
             yield self._ids([texts[i].as_py()])[0] if whole[i] else b"".join(tokens[start:stop].tolist())
 
-    def _learn(self, words: list[str]) -> None:
+    def _tokens(self, words: list[str]) -> list[bytes]:
+        """Each word's ids; words that end in a mark share those of the word before it."""
         if self.size > REMEMBERED_BYTES:
             self.known, self.size = {}, 0
-        new = [word for word in words if word not in self.known]
-        # Words that end in a mark share the tokens of the word before it.
-        marked = {word for word in new if word[-1:] in MARKS and word[-2:-1].isalnum() and word[-2] < "\x80"}
-        plain = {word for word in new if word not in marked}
-        plain.update(word[:-1] for word in marked)
-        plain.update(word[-1] for word in marked)
-        plain = list(plain.difference(self.known))
-        self.known.update(zip(plain, self._ids(plain), strict=True))
-        self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in marked)
-        self.size += sum(map(len, plain)) + sum(map(len, marked)) + ENTRY_BYTES * (len(plain) + len(marked))
+        cut = [len(w) - (w[-1:] in MARKS and w[-2:-1].isalnum() and w[-2] < "\x80") for w in words]
+        plain = [w[:end] for w, end in zip(words, cut, strict=True)]
+        new = list({*plain, *MARKS}.difference(self.known))
+        self.known.update(zip(new, self._ids(new), strict=True))
+        self.size += sum(map(len, new)) + ENTRY_BYTES * len(new)
+        return [self.known[p] if len(p) == len(w) else self.known[p] + self.known[w[-1]]
+                for p, w in zip(plain, words, strict=True)]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)

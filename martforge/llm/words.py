@@ -44,16 +44,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=32)
+#: Longer tables, for very long texts, are not kept.
+_KEPT_POWERS = 1 << 20
+
+
 def _power_table(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+_kept_table = lru_cache(maxsize=32)(_power_table)
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """1, base, base**2, ..., base**n modulo 2**64."""
-    return _power_table(base, 1 << (n + 1).bit_length())[:n + 1]
+    table = _kept_table if n < _KEPT_POWERS else _power_table
+    return table(base, 1 << (n + 1).bit_length())[:n + 1]
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

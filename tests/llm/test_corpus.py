@@ -319,3 +319,23 @@ def test_remembered_words_give_the_tokens_of_whole_texts():
     want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
     got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
     assert got == want
+
+
+def test_articles_in_elements_with_telling_names_keep_their_text():
+    def text(html):
+        return [block for block, _ in pages.parse_page(html)[0]]
+
+    assert text('<div class="layout has-sidebar"><article><p>Body</p></article></div>') == ["Body"]
+    assert text('<div class="no-sidebar"><article><p>Body</p></article></div>') == ["Body"]
+    assert text('<div class="sidebar-wrap"><article><p>Body</p></article></div><p>x</p>') == ["Body"]
+    assert text('<article><h2 class="section-header">Title</h2><p class="share-price">9</p>'
+                '<div class="share">Share</div><nav>Menu</nav></article>') == ["Title", "9"]
+    assert text('<div class="related"><article>Other</article></div><article>Own</article>') == ["Own"]
+    assert text('<aside><article>Other</article></aside><div class="main-menu">M</div><p>Own</p>') == ["Own"]
+
+
+def test_licence_lines_after_many_blank_lines_take_linear_time():
+    import time
+    start = time.process_time()
+    licences.canonical("copyright" + "\n" * 200_000 + "x")
+    assert time.process_time() - start < 2

@@ -10,8 +10,8 @@ from martforge.llm import vector_codes
 SCHEMA = "vec_id long, label int, embedding array<float>, code string"
 
 
-def brute_force(rows, parts=8, entries=16, rounds=6):
-    kept = [(i, v) for i, v in rows if v is not None and len(v) == 16 and all(
+def brute_force(rows, parts=8, entries=16, rounds=6, size=16):
+    kept = [(i, v) for i, v in rows if v is not None and len(v) == size and all(
         x is not None and np.isfinite(x) for x in v)]
     ints = np.floor(np.array([v for _, v in kept], np.float32).astype(float) * 4096).astype(int)
     cut = ints.reshape(len(ints), parts, -1)
