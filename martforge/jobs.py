@@ -89,7 +89,8 @@ def _mart(spark: SparkSession, root: str, name: str, build: Callable[..., DataFr
     """Build a mart, after the calendar where it has dates, so that each of them is in the calendar."""
     store = store or _new_store(spark, "gold")
     if by_date:
-        gold_dim_date(spark, root, store)
+        with store.audited("gold", name, only_failures=True):
+            gold_dim_date(spark, root, store)
     store.rebuild("gold", name, lambda: build(spark, root, T))
     return store.read("gold", name)
 

@@ -54,7 +54,8 @@ def test_stock_load_by_timestamp_cursor_and_composite_key(spark):
     read = inc.rows_past_cursor_by_timestamp(rows, "updated_at", inc.EPOCH)
     merged = inc.upsert(read.limit(0), read, ["warehouse_id", "variant_id"])
     got = {(r.warehouse_id, r.variant_id): r.on_hand for r in merged.collect()}
-    assert got == {(1, 100): 4, (1, 101): 3}
+    # The last row has the time of the cursor: it belongs to a count whose other rows landed before.
+    assert got == {(1, 100): 4, (1, 101): 3, (2, 100): 9}
 
 
 def test_lookup_copy_pushes_the_key_filter(spark, root):

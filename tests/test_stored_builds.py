@@ -38,7 +38,12 @@ def test_a_failed_build_keeps_the_mart(spark, store):
     with pytest.raises(Exception):
         jobs.gold_cart_funnel(spark, store.root + "/nowhere", store)
     assert store.read("gold", "cart_funnel").count() == before > 0
-    assert _statuses(store) == [("cart_funnel", "FAILED"), ("cart_funnel", "SUCCESS")]
+    assert _statuses(store) == [("cart_funnel", "FAILED"), ("cart_funnel", "SUCCESS"), ("dim_date", "SUCCESS")]
+
+
+def test_every_date_of_a_mart_is_in_the_calendar(spark, store):
+    mart = jobs.gold_payment_summary(spark, data_dir("sf0.001"), store)
+    assert mart.join(store.read("gold", "dim_date"), "date_key", "left_anti").count() == 0 < mart.count()
 
 
 def test_the_calendar_grows_without_rewriting_days(spark, store):
