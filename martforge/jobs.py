@@ -223,6 +223,18 @@ def refresh_daily_sales_summary(spark: SparkSession, root: str, since: dt.dateti
     return refresh.mart_changes(before, store.read("gold", refresh.TABLE))
 
 
+def refresh_warehouse(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2025, 12, 1),
+                      store: TableStore | None = None) -> DataFrame:
+    """Build silver and gold from what landed before ``since``, bring them up to date, and report each table's changes."""
+    from martforge.plans import bronze, upkeep
+    store = store or _new_store(spark, "upkeep")
+    landed = {name: scan_table(spark, root, name) for name in upkeep.SOURCES}
+    before_since = since - dt.timedelta(microseconds=1)
+    upkeep.build(store, {name: bronze.landed_in(rows, None, before_since) if "_ingested_at" in rows.columns else rows
+                         for name, rows in landed.items()}, T, AS_OF)
+    return upkeep.refresh(store, landed, before_since, T, AS_OF)
+
+
 # --------------------------------------------------------------------------- bronze loads
 
 def _bronze(spark: SparkSession, root: str, names, runs: int = 2):
