@@ -14,12 +14,12 @@ import inspect
 import sys
 
 from martforge import jobs
-from martforge.plans import analytics
+from martforge.plans import analytics, customers, orders, supply
 
 
 def _jobs() -> dict:
     found = {}
-    for module in (analytics, jobs):
+    for module in (analytics, customers, orders, supply, jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
