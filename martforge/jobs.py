@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from martforge.operators.tables import TableStore
 from martforge.plans import gold, metrics, silver, warehouse
@@ -565,10 +567,13 @@ def check_text_lengths(spark: SparkSession, root: str, strict: bool = False) ->
 def check_rerun_stable(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Build silver, calendar and marts twice into two stores; compare every table's exact rows."""
     from martforge.operators import checks
+    # The builds share nothing, so each uses the cores that the other leaves idle.
+    with ThreadPoolExecutor(2) as pool:
+        builds = [pool.submit(inheritable_thread_target(spark)(_built_tables), spark, root) for _ in range(2)]
     # Order-free fingerprints are global aggregates: comparing two builds of a
     # fact needs no shuffle of its rows.
     prints = []
-    for tables in (_built_tables(spark, root), _built_tables(spark, root)):
+    for tables in [build.result() for build in builds]:
         for name, rows in tables.items():
             prints.append(checks.fingerprint(rows.drop("_loaded_at"), exact=True).select(
                 F.lit(name).alias("table_name"), F.struct("rows", "digest").alias("print")))

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martforge.functions.exprs import canonical_text
 
@@ -80,8 +81,8 @@ def check_max_timestamp(pairs: Sequence[tuple[str, str, DataFrame, DataFrame]],
 
 # --------------------------------------------------------------------------- results
 
-def _row_text(df: DataFrame, exact: bool = False) -> Column:
-    """One text per row encoding every field, normalised unless ``exact``, with its length.
+def _row_text(df: DataFrame) -> Column:
+    """One text per row encoding every field, normalised, with its length.
 
     A NULL field is written as ``~`` and a value as ``<length>:<text>``, so
     NULL differs from the text 'NULL' and shifted field boundaries differ.
@@ -89,23 +90,47 @@ def _row_text(df: DataFrame, exact: bool = False) -> Column:
     parts = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        norm = c.cast("string") if exact else canonical_text(c, f.dataType)
+        norm = canonical_text(c, f.dataType)
         parts.append(F.when(c.isNull(), F.lit("~"))
                      .otherwise(F.concat(F.length(norm).cast("string"), F.lit(":"), norm)))
     return F.concat_ws("|", *parts)
 
 
+#: Types whose values are hashed as they are; others as text, as nulls inside them leave no trace in a hash.
+_HASHED = (T.IntegralType, T.DecimalType, T.StringType, T.BinaryType, T.BooleanType, T.DateType,
+           T.TimestampType, T.TimestampNTZType)
+
+
+def _exact_fingerprint(df: DataFrame) -> DataFrame:
+    """Row count and digest of the full values, from two 64-bit hashes of each row.
+
+    A null changes no hash, so each field's being null is hashed too.  The hashes are summed
+    in pieces of 21 bits, whose sums fit a long for 2^42 rows.
+    """
+    fields = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        fields += [c.isNull(), c if isinstance(f.dataType, _HASHED) else c.cast("string")]
+    hashes = df.select(*[F.xxhash64(F.lit(k), *fields).alias(f"h{k}") for k in range(2)])
+    pieces = [F.shiftrightunsigned(f"h{k}", n).bitwiseAND(F.lit((1 << 21) - 1)) for k in range(2) for n in (0, 21, 42)]
+    rows = F.count(F.lit(1))
+    return hashes.agg(rows.alias("rows"), F.sha2(F.concat_ws(":", rows.cast("string"), *[
+        F.sum(p).cast("string") for p in pieces]), 256).alias("digest"))
+
+
 def fingerprint(df: DataFrame, exact: bool = False) -> DataFrame:
     """Order-free digest of a result: row count and a hex digest of the rows.
 
     Values are normalised first (numbers to two decimals, times to the second), or taken
-    in full with ``exact``.
+    in full with ``exact``, which makes no text of them and is much faster.
 
     Each row's SHA-256 prefix is read as a number and the numbers are summed
     (not XOR-ed), so repeated rows change the digest; the sum is computed as
     an exact decimal with map-side partial sums.
     """
-    h = F.sha2(_row_text(df, exact), 256)
+    if exact:
+        return _exact_fingerprint(df)
+    h = F.sha2(_row_text(df), 256)
     hi = F.conv(F.substring(h, 1, 15), 16, 10).cast("decimal(38,0)")
     lo = F.conv(F.substring(h, 16, 15), 16, 10).cast("decimal(38,0)")
     agg = df.select(hi.alias("hi"), lo.alias("lo")).agg(

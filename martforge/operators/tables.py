@@ -143,15 +143,17 @@ class TableStore:
     def publish(self, layer: str, table: str, df: DataFrame,
                 partition_by: Sequence[str] | None = None,
                 sort_within: Sequence | None = None,
-                range_by: Sequence | None = None, append: bool = False,
+                range_by: Sequence | None = None, balance_by: Sequence[str] | None = None,
+                append: bool = False,
                 replaces: Sequence[str] | None = None, compression: str = "snappy") -> int:
         """Write ``df`` as the table's next segment and return its row count.
 
         ``append`` adds the rows to the table and never touches stored ones; otherwise
         they replace it.  ``replaces`` names the partition folders (``month=2025-03-01``) that
         the rows replace, and leaves the others as they are.  ``range_by`` deals rows to tasks by ranges of those columns, so
-        a partition with most of the rows is written by many tasks.  The count is
-        observed during the write, so the data is computed once.
+        a partition with most of the rows is written by many tasks.  ``balance_by`` keeps equal
+        values of those columns together instead, but where they are many; unlike ranges, whose
+        bounds must be found first, it computes ``df`` once.  The count is observed during the write.
         """
         base = self.table_dir(layer, table)
         existing = [n for n in self.fs.list_dirs(base) if _VERSION.match(n)]
@@ -160,6 +162,8 @@ class TableStore:
         path = f"{base}/v{seq:010d}-{kind}-{self.run_id}-{uuid.uuid4().hex[:6]}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         out = df.repartitionByRange(*range_by) if range_by else df
+        if balance_by:
+            out = out.hint("rebalance", *[F.col(c) for c in balance_by])
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         # Counted after the ranges are dealt, as finding their bounds reads the rows once more.

@@ -64,8 +64,7 @@ def build_silver(spark: SparkSession, store: TableStore, root: str, loaded_at, a
                 return b().withColumn(c, F.trunc(F.to_date(t), "month"))
 
             rows[name] = store.rebuild("silver", name, with_month, partition_by=[col],
-                                       range_by=[col, ts, FACT_KEY[name]],
-                                       sort_within=[col, ts])
+                                       balance_by=[col], sort_within=[col, ts])
         else:
             rows[name] = store.rebuild("silver", name, build)
     return rows

@@ -94,3 +94,29 @@ def test_exact_fingerprints_tell_apart_what_normalised_ones_do_not(spark):
     a, b = (spark.range(1).select(F.lit(Decimal(v)).alias("v")) for v in ("1.0010", "1.0011"))
     assert checks.fingerprint(a).first() == checks.fingerprint(b).first()
     assert checks.fingerprint(a, exact=True).first() != checks.fingerprint(b, exact=True).first()
+
+
+def test_exact_fingerprints_count_copies_and_nulls(spark):
+    kind = "a int, b int, c array<int>, d string"
+    one = [(1, None, [1, None], "x"), (2, 3, None, None)]
+    others = [one + one[:1], [(None, 1, [1, None], "x"), one[1]], [(1, None, [None, 1], "x"), one[1]],
+              [(1, None, [1, None], None), (2, 3, None, "x")], []]
+    first, again, *prints = [checks.fingerprint(spark.createDataFrame(rows, kind), exact=True).first()
+                             for rows in (one, one[::-1], *others)]
+    assert first == again
+    assert len({first.digest, *(p.digest for p in prints)}) == 1 + len(others)
+
+
+def test_facts_by_month_are_computed_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(k):
+        seen.add(1)
+        return k % 3
+
+    rows = spark.range(60, numPartitions=4).withColumn("month", F.udf(note, "long").asNondeterministic()("id"))
+    store = TableStore(spark, str(tmp_path))
+    assert store.publish("silver", "t", rows, partition_by=["month"], balance_by=["month"],
+                         sort_within=["month", "id"]) == 60
+    assert seen.value == 60
+    assert {(r.id, r.month) for r in store.read("silver", "t").collect()} == {(k, k % 3) for k in range(60)}
