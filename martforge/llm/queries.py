@@ -24,7 +24,7 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     """Write every document's token ids to files, read them back, and digest what was read."""
     folder = new_work_dir(spark, "tokens")
     token_files.write_token_files(read(spark, root, "documents"), folder,
-                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_words=True)
     return token_files.read_token_files(spark, folder, digests=True)
 
 

@@ -13,7 +13,9 @@ import os
 import struct
 import zlib
 from collections.abc import Collection, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, islice
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +31,11 @@ from martforge.llm.words import slices
 
 END_ID = 1
 LEVEL = 3
-#: Memory for the words whose tokens a task remembers, and what one word takes besides its text.
-REMEMBERED_BYTES = 64 << 20
+#: Memory for the words whose tokens an encoder remembers, and what one word takes besides its text.
+REMEMBERED_BYTES = 96 << 20
 ENTRY_BYTES = 200
-MARKS = frozenset(".,;:!?)")
+#: New words that the tokenizer gets at once; its answers take far more memory than the ids.
+WORDS_AT_ONCE = 500
 #: Bytes of text that are encoded together.
 BATCH_BYTES = 4 << 20
 
@@ -48,14 +51,16 @@ _INDEX = np.dtype([("id", "<i8"), ("known", "u1")])
 class WordEncoder:
     """Encodes texts word by word, remembering the tokens of words already seen.
 
-    Only for tokenizers that ignore the case of A-Z, drop white space, and never join a letter
-    or digit with a mark that follows: there, a text's tokens are those of its words in a row,
-    and a word's are those of the word without its last mark, and of the mark.
+    Only for tokenizers that ignore the case of A-Z, drop white space, leave words of a-z as they
+    are, and never join a letter or digit with a mark that follows: there, a text's tokens are those of its words in a row,
+    and a word's are those of the word without the marks at its end, and of these marks.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # The same model without the steps that clean and cut texts, which take half of the time.
+        self.letters = Tokenizer(self.tokenizer.model)
         self.special = [token["content"] for token in json.loads(tokenizer_json).get("added_tokens") or ()]
         self.known: dict[str, bytes] = {}
         self.size = 0
@@ -65,7 +70,8 @@ class WordEncoder:
         texts = pc.fill_null(texts, "")
         words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         coded = words.flatten().dictionary_encode()
-        tokens = np.array([*self._tokens(coded.dictionary.to_pylist()), None], object)[coded.indices.to_numpy()]
+        tokens = self._tokens(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        tokens = np.array([*tokens, None], object)[coded.indices.to_numpy()]
         # Special tokens are found in the text as it is, so texts with one are encoded whole.
         whole = np.zeros(len(texts), bool)
         for token in self.special:
@@ -73,25 +79,46 @@ class WordEncoder:
             whole |= pc.match_substring(pc.ascii_lower(texts), token).to_numpy(zero_copy_only=False)
         starts = np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy())].tolist()
         for i, (start, stop) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
-            yield self._ids([texts[i].as_py()])[0] if whole[i] else b"".join(tokens[start:stop].tolist())
+            yield self._ids([texts[i].as_py()], self.tokenizer)[0] if whole[i] else b"".join(tokens[start:stop].tolist())
 
     def _tokens(self, words: list[str]) -> list[bytes]:
-        """Each word's ids; words that end in a mark share those of the word before it."""
+        """Each word's ids; words that end in marks share those of the word before them."""
         if self.size > REMEMBERED_BYTES:
-            self.known, self.size = {}, 0
-        cut = [len(w) - (w[-1:] in MARKS and w[-2:-1].isalnum() and w[-2] < "\x80") for w in words]
-        plain = [w[:end] for w, end in zip(words, cut, strict=True)]
-        new = list({*plain, *MARKS}.difference(self.known))
-        self.known.update(zip(new, self._ids(new), strict=True))
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
+            self.size = sum(map(len, self.known)) + ENTRY_BYTES * len(self.known)
+        tokens = [*map(self.known.get, words)]
+        parts = {i: self._parts(words[i]) for i, ids in enumerate(tokens) if ids is None}
+        new = {*chain.from_iterable(parts.values())}.difference(self.known)
+        letters = [word for word in new if word.isascii() and word.isalpha()]
+        for tokenizer, found in (self.letters, letters), (self.tokenizer, list(new.difference(letters))):
+            for start in range(0, len(found), WORDS_AT_ONCE):
+                some = found[start:start + WORDS_AT_ONCE]
+                self.known.update(zip(some, self._ids(some, tokenizer), strict=True))
         self.size += sum(map(len, new)) + ENTRY_BYTES * len(new)
-        return [self.known[p] if len(p) == len(w) else self.known[p] + self.known[w[-1]]
-                for p, w in zip(plain, words, strict=True)]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        for i, own in parts.items():
+            tokens[i] = b"".join([self.known[part] for part in own])
+        return tokens
+
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        """The word without the marks at its end, and these; other accents than Latin-1's may join a mark."""
+        plain = word.rstrip(punctuation)
+        if len(plain) in (0, len(word)) or plain[-1] > "\xff" or not plain[-1].isalnum():
+            return (word,)
+        return plain, word[len(plain):]
+
+    @staticmethod
+    def _ids(texts: list[str], tokenizer) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (one.ids for one in found)]
 
 
+@lru_cache(maxsize=1)
+def _kept_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process, so that a task knows the words of those before it."""
+    return WordEncoder(tokenizer_json)
+
+
 def _checksum(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
 
@@ -147,13 +174,15 @@ def read_frames(file, wanted: Collection[int] | None = None) -> Iterator[tuple[i
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, doc_id: str = "doc_id",
-                      text: str = "text", end_id: int = END_ID) -> DataFrame:
+                      text: str = "text", end_id: int = END_ID,
+                      keep_words: bool = False) -> DataFrame:
     """Encode every whole text and write the ids, in ascending id order, to files in `folder`.
 
     `folder` is a new folder that all machines share, as a path or a URL.  Null texts are
     empty and have only the end id; null ids come first; repeated rows are written each.
     Returns the list of files (file, part, n_docs, n_tokens), also stored in `folder`.  A task
-    that runs twice writes two files, of which the list names one.
+    that runs twice writes two files, of which the list names one.  With `keep_words`, tasks know
+    the words of those before them in their process: faster, but its memory stays taken afterwards.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = f.read()
@@ -165,7 +194,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, do
         first = next(batches, None)
         if first is None:
             return
-        encoder, task = WordEncoder(tokenizer), TaskContext.get()
+        encoder, task = (_kept_encoder if keep_words else WordEncoder)(tokenizer), TaskContext.get()
 
         def encoded() -> Iterator[tuple[int | None, bytes]]:
             for batch in chain([first], batches):

@@ -314,13 +314,25 @@ def test_remembered_words_give_the_tokens_of_whole_texts():
     random = np.random.default_rng(5)
     parts = ["It's", "WORLD", "x", "é", "É", "e\u0301", "7", "12.5", ".", ",", "...", "!?", "(a)", "'s", "'", " ", "  ", "\n",
              "\t", "\x1c", "\x85", "\xa0", "\u2003", "—", "“", "İ", "ΣΑΣ", "日本", "K\u0327", "I\u0307", "<|", "|>", "😀", "²", "ß",
-             "<|endoftext|>", "<|ENDOFTEXT|>", "end."]
+             "<|endoftext|>", "<|ENDOFTEXT|>", "end.", "$$$", "_", "#"]
     texts = ["".join(random.choice(parts, random.integers(0, 12))) for _ in range(6000)] + [None, "", "a" * 3000]
     want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
     got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
     assert got == want
 
 
+def test_new_words_are_encoded_once_and_a_few_at_a_time(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    asked, ids = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts, *args: asked.append(texts) or ids(texts, *args))
+    words = ["".join(chr(97 + k // 26**p % 26) for p in range(4)) for k in range(3000)]
+    for end in "", "!", "$$$":
+        list(encoder.encode(pa.array([" ".join(word + end for word in words)])))
+    assert max(map(len, asked)) <= 500
+    assert sorted(word for some in asked for word in some) == sorted([*words, "!", "$$$"])
+
+
 def test_articles_in_elements_with_telling_names_keep_their_text():
     def text(html):
         return [block for block, _ in pages.parse_page(html)[0]]
