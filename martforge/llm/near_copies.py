@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -86,6 +86,16 @@ def _text_key(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(keys)
 
 
+def _has_words(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.lit(False))
+
+
+def _keyed(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows whose text has words, with the hash of these."""
+    # Else Spark computes the hash once more for a filter on it, in a second Python process of each task.
+    return rows.filter(_has_words(text)).withColumn(key, _text_key.asNondeterministic()(text))
+
+
 def _first_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
     """One row for each key.  Tasks drop the others before rows are dealt by key, so no key is crowded."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last()))
@@ -306,7 +316,7 @@ def _exact_links(texts: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFr
     sizes = stored(groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("parts")), "group-sizes")
     wanted = groups.join(sizes, "root").select(
         F.col("node").alias("key"), "root", "parts", F.pmod(F.xxhash64("node"), "parts").alias("part"))
-    distinct = _first_rows(texts.withColumn("key", _text_key("text")).filter("key is not null"), "key", "id")
+    distinct = _first_rows(_keyed(texts, "key", "text"), "key", "id")
     cells = distinct.join(wanted, "key").withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
         F.xxhash64("root", F.least("part", "other"), F.greatest("part", "other")).alias("cell"),
@@ -327,8 +337,7 @@ def drop_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     _, classes = _classes(documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")))
     kept = classes.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("least")).select(
         F.col("least.key").alias("_key"))
-    keyed = documents.withColumn("_key", _text_key(text))
-    wordless = keyed.filter("_key is null")
-    distinct = _first_rows(keyed.filter("_key is not null"), "_key", doc_id).join(kept, "_key", "left_semi")
-    return _union([distinct, _first_rows(wordless.filter(F.col(doc_id).isNotNull()), doc_id, doc_id),
-                   wordless.filter(F.col(doc_id).isNull())]).drop("_key")
+    distinct = _first_rows(_keyed(documents, "_key", text), "_key", doc_id).join(kept, "_key", "left_semi")
+    wordless = documents.filter(~_has_words(text))
+    return _union([distinct.drop("_key"), _first_rows(wordless.filter(F.col(doc_id).isNotNull()), doc_id, doc_id),
+                   wordless.filter(F.col(doc_id).isNull())])

@@ -86,6 +86,17 @@ def test_near_copies_without_ids_are_told_apart_by_their_words(spark, odd):
     assert kept.columns == odd.columns and kept.count() == len(ODD)
 
 
+def test_dropping_near_copies_reads_the_words_of_each_text_once(spark, capsys):
+    texts = ["\n.\u00e9", "\x7f", "_ -\n", "7", "\u65e5\u672c", "a", "\x00", "Z!"]
+    rows = spark.createDataFrame([(i, texts[i // 2]) for i in range(2 * len(texts))], "doc_id long, text string")
+    kept = near_copies.drop_near_copies(rows)
+    capsys.readouterr()
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(r.doc_id for r in kept.collect()) == [
+        i for i in range(2 * len(texts)) if i % 2 == 0 or not words(texts[i // 2])]
+
+
 def test_passages_match_brute_force(spark, odd, empty):
     items = [(1, prose(1, 30)), (2, "Two words"), (3, None), (4, "..."), (None, prose(4, 12)), (1, prose(5, 10))]
     texts = [items[0][1], "x " + " ".join(items[0][1].split()[4:15]) + " y", "say TWO, words two words",
